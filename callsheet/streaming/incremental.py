@@ -1,0 +1,37 @@
+"""The memory of a stream join that has no time limit.
+
+Spark's own stream-stream join would keep every row in state for ever, with all rows of a key in
+one partition. Kept in a table instead, the rows can be joined with hot keys split.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callsheet.sources.parquet import append, read_if_present
+
+
+class SeenRows:
+    """The distinct rows that a stream has delivered, filed under the batch that first had them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._by_batch().drop("batch")
+
+    def add(self, rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """Store the rows not seen before, which must not hold nulls.
+
+        Returns those of earlier batches and those new in this one, the same on every replay.
+        """
+        stored = self.read()
+        unseen = rows.select(stored.columns).distinct().join(stored, stored.columns, "left_anti")
+        append(unseen.withColumn("batch", F.lit(label)), self._path, "batch")
+        seen, is_new = self._by_batch(), F.col("batch") == label
+        return seen.where(~is_new).drop("batch"), seen.where(is_new).drop("batch")
+
+    def _by_batch(self) -> DataFrame:
+        return read_if_present(self._spark, self._path, f"{self._schema}, batch string")
