@@ -49,6 +49,6 @@ def known_movies(batch: LoaderBatch, stored_movies: DataFrame) -> DataFrame:
 
 def accepted_edges(batch: LoaderBatch, stored_movies: DataFrame) -> DataFrame:
     """The batch's edges whose movie is known. Their person always is: the batch creates it."""
-    hot_movies = HotKeys.measure(batch.edges, "movie_id")
+    hot_movies = HotKeys.for_lookups(batch.edges, "movie_id")
     known = known_movies(batch, stored_movies)
     return hot_movies.join(batch_edges(batch), known, "movie_id", ["person_id"], "left_semi")

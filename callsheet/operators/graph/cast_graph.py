@@ -1,5 +1,6 @@
 """An edge table that knows its hot keys, so that every hop over it is balanced."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,27 @@ class CastGraph:
     @classmethod
     def of(cls, edges: DataFrame) -> "CastGraph":
         """Measure an edge table, which should be cheap to read."""
+        return cls._measured(edges, HotKeys.measure)
+
+    @classmethod
+    def for_lookups(cls, edges: DataFrame) -> "CastGraph":
+        """:meth:`of` for work that stays linear in the edges; a small table is not measured."""
+        return cls._measured(edges, HotKeys.for_lookups)
+
+    @classmethod
+    def weighted(cls, links: DataFrame) -> "CastGraph":
+        """A graph for lookups whose edges add up the ``weight`` of all links of the same pair."""
+        edges = links.groupBy("person_id", "movie_id").agg(F.sum("weight").alias("weight"))
+        return cls.for_lookups(materialize(edges))
+
+    @classmethod
+    def _measured(
+        cls, edges: DataFrame, measure: Callable[[DataFrame, str], HotKeys]
+    ) -> "CastGraph":
         hot_persons, hot_movies = run_together(
             edges.sparkSession,
-            lambda: HotKeys.measure(edges, "person_id"),
-            lambda: HotKeys.measure(edges, "movie_id"),
+            lambda: measure(edges, "person_id"),
+            lambda: measure(edges, "movie_id"),
         )
         return cls(edges, hot_persons, hot_movies)
 
@@ -82,6 +100,11 @@ class CastGraph:
         edges = self.edges.withColumnRenamed("person_id", person)
         return self.hot_movies.join(edges, rows, "movie_id", [person], fans_out=True)
 
+    def meetings_of(self, targets: DataFrame) -> DataFrame:
+        """Each row of ``targets`` once per own ``movie_id`` and other ``person_id`` in it."""
+        paths = self.cast_of(self.roles_of(targets))
+        return paths.where(F.col("person_id") != F.col("target_id"))
+
     def movie_counts(self) -> DataFrame:
         """``(person_id, movie_count)``."""
         return self.edges.groupBy("person_id").agg(F.count("*").alias("movie_count"))

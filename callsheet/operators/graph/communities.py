@@ -11,7 +11,8 @@ from callsheet.sources.scratch import materialize
 
 def _winner(votes: DataFrame, key: str) -> DataFrame:
     """Per key, the ``label`` with the most ``votes``, ties going to the smallest."""
-    return votes.groupBy(key).agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"))
+    winner = F.min_by("label", F.struct(-F.col("votes"), "label"))
+    return votes.groupBy(key).agg(winner.alias("label"))
 
 
 def _add_home_votes(votes: DataFrame, tallies: DataFrame, network: CoStarNetwork) -> DataFrame:

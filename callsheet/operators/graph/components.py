@@ -40,7 +40,7 @@ def _groups(graph: CastGraph) -> DataFrame:
         edges, remaining = materialize_and_count(contracted.ensembles().edges)
         if remaining == 0:
             break
-        graph = CastGraph.of(edges)
+        graph = CastGraph.for_lookups(edges)
 
     final = passes.pop()
     for leaders in reversed(passes):

@@ -17,9 +17,9 @@ def _pairs_among(count: Column) -> Column:
     return F.shiftright(count * (count - 1), 1)
 
 
-def _tally(person: Column | str, co_stars: Column | int, linked_pairs: Column | int) -> list[Column]:
+def _tally(person: str, co_stars: Column | int, linked_pairs: Column | int) -> list[Column]:
     return [
-        (F.col(person) if isinstance(person, str) else person).alias("person_id"),
+        F.col(person).alias("person_id"),
         F.lit(co_stars).alias("co_stars"),
         F.lit(linked_pairs).alias("linked_pairs"),
     ]
@@ -41,10 +41,11 @@ def _across_three_homes(pairs: DataFrame) -> DataFrame:
         .agg(F.collect_list("co_star_id").alias("ahead"))
     )
     sides = ahead.withColumn("second", F.explode("ahead"))
-    closed = hubs.join(sides, ahead.toDF("second", "beyond"), "second", ["person_id"], fans_out=True)
-    thirds = F.explode(F.array_intersect("ahead", "beyond"))
-    corners = F.explode(F.array("person_id", "second", "third"))
-    return closed.withColumn("third", thirds).select(_tally(corners, 0, 1))
+    beyond = ahead.toDF("second", "beyond")
+    closed = hubs.join(sides, beyond, "second", ["person_id"], fans_out=True)
+    triangles = closed.withColumn("third", F.explode(F.array_intersect("ahead", "beyond")))
+    corners = triangles.select(F.explode(F.array("person_id", "second", "third")).alias("corner"))
+    return corners.select(_tally("corner", 0, 1))
 
 
 def network_density(graph: CastGraph) -> DataFrame:

@@ -9,16 +9,12 @@ from callsheet.sources.scratch import materialize
 _ITERATIONS_PER_PLAN = 10
 
 
-def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def influence(graph: CastGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each person's total ``link_weight`` and PageRank, scaled so that the average node has 1.
 
-    ``links`` has ``person_id``, ``movie_id`` and ``weight``; rows of the same pair add up.
-
-    In a bipartite graph the persons' values depend only on the movies' previous values, and the
-    other way round. So each iteration computes just the side that the final result depends on.
+    In a bipartite graph the persons' values depend only on the movies' previous values, and
+    vice versa. So each iteration computes just the side that the final result depends on.
     """
-    pairs = links.groupBy("person_id", "movie_id").agg(F.sum("weight").alias("weight"))
-    graph = CastGraph.of(materialize(pairs))
     link_weight = F.sum("weight").alias("link_weight")
     received = (1 - damping) + damping * F.sum(F.col("weight") * F.col("share"))
 

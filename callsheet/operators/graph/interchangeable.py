@@ -2,17 +2,17 @@
 
 Two similar networks must share one of their rarest members (prefix and position filtering; Xiao,
 Wang, Lin and Yu, 2008). Only those members produce candidates, so having a hub in common does not.
+Networks too large to compare as arrays are compared by counting their common co-stars instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
-from callsheet.operators.skew import HotKeys
-from callsheet.sources.scratch import materialize
+from callsheet.operators.graph.co_stars import CoStarNetwork
+from callsheet.sources.scratch import materialize, materialize_and_count
 
-# Networks up to this size are compared as arrays, larger ones row by row.
-MAX_ARRAY_NETWORK = 16384
+MAX_ARRAY_NETWORK = 2048
 # Keeps floating-point error from tightening a bound that falls on a whole number.
 _SLACK = 1e-9
 
@@ -21,8 +21,24 @@ _PAIR = ["small_id", "small_size", "large_id", "large_size"]
 
 def _comparable(threshold: float) -> Column:
     """Each pair once, smaller network first, and only if the sizes allow a match."""
-    ordered = F.array("small_size", "small_id") < F.array("large_size", "large_id")
-    return ordered & (F.col("small_size") >= threshold * F.col("large_size") - _SLACK)
+    small, large = F.col("small_size"), F.col("large_size")
+    ordered = (small < large) | ((small == large) & (F.col("small_id") < F.col("large_id")))
+    return ordered & (small >= threshold * large - _SLACK)
+
+
+def _networks(graph: CastGraph, sizes: DataFrame, max_size: int) -> DataFrame:
+    """``(person_id, size, members)`` for networks up to a size, the rarest member first."""
+    roles = graph.with_persons(sizes.where(F.col("size") <= max_size)).edges
+    members = graph.with_persons(sizes.withColumnRenamed("size", "member_size"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("member_size", "member")))["member"]
+    return (
+        members.cast_of(roles, "member")
+        .where(F.col("member") != F.col("person_id"))
+        .drop("movie_id")
+        .distinct()
+        .groupBy("person_id", "size")
+        .agg(rarest_first.alias("members"))
+    )
 
 
 def _rarest(networks: DataFrame, side: str, min_shared_part: float) -> DataFrame:
@@ -37,41 +53,37 @@ def _rarest(networks: DataFrame, side: str, min_shared_part: float) -> DataFrame
     )
 
 
-def _overlaps_as_arrays(memberships: DataFrame, hubs: HotKeys, threshold: float) -> DataFrame:
-    rarest_first = F.sort_array(F.collect_list(F.struct("member_size", "member")))["member"]
-    networks = materialize(
-        memberships.groupBy("person_id", "size").agg(rarest_first.alias("members"))
-    )
+def _array_overlaps(graph: CastGraph, networks: DataFrame, threshold: float) -> DataFrame:
     small = _rarest(networks, "small", 2 * threshold / (1 + threshold))
     large = _rarest(networks, "large", threshold)
     needed = (F.col("small_size") + F.col("large_size")) * threshold / (1 + threshold) - _SLACK
-    candidates = (
-        hubs.join(large, small, "member", ["large_id"], fans_out=True)
+    shared = F.array_size(F.array_intersect("small_members", "large_members")).cast("bigint")
+    members = networks.drop("size")
+    return (
+        graph.hot_persons.join(large, small, "member", ["large_id"], fans_out=True)
         .where(_comparable(threshold))
         .groupBy(_PAIR)
         .agg((F.count("*") + F.min(F.least("small_rest", "large_rest"))).alias("at_most"))
         .where(F.col("at_most") >= needed)
+        .join(members.toDF("small_id", "small_members"), "small_id")
+        .join(members.toDF("large_id", "large_members"), "large_id")
+        .select(*_PAIR, shared.alias("shared_co_stars"))
     )
-    members = networks.drop("size")
-    for side, other in (("small", "large"), ("large", "small")):
-        of_side = members.toDF(f"{side}_id", f"{side}_members")
-        candidates = hubs.join(candidates, of_side, f"{side}_id", [f"{other}_id"])
-    shared = F.array_size(F.array_intersect("small_members", "large_members")).cast("bigint")
-    return candidates.select(*_PAIR, shared.alias("shared_co_stars"))
 
 
-def _overlaps_as_rows(
-    memberships: DataFrame, hubs: HotKeys, threshold: float, above: int
+def _counted_overlaps(
+    network: CoStarNetwork, sizes: DataFrame, threshold: float, above: int
 ) -> DataFrame:
-    """The overlaps of pairs with a network too large for an array. Few persons come close."""
-    rows = memberships.select("person_id", "size", "member")
-    small = rows.where(F.col("size") >= threshold * above).toDF("small_id", "small_size", "member")
-    large = rows.where(F.col("size") > above).toDF("large_id", "large_size", "member")
+    """The overlaps of the networks above a size with those that come close enough to it."""
+    large = sizes.where(F.col("size") > above)
+    small = sizes.where(F.col("size") >= threshold * above)
     return (
-        hubs.join(large, small, "member", ["large_id"], fans_out=True)
+        network.second_degree(large.toDF("target_id", "size"), among=small.select("person_id"))
+        .select("target_id", "person_id", "bridges")
+        .toDF("large_id", "small_id", "shared_co_stars")
+        .join(large.toDF("large_id", "large_size"), "large_id")
+        .join(small.toDF("small_id", "small_size"), "small_id")
         .where(_comparable(threshold))
-        .groupBy(_PAIR)
-        .agg(F.count("*").alias("shared_co_stars"))
     )
 
 
@@ -80,16 +92,15 @@ def interchangeable_actors(
 ) -> DataFrame:
     """Every pair whose co-star sets have a Jaccard similarity of at least ``threshold``."""
     graph = graph.bare()
-    pairs = graph.cast_of(graph.edges, "member").where(F.col("member") != F.col("person_id"))
-    pairs = materialize(pairs.select("person_id", "member").distinct())
-    hubs = HotKeys.measure(pairs, "person_id")
-    sizes = pairs.groupBy("person_id").agg(F.count("*").alias("size"))
-    memberships = hubs.join(pairs, sizes, "person_id", ["member"])
-    fitting = memberships.where(F.col("size") <= max_array_network)
-    fitting = hubs.join(fitting, sizes.toDF("member", "member_size"), "member", ["person_id"])
-    overlaps = _overlaps_as_arrays(fitting, hubs, threshold).union(
-        _overlaps_as_rows(memberships, hubs, threshold, above=max_array_network)
+    network = CoStarNetwork.of(graph)
+    sizes, oversized = materialize_and_count(
+        network.sizes().toDF("person_id", "size"), where=F.col("size") > max_array_network
     )
+    networks = materialize(_networks(graph, sizes, max_array_network))
+    overlaps = _array_overlaps(graph, networks, threshold)
+    if oversized:
+        counted = _counted_overlaps(network, sizes, threshold, above=max_array_network)
+        overlaps = overlaps.unionByName(counted)
     shared = F.col("shared_co_stars")
     return overlaps.select(
         F.least("small_id", "large_id").alias("person_a"),

@@ -18,9 +18,10 @@ def _judged_edges(batch: LoaderBatch, stored_movies: DataFrame) -> DataFrame:
         .when(F.col("movie_id").isNull(), "null_movie")
         .when(F.col("is_known").isNull(), "unknown_movie")
     )
+    submitted = gold.submitted_edges(batch)
     return (
-        HotKeys.measure(batch.edges, "movie_id")
-        .join(gold.submitted_edges(batch), known, "movie_id", ["actor_id", "character_name"], "left")
+        HotKeys.for_lookups(batch.edges, "movie_id")
+        .join(submitted, known, "movie_id", ["actor_id", "character_name"], "left")
         .select("actor_id", "movie_id", "character_name", reason.alias("reason"), "row_count")
     )
 

@@ -20,7 +20,8 @@ def ego_network(graph: Graph, names: Names | None = None, max_titles: int = 10)
     persons = graph.persons.select(F.col("id").alias("person_id"), "name")
     titles = graph.movies.select(F.col("id").alias("movie_id"), F.col("title").alias("movie_title"))
     named = CastGraph.of(graph.acted_in).bare().with_persons(persons)
-    roles = named.bare().ensembles().with_movies(titles).roles_of(find_targets(graph.persons, names))
+    targets = find_targets(graph.persons, names)
+    roles = named.bare().ensembles().with_movies(titles).roles_of(targets)
     by_title = Window.partitionBy("actor_name").orderBy(F.asc_nulls_last("movie_title"))
     chosen = roles.withColumn("position", F.dense_rank().over(by_title))
     return (

@@ -94,11 +94,9 @@ def by_graph_and_vectors(
     """
     graph = graph.bare()
     has_vector = vectors.select(F.col("id").alias("person_id"))
-    queries = targets.join(has_vector.toDF("target_id"), "target_id", "left_semi").select(
-        F.col("target_id").alias("query"), "target_id"
-    )
+    targets = targets.join(has_vector.toDF("target_id"), "target_id", "left_semi")
     casts = linked_movies.appearances(graph.with_persons(has_vector, "left_semi"))
-    scores = linked_movies.all_scores(graph, queries, casts)
+    scores = linked_movies.all_scores(graph, linked_movies.each_on_their_own(targets), casts)
     scores = materialize(scores.toDF("target_id", "candidate_id", "graph_score"))
 
     def weighed(pairs: DataFrame) -> DataFrame:
@@ -126,24 +124,22 @@ def stand_ins(graph: CastGraph, targets: DataFrame, limit: int = RECOMMENDATIONS
     roles = materialize(graph.roles_of(targets.select("target_id")))
     graph = graph.bare()
     role = ["target_id", "movie_id"]
-    colleagues = materialize(
-        graph.cast_of(roles.select(role), "colleague_id").where(
-            F.col("colleague_id") != F.col("target_id")
-        )
-    )
+    colleagues = graph.meetings_of(targets.select("target_id"))
+    colleagues = materialize(colleagues.withColumnRenamed("person_id", "colleague_id"))
     elsewhere = graph.movies_of(colleagues.drop("movie_id").distinct(), "colleague_id")
     acquaintances = (
         graph.cast_of(elsewhere.join(roles, role, "left_anti"), "candidate_id")
         .select("target_id", "colleague_id", "candidate_id")
         .distinct()
     )
+    already_cast = graph.edges.withColumnRenamed("person_id", "candidate_id")
     scored = (
         graph.hot_persons.join(
             acquaintances, colleagues, "colleague_id", ["candidate_id"], also_on=["target_id"]
         )
         .groupBy(*role, "candidate_id")
         .agg(F.count("*").alias("known_cast"))
-        .join(graph.edges.toDF("candidate_id", "movie_id"), ["movie_id", "candidate_id"], "left_anti")
+        .join(already_cast, ["movie_id", "candidate_id"], "left_anti")
     )
     return (
         top_k(scored, role, [F.desc("known_cast"), "candidate_id"], limit)

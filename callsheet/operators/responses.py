@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.dates import calendar_day
 from callsheet.functions.json_values import decode, is_json_object, json_integer, json_string
 from callsheet.functions.listings import record_shape
+from callsheet.operators.skew import salted_join
 
 STATUS_OK = 200
 
@@ -42,9 +43,7 @@ def listing_sightings(responses: DataFrame) -> DataFrame:
 def listing_records(responses: DataFrame) -> DataFrame:
     """The sightings, each with its JSON text as ``record``, unknown and null fields included."""
     texts = F.from_json("body", "results array<string>")["results"]
-    pairs = F.zip_with(
-        _results(), texts, lambda fields, text: F.struct(fields.alias("fields"), text.alias("record"))
-    )
+    pairs = F.arrays_zip(_results().alias("fields"), texts.alias("record"))
     elements = successful(responses).select(
         "response_id", "fetched_at", F.posexplode(pairs).alias("position", "pair")
     )
@@ -53,7 +52,18 @@ def listing_records(responses: DataFrame) -> DataFrame:
 
 def newest_credits(responses: DataFrame) -> DataFrame:
     """Per movie, the ``fetched_at`` and ``body`` of its newest answer that is a JSON object."""
-    usable = successful(responses).where(is_json_object(F.col("body")))
-    return usable.groupBy("movie_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")
+    # As a filter, the check would be pushed below any join that could have spared it.
+    usable_at = F.when(is_json_object(F.col("body")), F.col("fetched_at"))
+    return (
+        successful(responses)
+        .withColumn("usable_at", usable_at)
+        .groupBy("movie_id")
+        .agg(F.max("usable_at").alias("fetched_at"), F.max_by("body", "usable_at").alias("body"))
+        .where(F.col("fetched_at").isNotNull())
     )
+
+
+def attach_credits(movies: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each row of ``movies`` with its newest usable response; a movie without one is left out."""
+    wanted = salted_join(responses, movies, "movie_id", ["fetched_at"], "left_semi")
+    return newest_credits(wanted).join(movies, "movie_id")

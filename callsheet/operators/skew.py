@@ -11,52 +11,77 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.callsheet.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1000
+from callsheet.sizing import estimated_bytes, task_count
+
+# Session settings with their defaults: the rows above which a key is hot in a join that fans out,
+# and in a lookup, whose work is merely linear.
+HOT_KEY_ROWS = ("spark.callsheet.hotKeyRows", "1000")
+HOT_LOOKUP_ROWS = ("spark.callsheet.hotLookupRows", "100000")
 # A key outside the heaviest 1,024 holds under a thousandth of the rows and is joined unsalted.
 MAX_HOT_KEYS = 1024
 
+_TYPICAL_ROW_BYTES = 64
+
 
-def task_count(spark: SparkSession) -> int:
-    """How many partitions keep the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is hot."""
+    return int(spark.conf.get(*HOT_KEY_ROWS))
 
 
 def is_among(column: str, values: Sequence) -> Column:
     """``isin`` that treats null as a value, and is a constant false for no values."""
+    if not values:
+        return F.lit(False)
     present = [value for value in values if value is not None]
-    found = F.col(column).isin(present) if present else F.lit(False)
-    return F.when(F.col(column).isNull(), None in values).otherwise(found) if values else found
+    if present and all(isinstance(value, int) for value in present):
+        # One parsed expression instead of several calls into the JVM per value.
+        found = F.expr(f"`{column}` IN ({', '.join(map(str, present))})")
+    else:
+        found = F.col(column).isin(present)
+    return F.when(F.col(column).isNull(), None in values).otherwise(found)
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that the other side of a join gets too, even if its types differ."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of one key with too many rows for one task, heaviest first."""
+    """The values of one key with too many rows for one task, heaviest first.
+
+    ``most_rows`` is the number of rows of the heaviest.
+    """
 
-    values: tuple
-    slices: int
+    values: tuple = ()
+    most_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count the rows per key now. Only the key column is read."""
-        spark = rows.sparkSession
-        threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        heaviest = (
-            rows.groupBy(key)
-            .count()
-            .where(F.col("count") > threshold)
-            .orderBy(F.desc("count"), key)
-            .take(MAX_HOT_KEYS)
-        )
-        slices = min(4 * task_count(spark), heaviest[0]["count"]) if heaviest else 1
-        return cls(tuple(row[key] for row in heaviest), slices)
+        return cls._above(rows, key, hot_key_rows(rows.sparkSession))
+
+    @classmethod
+    def for_lookups(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """:meth:`measure` for lookups. A table no larger than one hot key is not even read."""
+        threshold = int(rows.sparkSession.conf.get(*HOT_LOOKUP_ROWS))
+        if estimated_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
+            return cls()
+        return cls._above(rows, key, threshold)
+
+    @classmethod
+    def _above(cls, rows: DataFrame, key: str, threshold: int) -> "HotKeys":
+        counts = rows.groupBy(key).count().where(F.col("count") > threshold)
+        heaviest = counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
+        if not heaviest:
+            return cls()
+        return cls(tuple(row[key] for row in heaviest), heaviest[0]["count"])
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
     def contains(self, key: str) -> Column:
-        """Whether the column holds a hot value. Without any, Spark prunes what this guards."""
+        """Whether the column holds a hot value."""
         return is_among(key, self.values)
 
     def join(
@@ -78,17 +103,23 @@ class HotKeys:
         Set ``fans_out`` if the result is far larger than the inputs. That fixes the number of
         tasks, which Spark would otherwise shrink to suit the inputs.
         """
-        keys = [key, *also_on]
-        if self:
-            slices = F.when(self.contains(key), self.slices).otherwise(1)
-            rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
-            matches = matches.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-            keys.append("_slice")
+        keys, tasks = [key, *also_on], task_count(rows.sparkSession)
+        if not self:
+            if fans_out:
+                rows, matches = (side.repartition(tasks, *keys) for side in (rows, matches))
+            return (rows.hint("merge") if fans_out else rows).join(matches, keys, how)
+
+        slices = F.when(self.contains(key), min(tasks, self.most_rows)).otherwise(1)
+        rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
+        matches = matches.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         if fans_out:
-            tasks = task_count(rows.sparkSession)
-            rows = rows.repartition(tasks, *keys).hint("merge")
-            matches = matches.repartition(tasks, *keys)
-        return rows.join(matches, keys, how).drop("_slice")
+            # Consecutive tasks take a key's slices; hashing would pile several onto one.
+            task = F.pmod(_fingerprint(rows, keys) % tasks + F.col("_slice"), tasks).cast("int")
+            rows, matches = (
+                side.withColumn("_slice", task).repartitionById(tasks, "_slice").hint("merge")
+                for side in (rows, matches)
+            )
+        return rows.join(matches, [*keys, "_slice"], how).drop("_slice")
 
 
 def salted_join(
@@ -98,10 +129,10 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """:meth:`HotKeys.join`, measured on ``rows``, which should be cheap to read twice."""
+    """A lookup through :meth:`HotKeys.join`. The ``rows`` should be cheap to read twice."""
     if isinstance(on, str):
-        return HotKeys.measure(rows, on).join(rows, matches, on, spread_by, how)
-    fingerprint = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+        return HotKeys.for_lookups(rows, on).join(rows, matches, on, spread_by, how)
+    fingerprint = _fingerprint(rows, on)
     rows, matches = (side.withColumn("_key", fingerprint) for side in (rows, matches))
-    hot = HotKeys.measure(rows, "_key")
+    hot = HotKeys.for_lookups(rows, "_key")
     return hot.join(rows, matches, "_key", spread_by, how, also_on=on).drop("_key")

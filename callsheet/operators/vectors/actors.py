@@ -70,7 +70,8 @@ def similar_actors(
         .where(F.col("actor") != F.col("actor_name"))
     )
     best = top_k(pooled, ["actor_name"], [F.desc("score"), "candidate_id", "target_id"], limit)
-    return best.select("actor_name", "rank", "actor", F.round("score", SCORE_DECIMALS).alias("score"))
+    score = F.round("score", SCORE_DECIMALS).alias("score")
+    return best.select("actor_name", "rank", "actor", score)
 
 
 def unusable_embeddings(persons: DataFrame, edges: DataFrame, requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from callsheet.sources.scratch import materialize, materialize_and_count
 
 
 def _offers(network: CoStarNetwork, pairs: DataFrame, donors: DataFrame) -> DataFrame:
-    """``(person_id, embedding, sources)``: partial sums over the donors among someone's co-stars."""
+    """``(person_id, embedding, sources)``: partial sums over someone's donating co-stars."""
     donors = donors.select("person_id", "embedding", F.lit(1).alias("sources"))
     outside = network.graph.hot_persons.join(
         pairs, donors.withColumnRenamed("person_id", "co_star_id"), "co_star_id", ["person_id"]

@@ -15,7 +15,7 @@ from callsheet.functions.credits import credit_counts, decode_credits
 from callsheet.functions.dates import in_month, month_of
 from callsheet.operators import landed
 from callsheet.operators.bronze_audits import file_verdicts
-from callsheet.operators.responses import listing_records, newest_credits
+from callsheet.operators.responses import attach_credits, listing_records
 from callsheet.sources.documents import read_documents, write_documents
 from callsheet.sources.landing import LandingZone
 from callsheet.sources.marks import IngestRun, MarkStore
@@ -93,12 +93,6 @@ def credits_work_list(zone: LandingZone) -> DataFrame:
     )
 
 
-def save_credits(responses: DataFrame, pending: DataFrame, zone: LandingZone) -> int:
-    """Save each movie's newest usable response under every month in which it is pending."""
-    documents = newest_credits(responses).join(pending.select(MOVIE_MONTH), "movie_id")
-    return zone.append_credits(documents)
-
-
 @dataclass(frozen=True)
 class Backfill:
     """What one credits load did. ``outcomes`` has a row per listed movie."""
@@ -125,7 +119,7 @@ def backfill_credits(
     work = materialize(credits_work_list(zone).where(of_month))
     pending = work.where(~F.col("is_landed"))
     listed, saved = run_together(
-        zone.spark, work.count, lambda: save_credits(responses, pending, zone)
+        zone.spark, work.count, lambda: zone.append_credits(attach_credits(pending, responses))
     )
     logger.info("Credits for %s: %d movies listed, %d documents saved", month, listed, saved)
     return Backfill(listed, saved, _outcomes(work, zone.credits().where(of_month)))

@@ -43,7 +43,8 @@ SELECT l.movie_id,
        CASE WHEN has_credits THEN 'skipped'
             WHEN document IS NULL THEN 'pending' ELSE 'saved' END AS outcome,
        {_CREDIT_COUNTS}
-FROM listed l LEFT JOIN newest_credits c ON c.movie_id = CASE WHEN NOT has_credits THEN l.movie_id END
+FROM listed l
+LEFT JOIN newest_credits c ON c.movie_id = CASE WHEN NOT has_credits THEN l.movie_id END
 WHERE ingest_month = '2025-06'"""
 
 ASSEMBLE_MOVIE_DOCUMENTS = f"""
@@ -74,7 +75,8 @@ FROM page_records"""
 _NUMBERED_FILES = rf"""
 files AS (
   SELECT ingest_month, file_name, json_valid(body) AS is_valid, {parsed("body")} AS document,
-         try_cast(regexp_extract(file_name, '^credits_([0-9]{{1,18}})\.json$', 1) AS BIGINT) AS movie_id
+         try_cast(regexp_extract(file_name, '^credits_([0-9]{{1,18}})\.json$', 1) AS BIGINT)
+           AS movie_id
   FROM bronze_files)"""
 
 
@@ -94,7 +96,8 @@ WITH {_NUMBERED_FILES} {_entries("cast", "character")} UNION ALL {_entries("crew
 PENDING_CREDITS = f"""
 WITH {LISTED}
 SELECT ingest_month, movie_id, times_listed,
-       'credits_' || movie_id || '.json' IN (SELECT file_name FROM bronze_files) AS landed_elsewhere,
+       'credits_' || movie_id || '.json' IN (SELECT file_name FROM bronze_files)
+         AS landed_elsewhere,
        (SELECT arg_max(status, fetched_at) FROM credit_responses c
         WHERE c.movie_id = listed.movie_id) AS last_status
 FROM listed WHERE NOT has_credits"""
@@ -102,14 +105,16 @@ FROM listed WHERE NOT has_credits"""
 LANDED_MONTH_COUNTS = f"""
 WITH {LISTED},
 months AS (
-  SELECT ingest_month AS this, count(*) FILTER (starts_with(file_name, 'movies_page_')) AS page_files
+  SELECT ingest_month AS this,
+         count(*) FILTER (starts_with(file_name, 'movies_page_')) AS page_files
   FROM bronze_files GROUP BY ALL),
 debuts AS (SELECT min(ingest_month) AS ingest_month FROM listed GROUP BY movie_id)
 SELECT this AS ingest_month, page_files,
        (SELECT count(*) FROM page_records WHERE ingest_month = this) AS records,
        (SELECT count(*) FROM listed WHERE ingest_month = this) AS movies,
        (SELECT count(*) FROM debuts WHERE ingest_month = this) AS new_movies,
-       (SELECT count(*) FROM listed WHERE ingest_month = this AND has_credits) AS movies_with_credits
+       (SELECT count(*) FROM listed WHERE ingest_month = this AND has_credits)
+         AS movies_with_credits
 FROM months"""
 
 VALIDATE_BRONZE_FILES = f"""

@@ -52,10 +52,12 @@ mark AS (SELECT coalesce(max({day("last_updated")}), DATE '2000-01-01') AS since
 
 SIGHTINGS = f"""
 sightings AS (
-  SELECT response_id, fetched_at, record, {integer("record", "id")} AS movie_id,
+  SELECT *, {integer("record", "id")} AS movie_id,
          {day(string("record", "release_date"))} AS released_on
-  FROM (SELECT response_id, fetched_at, unnest({elements(parsed("body"), "$.results")}) AS record
-        FROM listing_responses WHERE status = 200)
+  FROM (SELECT response_id, fetched_at, unnest(records) AS record,
+               (generate_subscripts(records, 1) - 1)::INT AS position
+        FROM (SELECT *, {elements(parsed("body"), "$.results")} AS records
+              FROM listing_responses WHERE status = 200))
   WHERE json_type(record) = 'OBJECT')"""
 
 GOOD_CREDITS = f"""

@@ -41,7 +41,8 @@ WITH {KNOWN_MOVIES},
 batch AS (
   SELECT actor_id AS person_id, movie_id, min(character_name) AS character_name
   FROM acted_in_edges JOIN known_movies ON id = movie_id WHERE actor_id IS NOT NULL GROUP BY ALL)
-SELECT coalesce(b.person_id, s.person_id) AS person_id, coalesce(b.movie_id, s.movie_id) AS movie_id,
+SELECT coalesce(b.person_id, s.person_id) AS person_id,
+       coalesce(b.movie_id, s.movie_id) AS movie_id,
        if(b.movie_id IS NULL, s.character_name, b.character_name) AS character_name,
        {_change_type("movie_id", "character_name")}
 FROM graph_acted_in s FULL JOIN batch b ON b.person_id = s.person_id AND b.movie_id = s.movie_id"""

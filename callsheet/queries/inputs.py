@@ -6,10 +6,19 @@ from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.recommend.endpoints import Endpoint
 from callsheet.operators.recommend.targets import find_targets
 from callsheet.plans.serving import answer_names
+from callsheet.sizing import spread
 from callsheet.sources.catalog import Catalog
+from callsheet.sources.documents import write_documents
 from callsheet.sources.scratch import scratch_path
 
 
+def export_as_json(catalog: Catalog, table: str) -> str:
+    """Store a table's documents, unchanged, as the JSON files that the silver job reads."""
+    folder = scratch_path(catalog.spark, table)
+    write_documents(spread(catalog.read(table)), folder)
+    return folder
+
+
 def cast_graph(catalog: Catalog) -> CastGraph:
     """All stored acting edges, ready to be traversed."""
     return CastGraph.of(catalog.read("graph_acted_in"))

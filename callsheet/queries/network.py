@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.operators import silver
 from callsheet.operators.graph import co_stars, separation
+from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.graph.communities import communities
 from callsheet.operators.graph.components import connected_components
 from callsheet.operators.graph.core import core_membership
@@ -47,7 +48,8 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of actors and key crew over their weighted credits."""
-    return influence(silver.credit_links(Catalog(spark, data_dir).read("movie_docs")))
+    links = silver.credit_links(Catalog(spark, data_dir).read("movie_docs"))
+    return influence(CastGraph.weighted(links))
 
 
 def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:

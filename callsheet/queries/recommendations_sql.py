@@ -114,7 +114,8 @@ gains AS (
     SELECT 1 FROM credit_links own WHERE own.person_id = target_id AND own.movie_id = l.movie_id)
   GROUP BY ALL)
 SELECT target_id,
-       row_number() OVER (PARTITION BY target_id ORDER BY sum(gain) DESC, candidate_id)::INT AS rank,
+       row_number() OVER (
+         PARTITION BY target_id ORDER BY sum(gain) DESC, candidate_id)::INT AS rank,
        candidate_id, sum(gain) AS score
 FROM gains GROUP BY target_id, candidate_id QUALIFY rank <= 5"""
 

@@ -9,18 +9,12 @@ from callsheet.concurrency import run_together
 from callsheet.operators import document_audits
 from callsheet.plans import silver
 from callsheet.plans.silver import CAST_EDGES, CREW_EDGES, MOVIE_NODES, PERSON_NODES, SilverLayer
+from callsheet.queries.inputs import export_as_json
 from callsheet.sources.catalog import TABLE_SCHEMAS, Catalog
-from callsheet.sources.documents import read_documents, write_documents
+from callsheet.sources.documents import read_documents
 from callsheet.sources.scratch import scratch_path
 
 
-def export_as_json(catalog: Catalog, table: str) -> str:
-    """Store a table's documents, unchanged, as the JSON files that the silver job reads."""
-    folder = scratch_path(catalog.spark, table)
-    write_documents(catalog.read(table), folder)
-    return folder
-
-
 def _refreshed(spark: SparkSession, data_dir: str, source: str, *tables: str) -> DataFrame:
     """Rebuild some silver tables from JSON documents and return all of their rows."""
     folder = export_as_json(Catalog(spark, data_dir), source)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.model import Graph, LoaderBatch
+from callsheet.sizing import spread
 from callsheet.sources import schemas
 from callsheet.sources.parquet import read_parquet, stream_parquet
 
@@ -33,7 +34,9 @@ class Catalog:
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
+        rows = read_parquet(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
+        # Parsing a JSON body takes far longer than reading it.
+        return spread(rows) if "body" in rows.columns else rows
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""

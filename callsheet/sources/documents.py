@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# By default, JSON output cuts timestamps to milliseconds.
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def read_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """One row per document under a folder or glob. A malformed file fails the job."""
@@ -25,5 +28,5 @@ def write_documents(documents: DataFrame, folder: str) -> None:
             lines = ",\n".join(batch["document"].to_pylist())
             yield pa.record_batch({"file": [f"[\n{lines}\n]"]})
 
-    encoded = documents.select(F.to_json(F.struct("*")).alias("document"))
+    encoded = documents.select(F.to_json(F.struct("*"), _FULL_PRECISION).alias("document"))
     encoded.mapInArrow(bundle, "file string").write.option("maxRecordsPerFile", 1).text(folder)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.dates import month_of
-from callsheet.operators.responses import listing_records
-from callsheet.plans.ingest import MOVIE_MONTH, credits_work_list, save_credits
+from callsheet.operators.responses import attach_credits, listing_records
+from callsheet.plans.ingest import MOVIE_MONTH, credits_work_list
 from callsheet.sources.landing import LandingZone
 from callsheet.sources.scratch import cached
 from callsheet.streaming.runs import drain, drain_batches
@@ -35,6 +35,6 @@ def land_credits(responses: DataFrame, zone: LandingZone) -> None:
 
         def save(batch: DataFrame, _label: str) -> None:
             pending = pending_at_start.join(zone.credits(), MOVIE_MONTH, "left_anti")
-            save_credits(batch, pending, zone)
+            zone.append_credits(attach_credits(pending, batch))
 
         drain_batches(responses, save, f"{zone.root}/checkpoints/credits")

@@ -16,6 +16,8 @@ from callsheet.streaming.runs import drain_batches
 MATCH_WINDOW = timedelta(days=30)
 
 _SIGHTINGS = "response_id bigint, movie_id bigint, listed_at timestamp_ntz"
+_CREDITS = "movie_id bigint, credits_at timestamp_ntz"
+_MATCHES = f"{_SIGHTINGS}, credits_at timestamp_ntz"
 
 
 class CreditMatches:
@@ -26,8 +28,8 @@ class CreditMatches:
         self._root = root
         self._window = window
         self._sightings = SeenRows(spark, f"{root}/sightings", _SIGHTINGS)
-        self._credits = SeenRows(spark, f"{root}/credits", "movie_id bigint, credits_at timestamp_ntz")
-        self._matches = SeenRows(spark, f"{root}/matches", f"{_SIGHTINGS}, credits_at timestamp_ntz")
+        self._credits = SeenRows(spark, f"{root}/credits", _CREDITS)
+        self._matches = SeenRows(spark, f"{root}/matches", _MATCHES)
 
     def update(self, listing_responses: DataFrame, credit_responses: DataFrame) -> None:
         """Take in the unseen part of both streams. Either side of a match may come first."""

@@ -35,7 +35,8 @@ def answer_requests(requests: DataFrame, graph: Graph, root: str) -> None:
                 F.col(ALTERNATIVES.name_field).alias("actor_name"), "recommendations"
             )
             found = F.col("recommendations")
-            responses = salted_join(unanswered, answers, "actor_name", ["request_id"], "left").select(
+            answered = salted_join(unanswered, answers, "actor_name", ["request_id"], "left")
+            responses = answered.select(
                 "request_id",
                 "actor_name",
                 status_of(found).alias("status"),

@@ -60,6 +60,12 @@ def _document_edges(credits: Column) -> Column:
         person_id = int32(entry["id"]).alias("person_id")
         return F.struct(person_id, relation.alias("rel_type"), role.alias("role_details"))
 
+    def cast_edge(entry: Column) -> Column:
+        return edge(entry, F.lit(ACTED_IN), or_default(entry["character"], UNNAMED_CHARACTER))
+
+    def crew_edge(entry: Column) -> Column:
+        return edge(entry, crew_relation(entry["job"]), entry["job"])
+
     def first_of_each(edges: Column) -> Column:
         def is_first(current: Column, index: Column) -> Column:
             previous = F.get(edges, index - 1).dropFields("role_details")
@@ -68,13 +74,7 @@ def _document_edges(credits: Column) -> Column:
 
         return F.filter(edges, is_first)
 
-    cast = F.transform(
-        credits["cast"],
-        lambda entry: edge(entry, F.lit(ACTED_IN), or_default(entry["character"], UNNAMED_CHARACTER)),
-    )
-    crew = F.transform(
-        credits["crew"], lambda entry: edge(entry, crew_relation(entry["job"]), entry["job"])
-    )
+    cast, crew = F.transform(credits["cast"], cast_edge), F.transform(credits["crew"], crew_edge)
     both = F.flatten(F.array_compact(F.array(cast, crew)))
     return evaluate_once(F.sort_array(both), first_of_each)
 
