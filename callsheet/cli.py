@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from callsheet.model import Graph
 from callsheet.operators.recommend.endpoints import ENDPOINTS
 from callsheet.plans import embeddings, gold, ingest, serving, silver
 from callsheet.queries.listing import all_queries
 from callsheet.session import session_builder
-from callsheet.sources import schemas
+from callsheet.sources import filesystem, schemas
 from callsheet.sources.documents import read_documents
 from callsheet.sources.graph_store import GraphStore
 from callsheet.sources.landing import LandingZone, read_landed_files
@@ -21,6 +22,12 @@ from callsheet.sources.parquet import read_parquet
 EXIT_NOT_FOUND = 4
 
 
+def _stored_graph(spark: SparkSession, root: str) -> Graph:
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"There is no graph at {root}")
+    return GraphStore(spark, root).read()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the listings released since the high-water mark, then advance the mark."""
     responses = read_parquet(spark, args.responses, schemas.LISTING_RESPONSES)
@@ -55,12 +62,12 @@ def _embed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the graph as CSV files and print their folder."""
-    print(gold.export_files(GraphStore(spark, args.graph).read(), args.output))
+    print(gold.export_files(_stored_graph(spark, args.graph), args.output))
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Print the JSON response for one name."""
-    answer = ENDPOINTS[args.endpoint].answer(GraphStore(spark, args.graph).read(), args.name)
+    answer = ENDPOINTS[args.endpoint].answer(_stored_graph(spark, args.graph), args.name)
     response = answer.first()["response"]
     print(response or f"Not found: {args.name}")
     return None if response else EXIT_NOT_FOUND
@@ -69,7 +76,7 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> int | None:
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the responses for a Parquet table of names."""
     names = read_parquet(spark, args.names, "actor_name string")
-    graph = GraphStore(spark, args.graph).read()
+    graph = _stored_graph(spark, args.graph)
     serving.answer_names(ENDPOINTS[args.endpoint], graph, names, args.output)
 
 

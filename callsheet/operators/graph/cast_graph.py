@@ -1,6 +1,5 @@
 """An edge table that knows its hot keys, so that every hop over it is balanced."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,28 +9,40 @@ from callsheet.concurrency import run_together
 from callsheet.operators.skew import HotKeys
 from callsheet.sources.scratch import materialize
 
+# A session setting with its default: up to this many edges may be broadcast.
+MAX_BROADCAST_EDGES = ("spark.callsheet.maxBroadcastEdges", "1000000")
+
 
 @dataclass(frozen=True)
 class CastGraph:
     """Edges with one row per ``person_id`` and ``movie_id``; further columns travel along.
 
-    Prolific persons and huge casts are measured once, in :meth:`of`. Graphs derived from this one
-    inherit the measurement.
+    Its size, prolific persons and huge casts are measured once, in :meth:`of`. Graphs derived from
+    this one inherit the measurement.
     """
 
     edges: DataFrame
     hot_persons: HotKeys
     hot_movies: HotKeys
+    is_small: bool = False
 
     @classmethod
     def of(cls, edges: DataFrame) -> "CastGraph":
         """Measure an edge table, which should be cheap to read."""
-        return cls._measured(edges, HotKeys.measure)
+        spark = edges.sparkSession
+        hot_persons, hot_movies, size = run_together(
+            spark,
+            lambda: HotKeys.measure(edges, "person_id"),
+            lambda: HotKeys.measure(edges, "movie_id"),
+            edges.count,
+        )
+        is_small = size <= int(spark.conf.get(*MAX_BROADCAST_EDGES))
+        return cls(edges, hot_persons, hot_movies, is_small)
 
     @classmethod
     def for_lookups(cls, edges: DataFrame) -> "CastGraph":
         """:meth:`of` for work that stays linear in the edges; a small table is not measured."""
-        return cls._measured(edges, HotKeys.for_lookups)
+        return cls(edges, *(HotKeys.for_lookups(edges, end) for end in ("person_id", "movie_id")))
 
     @classmethod
     def weighted(cls, links: DataFrame) -> "CastGraph":
@@ -39,17 +50,6 @@ class CastGraph:
         edges = links.groupBy("person_id", "movie_id").agg(F.sum("weight").alias("weight"))
         return cls.for_lookups(materialize(edges))
 
-    @classmethod
-    def _measured(
-        cls, edges: DataFrame, measure: Callable[[DataFrame, str], HotKeys]
-    ) -> "CastGraph":
-        hot_persons, hot_movies = run_together(
-            edges.sparkSession,
-            lambda: measure(edges, "person_id"),
-            lambda: measure(edges, "movie_id"),
-        )
-        return cls(edges, hot_persons, hot_movies)
-
     def with_edges(self, edges: DataFrame) -> "CastGraph":
         """The graph on a subset of its edges, or on the same edges with other columns."""
         return replace(self, edges=edges)
@@ -90,19 +90,32 @@ class CastGraph:
         edges = self.with_persons(targets.withColumnRenamed("target_id", "person_id")).edges
         return edges.withColumnRenamed("person_id", "target_id")
 
-    def movies_of(self, rows: DataFrame, person: str = "person_id") -> DataFrame:
-        """A hop: each row once per ``movie_id`` of the person in the given column."""
-        edges = self.edges.withColumnRenamed("person_id", person)
-        return self.hot_persons.join(edges, rows, person, ["movie_id"], fans_out=True)
+    def movies_of(self, rows: DataFrame, per: str | None = None) -> DataFrame:
+        """A hop: each row once per ``movie_id`` of its ``person_id``."""
+        return self._hop(rows, self.edges, self.hot_persons, "person_id", "movie_id", per)
 
-    def cast_of(self, rows: DataFrame, person: str = "person_id") -> DataFrame:
+    def cast_of(
+        self, rows: DataFrame, person: str = "person_id", per: str | None = None
+    ) -> DataFrame:
         """A hop: each row once per member of its ``movie_id``, who is put in the given column."""
         edges = self.edges.withColumnRenamed("person_id", person)
-        return self.hot_movies.join(edges, rows, "movie_id", [person], fans_out=True)
+        return self._hop(rows, edges, self.hot_movies, "movie_id", person, per)
+
+    def _hop(
+        self, rows: DataFrame, edges: DataFrame, hot: HotKeys, start: str, end: str, per: str | None
+    ) -> DataFrame:
+        """Join rows to edges. ``per`` names the column, if any, that tells traversals apart.
+
+        A small graph is broadcast, and each traversal then stays in its task from hop to hop.
+        Any other is shuffled, with its hot keys split.
+        """
+        if per and self.is_small:
+            return rows.repartition(hot.tasks, per).join(F.broadcast(edges), start)
+        return hot.join(edges, rows, start, [end], fans_out=True)
 
     def meetings_of(self, targets: DataFrame) -> DataFrame:
         """Each row of ``targets`` once per own ``movie_id`` and other ``person_id`` in it."""
-        paths = self.cast_of(self.roles_of(targets))
+        paths = self.cast_of(self.roles_of(targets), per="target_id")
         return paths.where(F.col("person_id") != F.col("target_id"))
 
     def movie_counts(self) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Reports on what loading a batch into the graph would do."""
+"""Reports on what loading a batch into the graph would do, and on what loads have left."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.functions.defaults import UNKNOWN_TITLE, or_default
 from callsheet.model import Graph, LoaderBatch
 from callsheet.operators import gold
 from callsheet.operators.skew import HotKeys
@@ -98,3 +99,30 @@ def conflicting_duplicates(batch: LoaderBatch) -> DataFrame:
     ]
     conflicts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checks)
     return conflicts.select("field", "actor_id", "movie_id", "row_count", "value_count")
+
+
+def _node_integrity(entity: str, nodes: DataFrame, is_blank: Column, ends: DataFrame) -> DataFrame:
+    degrees = ends.toDF("id").groupBy("id").agg(F.count("*").alias("edges"))
+    blank, edges = F.col("is_blank"), F.col("edges")
+    return (
+        nodes.select("id", is_blank.alias("is_blank"))
+        .join(degrees, "id", "full")
+        .agg(
+            F.lit(entity).alias("entity"),
+            F.count(blank).alias("nodes"),
+            F.count_if(blank).alias("unlabelled_nodes"),
+            F.count_if(edges.isNull()).alias("isolated_nodes"),
+            F.count_if(blank.isNull()).alias("missing_nodes"),
+            F.zeroifnull(F.sum(F.when(blank.isNull(), edges))).alias("dangling_edges"),
+            F.zeroifnull(F.max(edges)).alias("most_edges"),
+        )
+    )
+
+
+def graph_integrity(graph: Graph) -> DataFrame:
+    """For movies and persons: nodes without a label or edges, and edges without their node."""
+    no_title = or_default("title", "").isin("", UNKNOWN_TITLE)
+    no_name = or_default("name", "") == ""
+    movies = _node_integrity("movies", graph.movies, no_title, graph.acted_in.select("movie_id"))
+    persons = _node_integrity("persons", graph.persons, no_name, graph.acted_in.select("person_id"))
+    return movies.union(persons)

@@ -25,7 +25,7 @@ def ego_network(graph: Graph, names: Names | None = None, max_titles: int = 10)
     by_title = Window.partitionBy("actor_name").orderBy(F.asc_nulls_last("movie_title"))
     chosen = roles.withColumn("position", F.dense_rank().over(by_title))
     return (
-        named.cast_of(chosen.where(F.col("position") <= max_titles))
+        named.cast_of(chosen.where(F.col("position") <= max_titles), per="actor_name")
         .where(F.col("person_id") != F.col("target_id"))
         .groupBy("actor_name", "position", "movie_title")
         .agg(F.sort_array(F.collect_list("name")).alias("co_actors"))

@@ -1,0 +1,29 @@
+"""Setting a hub aside, so that their co-stars are not listed again for everyone who knows them.
+
+A ranking leaves out the heaviest hub among its links. Candidates found through the other links are
+looked up in that hub's network. All the rest of that network has just the hub to show, so only the
+first few of them in tie order can place.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callsheet.operators.graph.cast_graph import CastGraph
+from callsheet.sources.scratch import materialize
+
+
+def heaviest_hubs(graph: CastGraph, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``hub_id`` with the most movies among its links' ``person_id``, if any."""
+    hot = graph.hot_persons
+    heaviest = F.min_by("person_id", F.array_position(F.lit(list(hot.values)), F.col("person_id")))
+    hubs = links.where(hot.contains("person_id")).groupBy(*keys).agg(heaviest.alias("hub_id"))
+    return materialize(hubs)
+
+
+def hub_networks(graph: CastGraph, hubs: DataFrame) -> DataFrame:
+    """``(hub_id, candidate_id, hub_movies)``: each hub's co-stars, once, with the movies shared."""
+    meetings = graph.bare().meetings_of(hubs.select(F.col("hub_id").alias("target_id")).distinct())
+    networks = meetings.groupBy("target_id", "person_id").count()
+    return materialize(networks.toDF("hub_id", "candidate_id", "hub_movies"))

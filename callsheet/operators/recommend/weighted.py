@@ -1,4 +1,4 @@
-"""Other ways to rank replacements. Each takes a table of ``target_id`` and goes by person id."""
+"""The replacement score, weighted by crew links or by embeddings. Both go by ``target_id``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,40 +6,12 @@ from pyspark.sql import functions as F
 from callsheet.functions.credits import ACTED_IN, CAST_WEIGHT, CREW_WEIGHT
 from callsheet.functions.vectors import similarity
 from callsheet.operators.graph.cast_graph import CastGraph
-from callsheet.operators.graph.co_stars import CoStarNetwork
 from callsheet.operators.recommend import linked_movies
-from callsheet.operators.recommend.alternatives import RECOMMENDATIONS
-from callsheet.operators.rows import top_k
+from callsheet.operators.recommend.ranking import RECOMMENDATIONS, best_candidates
 from callsheet.operators.skew import salted_join
 from callsheet.sources.scratch import materialize
 
 
-def best_candidates(scored: DataFrame, score: str, limit: int) -> DataFrame:
-    """Each target's best rows by a score, ties going to the smaller ``candidate_id``."""
-    details = [name for name in scored.columns if name not in ("target_id", "candidate_id")]
-    ranked = top_k(scored, ["target_id"], [F.desc(score), "candidate_id"], limit)
-    return ranked.select("target_id", "rank", "candidate_id", *details)
-
-
-def by_network_overlap(
-    graph: CastGraph, targets: DataFrame, limit: int = RECOMMENDATIONS
-) -> DataFrame:
-    """Rank by the Jaccard similarity of co-star sets, which does not reward sheer output."""
-    network = CoStarNetwork.of(graph)
-    sizes = materialize(network.sizes())
-    shared = F.col("shared_co_stars")
-    jaccard = shared / (F.col("target_size") + F.col("candidate_size") - shared)
-    scored = (
-        network.second_degree(targets)
-        .withColumnsRenamed({"person_id": "candidate_id", "bridges": "shared_co_stars"})
-        .where(shared > 0)
-        .join(sizes.toDF("target_id", "target_size"), "target_id")
-        .join(sizes.toDF("candidate_id", "candidate_size"), "candidate_id")
-        .select("target_id", "candidate_id", shared, jaccard.alias("jaccard"))
-    )
-    return best_candidates(scored, "jaccard", limit)
-
-
 def by_collaborators(
     links: DataFrame, targets: DataFrame, limit: int = RECOMMENDATIONS
 ) -> DataFrame:
@@ -55,10 +27,10 @@ def by_collaborators(
     graph = CastGraph.of(materialize(credits))
     cast = graph.where(F.col("in_cast")).bare()
     # The target stays among the collaborators, and so marks every movie they are linked to.
-    collaborators = graph.cast_of(cast.roles_of(targets.select("target_id")))
+    collaborators = graph.cast_of(cast.roles_of(targets.select("target_id")), per="target_id")
     person, crew_member = F.col("person_id"), F.when(F.col("in_crew"), F.col("person_id"))
     reached = (
-        graph.movies_of(collaborators.select("target_id", "person_id").distinct())
+        graph.movies_of(collaborators.select("target_id", "person_id").distinct(), per="target_id")
         .groupBy("target_id", "movie_id")
         .agg(
             F.bool_or(person == F.col("target_id")).alias("is_own"),
@@ -76,7 +48,7 @@ def by_collaborators(
 
     gain = F.when(has_other("crew"), CREW_WEIGHT).otherwise(CAST_WEIGHT)
     scored = (
-        cast.cast_of(reached, "candidate_id")
+        cast.cast_of(reached, "candidate_id", per="target_id")
         .where(has_other("any"))
         .groupBy("target_id", "candidate_id")
         .agg(F.sum(gain).alias("score"))
@@ -113,36 +85,3 @@ def by_graph_and_vectors(
     contenders = salted_join(scores, floors, "target_id", ["candidate_id"])
     contenders = contenders.where(F.col("graph_score") >= F.col("floor"))
     return best_candidates(weighed(contenders), "score", limit)
-
-
-def stand_ins(graph: CastGraph, targets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
-    """For each role of a target, the outsiders who know most of that movie's remaining cast.
-
-    Two persons know each other through a movie that lacks the target. The graph's edges must
-    have ``character_name``.
-    """
-    roles = materialize(graph.roles_of(targets.select("target_id")))
-    graph = graph.bare()
-    role = ["target_id", "movie_id"]
-    colleagues = graph.meetings_of(targets.select("target_id"))
-    colleagues = materialize(colleagues.withColumnRenamed("person_id", "colleague_id"))
-    elsewhere = graph.movies_of(colleagues.drop("movie_id").distinct(), "colleague_id")
-    acquaintances = (
-        graph.cast_of(elsewhere.join(roles, role, "left_anti"), "candidate_id")
-        .select("target_id", "colleague_id", "candidate_id")
-        .distinct()
-    )
-    already_cast = graph.edges.withColumnRenamed("person_id", "candidate_id")
-    scored = (
-        graph.hot_persons.join(
-            acquaintances, colleagues, "colleague_id", ["candidate_id"], also_on=["target_id"]
-        )
-        .groupBy(*role, "candidate_id")
-        .agg(F.count("*").alias("known_cast"))
-        .join(already_cast, ["movie_id", "candidate_id"], "left_anti")
-    )
-    return (
-        top_k(scored, role, [F.desc("known_cast"), "candidate_id"], limit)
-        .join(roles, role)
-        .select(*role, "rank", "character_name", "candidate_id", "known_cast")
-    )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.sizing import estimated_bytes, task_count
+from callsheet.sizing import estimated_bytes, fan_out_tasks
 
 # Session settings with their defaults: the rows above which a key is hot in a join that fans out,
 # and in a lookup, whose work is merely linear.
@@ -50,9 +50,11 @@ def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
 class HotKeys:
     """The values of one key with too many rows for one task, heaviest first.
 
-    ``most_rows`` is the number of rows of the heaviest.
+    ``most_rows`` is the number of rows of the heaviest, and ``tasks`` how many tasks to spread
+    each over.
     """
 
+    tasks: int
     values: tuple = ()
     most_rows: int = 0
 
@@ -66,7 +68,7 @@ class HotKeys:
         """:meth:`measure` for lookups. A table no larger than one hot key is not even read."""
         threshold = int(rows.sparkSession.conf.get(*HOT_LOOKUP_ROWS))
         if estimated_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
-            return cls()
+            return cls(fan_out_tasks(rows))
         return cls._above(rows, key, threshold)
 
     @classmethod
@@ -74,8 +76,9 @@ class HotKeys:
         counts = rows.groupBy(key).count().where(F.col("count") > threshold)
         heaviest = counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
         if not heaviest:
-            return cls()
-        return cls(tuple(row[key] for row in heaviest), heaviest[0]["count"])
+            return cls(fan_out_tasks(rows))
+        tasks = max(fan_out_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(tasks, tuple(row[key] for row in heaviest), heaviest[0]["count"])
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -103,7 +106,7 @@ class HotKeys:
         Set ``fans_out`` if the result is far larger than the inputs. That fixes the number of
         tasks, which Spark would otherwise shrink to suit the inputs.
         """
-        keys, tasks = [key, *also_on], task_count(rows.sparkSession)
+        keys, tasks = [key, *also_on], self.tasks
         if not self:
             if fans_out:
                 rows, matches = (side.repartition(tasks, *keys) for side in (rows, matches))

@@ -127,6 +127,24 @@ SELECT field, actor_id, movie_id, count(*) AS row_count,
 FROM checked WHERE coalesce(actor_id, movie_id) IS NOT NULL
 GROUP BY field, actor_id, movie_id HAVING value_count > 1"""
 
+
+def _integrity(entity: str, nodes: str, end: str, has_label: str) -> str:
+    ends = f"SELECT {end} AS id FROM graph_acted_in"
+    return f"""
+SELECT '{entity}' AS entity, count(*) AS nodes,
+       count(*) FILTER (({has_label}) IS NOT TRUE) AS unlabelled_nodes,
+       count(*) FILTER (id NOT IN ({ends})) AS isolated_nodes,
+       (SELECT count(DISTINCT id) FROM ({ends}) ANTI JOIN {nodes} USING (id)) AS missing_nodes,
+       (SELECT count(*) FROM ({ends}) ANTI JOIN {nodes} USING (id)) AS dangling_edges,
+       coalesce((SELECT count(*) FROM ({ends}) GROUP BY id ORDER BY 1 DESC LIMIT 1), 0)
+         AS most_edges
+FROM {nodes}"""
+
+
+GRAPH_INTEGRITY_REPORT = f"""
+{_integrity("movies", "graph_movies", "movie_id", "title NOT IN ('', 'Unknown Title')")}
+UNION ALL {_integrity("persons", "graph_persons", "person_id", "name <> ''")}"""
+
 STALE_GRAPH_EDGES = """
 WITH newest AS (
   SELECT id AS movie_id, credits.cast AS entries FROM movie_docs SEMI JOIN graph_movies USING (id)

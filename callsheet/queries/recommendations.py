@@ -8,8 +8,11 @@ from callsheet.operators import gold, silver
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.graph.co_stars import CoStarNetwork
 from callsheet.operators.recommend import alternatives as ranking
-from callsheet.operators.recommend import endpoints, variants
+from callsheet.operators.recommend import endpoints, weighted
+from callsheet.operators.recommend.overlap import by_network_overlap
 from callsheet.operators.recommend.random_walk import by_random_walk
+from callsheet.operators.recommend.spelling import name_corrections
+from callsheet.operators.recommend.stand_ins import stand_ins
 from callsheet.operators.recommend.targets import actor_profiles, find_targets
 from callsheet.operators.vectors.actors import usable_vectors
 from callsheet.plans import serving
@@ -71,7 +74,7 @@ def alternatives_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def alternatives_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five replacements per requested person, by the overlap of their co-star networks."""
     catalog = Catalog(spark, data_dir)
-    return variants.by_network_overlap(cast_graph(catalog), requested_targets(catalog))
+    return by_network_overlap(cast_graph(catalog), requested_targets(catalog))
 
 
 def alternatives_crew_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +82,14 @@ def alternatives_crew_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     targets = find_targets(catalog.read("person_docs"), catalog.read("actor_requests"))
     links = silver.credit_links(catalog.read("movie_docs"))
-    return variants.by_collaborators(links, targets.select("target_id").distinct())
+    return weighted.by_collaborators(links, targets.select("target_id").distinct())
 
 
 def hybrid_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five replacements per requested person, by graph score times embedding similarity."""
     catalog = Catalog(spark, data_dir)
     vectors = usable_vectors(catalog.read("graph_persons"))
-    return variants.by_graph_and_vectors(cast_graph(catalog), vectors, requested_targets(catalog))
+    return weighted.by_graph_and_vectors(cast_graph(catalog), vectors, requested_targets(catalog))
 
 
 def random_walk_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def random_walk_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def recast_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stand-ins for each role of each requested person."""
     catalog = Catalog(spark, data_dir)
-    return variants.stand_ins(cast_graph(catalog), requested_targets(catalog))
+    return stand_ins(cast_graph(catalog), requested_targets(catalog))
 
 
 def actor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +120,9 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests that end in not found, and why."""
     catalog = Catalog(spark, data_dir)
     return endpoints.unanswered_requests(catalog.graph(), catalog.read("actor_requests"))
+
+
+def requested_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored name that each misspelt requested name most likely meant."""
+    catalog = Catalog(spark, data_dir)
+    return name_corrections(catalog.graph(), catalog.read("actor_requests"))

@@ -43,7 +43,7 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = actors.usable_vectors(Catalog(spark, data_dir).read("graph_persons"))
     save_index(train_index(vectors), path)
     index = load_index(spark, path)
-    return index.members.join(index.cell_table(), "cell_id").select(
+    return index.members.join(F.broadcast(index.cell_table()), "cell_id").select(
         F.col("id").alias("person_id"), "cell_id", "cell_size", "centre_cosine"
     )
 

@@ -1,16 +1,12 @@
 """How big the cluster and a table are, for choosing a plan that suits them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Below this, a shuffle costs more than parsing in one task.
 _WORTH_SPREADING_BYTES = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many partitions keep the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+# A few hops multiply a table by up to a thousand.
+_FAN_OUT_BYTES_PER_TASK = 2**15
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,6 +14,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fan_out_tasks(rows: DataFrame) -> int:
+    """How many tasks suit work that multiplies a table.
+
+    The number grows with the table, up to the session's shuffle partitions or its cores.
+    """
+    spark = rows.sparkSession
+    configured = spark.conf.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
+    ) or spark.conf.get("spark.sql.shuffle.partitions")
+    most = max(int(configured), spark.sparkContext.defaultParallelism)
+    return min(1 + estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK, most)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table with too few row groups to give every core one; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """Plain Parquet folders: read, stream and append."""
 
+import secrets
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,5 +39,8 @@ def append(rows: DataFrame, path: str, *partition_columns: str) -> int:
     """Add rows to a table and return their number, counted during the write."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("append").partitionBy(*partition_columns).parquet(path)
+    # A killed application leaves finished tasks behind, and the next write would commit them with
+    # its own if both used the same attempt number.
+    writer = counted.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*partition_columns).parquet(path)
     return written.get["rows"]

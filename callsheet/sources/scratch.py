@@ -40,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     compressed, can be read column by column, and tells the planner its true size.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    # Trying to build dictionaries of ids and scores takes longer than writing them.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.model import Graph
+from callsheet.operators.recommend.alternatives import AlternativesByName
 from callsheet.operators.recommend.endpoints import ALTERNATIVES, status_of
 from callsheet.operators.skew import salted_join
 from callsheet.sources.parquet import append, read_if_present
@@ -27,11 +28,12 @@ def answer_requests(requests: DataFrame, graph: Graph, root: str) -> None:
     A request that already has a response is skipped, which absorbs both repeats and replays.
     """
     spark = requests.sparkSession
+    recommender = AlternativesByName(graph)
 
     def handle(batch: DataFrame, _label: str) -> None:
         unanswered = batch.distinct().join(read_responses(spark, root), "request_id", "left_anti")
         with cached(unanswered):
-            answers = ALTERNATIVES.responses(graph, unanswered).select(
+            answers = ALTERNATIVES.nest(recommender.rank(unanswered)).select(
                 F.col(ALTERNATIVES.name_field).alias("actor_name"), "recommendations"
             )
             found = F.col("recommendations")

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from callsheet.operators.graph.cast_graph import MAX_BROADCAST_EDGES
 from callsheet.operators.skew import HOT_KEY_ROWS, HOT_LOOKUP_ROWS
 from callsheet.session import session_builder
 from tests import odd_catalogue
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.shuffle.sort.bypassMergeThreshold", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -28,8 +31,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Make a key with a dozen rows hot, so that small tables take the paths meant for skew."""
-    with session_settings(spark, {HOT_KEY_ROWS[0]: "12", HOT_LOOKUP_ROWS[0]: "12"}):
+    """Send small tables down the paths meant for huge, skewed ones: a dozen rows make a key hot."""
+    limits = {HOT_KEY_ROWS[0]: "12", HOT_LOOKUP_ROWS[0]: "12", MAX_BROADCAST_EDGES[0]: "0"}
+    with session_settings(spark, limits):
         yield
 
 

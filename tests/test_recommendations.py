@@ -9,6 +9,7 @@ from callsheet.operators.recommend.alternatives import alternatives
 from callsheet.operators.recommend.ego import ego_network
 from callsheet.operators.recommend.endpoints import ALTERNATIVES, answer_log, unanswered_requests
 from callsheet.operators.recommend.random_walk import by_random_walk
+from callsheet.operators.recommend.spelling import name_corrections
 from callsheet.operators.skew import HOT_KEY_ROWS
 from callsheet.operators.vectors.actors import similar_actors
 from callsheet.plans.serving import answer_names
@@ -94,6 +95,17 @@ def test_unanswered_requests_are_those_that_get_no_response(spark, small_dir):
     assert bag(not_found.select(request)) == bag(unanswered.select(request))
 
 
+def test_misspelt_names_are_matched_to_the_busiest_spelling(spark):
+    persons = [(1, "Zoë Marr"), (2, "ZOE MARR"), (3, ""), (4, None), (5, "Ann")]
+    stored = graph_of(spark, persons, [], {10: [1, 2], 11: [1]})
+    near = ["zoe marr", "  Zoë\u00a0 Marr\n", "Zoe\u0308 Marr"]
+    asked = [*near, "zoe marr", "ann", "ZOE MARR", "Zoë Mar", " ", None]
+    requests = [(n, None, None, name) for n, name in enumerate(asked)]
+    log = frame(spark, requests * 2, schemas.REQUESTS)
+    expected = [(name, asked.count(name), "Zoë Marr") for name in near] + [("ann", 1, "Ann")]
+    assert bag(name_corrections(stored, log)) == bag(expected)
+
+
 def tangled_casts(seed):
     """Small casts, with three overlapping huge ones and three hubs on top."""
     chance = random.Random(seed)

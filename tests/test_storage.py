@@ -13,6 +13,7 @@ from callsheet.sources import schemas, versions
 from callsheet.sources.documents import read_documents, write_documents
 from callsheet.sources.graph_csv import export_graph, read_export
 from callsheet.sources.landing import read_landed_files
+from callsheet.sources.parquet import append
 from callsheet.sources.scratch import materialize, scratch_path
 from callsheet.sources.versions import MergedTable, VersionedFolder, read_table, replace_table
 from tests.support import bag, frame, graph_of, session_settings
@@ -56,6 +57,12 @@ def test_changes_apply_in_order_once_each_and_get_compacted(spark, tmp_path, mon
     assert [v.kind for v in VersionedFolder(spark, str(tmp_path)).current()] == ["changes", "full"]
 
 
+def test_an_append_does_not_commit_what_a_killed_application_left(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "_temporary/0/task_202501010000_0001_m_000000"))
+    assert append(spark.range(2), str(tmp_path)) == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
@@ -100,7 +107,7 @@ def test_a_tree_of_landed_files_is_read_by_month(spark, tmp_path):
 
 def test_csv_export_keeps_every_text_and_replaces_the_last_one(spark, tmp_path):
     texts = [None, "", " ", '"', '""', '"a"', '","', "a,b", "\\", '\\"', "\\N", "null", "#x", "\t"]
-    texts += ["\n", "\r", "a\r\nb", "a\rb", " padded ", "\x00", "﻿a", "é😀", "x" * 9000]
+    texts += ["\n", "\r", "a\r\nb", "a\rb", " padded ", "\x00", "\ufeffa", "é😀", "x" * 9000]
     movies = [(n, text, text, 0.1 if n % 2 else None) for n, text in enumerate(texts)]
     export_graph(graph_of(spark, [(99, "stale")], [], {}), str(tmp_path))
     graph = graph_of(spark, list(enumerate(texts)), movies, {1: [2]})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsheet.operators.rows import rank_all, smallest_row, top_k
 from callsheet.operators.skew import HotKeys, salted_join
 from callsheet.operators.upsert import upsert
-from callsheet.sizing import task_count
+from callsheet.sizing import fan_out_tasks
 from tests.support import bag, frame, physical_plan, session_settings
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -60,7 +60,8 @@ def skewed(spark):
 
 
 def test_hot_keys_come_heaviest_first_and_include_null(skewed, hot_keys):
-    assert HotKeys.measure(skewed, "k") == HotKeys((1, None), most_rows=200)
+    hot = HotKeys.measure(skewed, "k")
+    assert (hot.values, hot.most_rows) == ((1, None), 200)
 
 
 @pytest.mark.parametrize("fans_out", [False, True])
@@ -78,10 +79,16 @@ def test_salting_on_several_columns(spark, skewed, hot_keys):
 
 
 def test_the_pairs_of_a_hot_key_are_shared_evenly_between_tasks(spark):
-    tasks = task_count(spark)
-    rows = spark.range(500 * tasks).select((F.col("id") * 0).alias("k"), "id")
+    tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(1200 * tasks).select((F.col("id") * 0).alias("k"), "id")
     matches = spark.range(20).select((F.col("id") * 0).alias("k"))
     pairs = HotKeys.measure(rows, "k").join(rows, matches, "k", ["id"], fans_out=True)
     loads = Counter(row[0] for row in pairs.select(F.spark_partition_id()).collect())
     assert len(loads) == tasks
     assert max(loads.values()) < 1.25 * loads.total() / tasks
+
+
+def test_tasks_grow_with_the_table_up_to_the_configured_number(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert fan_out_tasks(spark.range(10)) == 1
+        assert fan_out_tasks(spark.range(10**12)) == 5000
