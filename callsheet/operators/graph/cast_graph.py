@@ -11,6 +11,8 @@ from callsheet.sources.scratch import materialize
 
 # A session setting with its default: up to this many edges may be broadcast.
 MAX_BROADCAST_EDGES = ("spark.callsheet.maxBroadcastEdges", "1000000")
+# A traversal through a node with more of the edges than this is too much for one task.
+_EVEN_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class CastGraph:
     edges: DataFrame
     hot_persons: HotKeys
     hot_movies: HotKeys
-    is_small: bool = False
+    can_broadcast: bool = False
 
     @classmethod
     def of(cls, edges: DataFrame) -> "CastGraph":
@@ -36,8 +38,9 @@ class CastGraph:
             lambda: HotKeys.measure(edges, "movie_id"),
             edges.count,
         )
-        is_small = size <= int(spark.conf.get(*MAX_BROADCAST_EDGES))
-        return cls(edges, hot_persons, hot_movies, is_small)
+        fits = size <= int(spark.conf.get(*MAX_BROADCAST_EDGES))
+        is_even = max(hot_persons.most_rows, hot_movies.most_rows) <= _EVEN_SHARE * size
+        return cls(edges, hot_persons, hot_movies, can_broadcast=fits and is_even)
 
     @classmethod
     def for_lookups(cls, edges: DataFrame) -> "CastGraph":
@@ -106,10 +109,10 @@ class CastGraph:
     ) -> DataFrame:
         """Join rows to edges. ``per`` names the column, if any, that tells traversals apart.
 
-        A small graph is broadcast, and each traversal then stays in its task from hop to hop.
+        A small, even graph is broadcast, and each traversal then stays in its task from hop to hop.
         Any other is shuffled, with its hot keys split.
         """
-        if per and self.is_small:
+        if per and self.can_broadcast:
             return rows.repartition(hot.tasks, per).join(F.broadcast(edges), start)
         return hot.join(edges, rows, start, [end], fans_out=True)
 

@@ -5,22 +5,23 @@ judges by input bytes, so it misses a small partition that fans out into a huge
 here measure their hot keys and salt those, leaving all other keys alone.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.sizing import estimated_bytes, fan_out_tasks
+from callsheet.sizing import fan_out_tasks, is_small
 
-# Session settings with their defaults: the rows above which a key is hot in a join that fans out,
-# and in a lookup, whose work is merely linear.
+# A session setting with its default: a key with more rows than this is hot.
 HOT_KEY_ROWS = ("spark.callsheet.hotKeyRows", "1000")
-HOT_LOOKUP_ROWS = ("spark.callsheet.hotLookupRows", "100000")
 # A key outside the heaviest 1,024 holds under a thousandth of the rows and is joined unsalted.
 MAX_HOT_KEYS = 1024
-
-_TYPICAL_ROW_BYTES = 64
+# A lookup is merely linear, so there a hot key must also fill this much of an average task.
+_LOOKUP_TASK_SHARE = 0.1
+# Keeps the copies that salting makes well below the rows that the join returns.
+_MIN_SLICE_ROWS = 32
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -48,40 +49,45 @@ def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of one key with too many rows for one task, heaviest first.
+    """The values of one key with too many rows for one task.
 
-    ``most_rows`` is the number of rows of the heaviest, and ``tasks`` how many tasks to spread
-    each over.
+    ``row_counts`` lists them heaviest first. ``tasks`` is how many tasks the table is worth.
     """
 
     tasks: int
-    values: tuple = ()
-    most_rows: int = 0
+    row_counts: dict = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> "HotKeys":
+    def measure(cls, rows: DataFrame, key: str, min_task_share: float = 0) -> "HotKeys":
         """Count the rows per key now. Only the key column is read."""
-        return cls._above(rows, key, hot_key_rows(rows.sparkSession))
+        spark, tasks = rows.sparkSession, fan_out_tasks(rows)
+        counts = rows.groupBy(key).count().where(F.col("count") > hot_key_rows(spark))
+        heaviest = counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
+        if not heaviest:
+            return cls(tasks)
+        tasks = max(tasks, spark.sparkContext.defaultParallelism)
+        least = min_task_share * rows.count() / tasks if min_task_share else 0
+        return cls(tasks, {value: count for value, count in heaviest if count > least})
 
     @classmethod
     def for_lookups(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """:meth:`measure` for lookups. A table no larger than one hot key is not even read."""
-        threshold = int(rows.sparkSession.conf.get(*HOT_LOOKUP_ROWS))
-        if estimated_bytes(rows) < threshold * _TYPICAL_ROW_BYTES:
+        """:meth:`measure` for joins that do not fan out. A small table is not even read."""
+        if is_small(rows):
             return cls(fan_out_tasks(rows))
-        return cls._above(rows, key, threshold)
+        return cls.measure(rows, key, _LOOKUP_TASK_SHARE)
 
-    @classmethod
-    def _above(cls, rows: DataFrame, key: str, threshold: int) -> "HotKeys":
-        counts = rows.groupBy(key).count().where(F.col("count") > threshold)
-        heaviest = counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
-        if not heaviest:
-            return cls(fan_out_tasks(rows))
-        tasks = max(fan_out_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(tasks, tuple(row[key] for row in heaviest), heaviest[0]["count"])
+    @property
+    def values(self) -> tuple:
+        """The hot values, heaviest first."""
+        return tuple(self.row_counts)
+
+    @property
+    def most_rows(self) -> int:
+        """The rows of the heaviest hot value; 0 if there is none."""
+        return max(self.row_counts.values(), default=0)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.row_counts)
 
     def contains(self, key: str) -> Column:
         """Whether the column holds a hot value."""
@@ -106,23 +112,35 @@ class HotKeys:
         Set ``fans_out`` if the result is far larger than the inputs. That fixes the number of
         tasks, which Spark would otherwise shrink to suit the inputs.
         """
-        keys, tasks = [key, *also_on], self.tasks
-        if not self:
-            if fans_out:
-                rows, matches = (side.repartition(tasks, *keys) for side in (rows, matches))
-            return (rows.hint("merge") if fans_out else rows).join(matches, keys, how)
-
-        slices = F.when(self.contains(key), min(tasks, self.most_rows)).otherwise(1)
-        rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
-        matches = matches.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        keys = [key, *also_on]
+        if self:
+            # Slices that fan out are placed one per task. Others are hashed, which needs more.
+            slices = self._slices(key, self.tasks if fans_out else 4 * self.tasks)
+            rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
+            matches = matches.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         if fans_out:
-            # Consecutive tasks take a key's slices; hashing would pile several onto one.
-            task = F.pmod(_fingerprint(rows, keys) % tasks + F.col("_slice"), tasks).cast("int")
-            rows, matches = (
-                side.withColumn("_slice", task).repartitionById(tasks, "_slice").hint("merge")
-                for side in (rows, matches)
-            )
-        return rows.join(matches, [*keys, "_slice"], how).drop("_slice")
+            rows, matches = self._placed(rows, matches, keys)
+        return rows.join(matches, [*keys, "_slice"] if self else keys, how).drop("_slice")
+
+    def _slices(self, key: str, most: int) -> Column:
+        """How many slices a row's key has. Powers of two keep the expression short."""
+        by_slices = defaultdict(list)
+        for value, count in self.row_counts.items():
+            doublings = max(1, (count // _MIN_SLICE_ROWS).bit_length() - 1)
+            by_slices[min(2**doublings, most)].append(value)
+        cases = (F.when(is_among(key, values), slices) for slices, values in by_slices.items())
+        return F.coalesce(*cases, F.lit(1))
+
+    def _placed(self, rows: DataFrame, matches: DataFrame, keys: list[str]) -> list[DataFrame]:
+        """Both sides in ``tasks`` matching partitions, a key's slices in consecutive ones."""
+        if not self:
+            return [side.repartition(self.tasks, *keys).hint("merge") for side in (rows, matches)]
+        first_task = _fingerprint(rows, keys) % self.tasks
+        task = F.pmod(first_task + F.col("_slice"), self.tasks).cast("int")
+        return [
+            side.withColumn("_slice", task).repartitionById(self.tasks, "_slice").hint("merge")
+            for side in (rows, matches)
+        ]
 
 
 def salted_join(

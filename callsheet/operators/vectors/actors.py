@@ -9,6 +9,7 @@ from callsheet.operators.rows import top_k
 from callsheet.operators.skew import salted_join
 from callsheet.operators.vectors import search
 from callsheet.operators.vectors.index import VectorIndex
+from callsheet.sources.scratch import materialize
 
 # A search returns one more than is shown, because it normally finds the target too.
 NEIGHBOURS = 6
@@ -62,11 +63,10 @@ def similar_actors(
     """
     targets = find_targets(persons, names)
     actors = persons.select(F.col("id").alias("candidate_id"), F.col("name").alias("actor"))
+    nearest = materialize(nearest_persons(persons, targets, neighbours).drop("rank"))
     pooled = (
-        nearest_persons(persons, targets, neighbours)
-        .drop("rank")
+        salted_join(nearest, actors, "candidate_id", ["target_id"])
         .join(targets, "target_id")
-        .join(actors, "candidate_id")
         .where(F.col("actor") != F.col("actor_name"))
     )
     best = top_k(pooled, ["actor_name"], [F.desc("score"), "candidate_id", "target_id"], limit)

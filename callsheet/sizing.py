@@ -14,6 +14,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the table is below the size up to which the session broadcasts tables by itself."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def fan_out_tasks(rows: DataFrame) -> int:
     """How many tasks suit work that multiplies a table.
 

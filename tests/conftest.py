@@ -3,7 +3,7 @@ import os
 import pytest
 
 from callsheet.operators.graph.cast_graph import MAX_BROADCAST_EDGES
-from callsheet.operators.skew import HOT_KEY_ROWS, HOT_LOOKUP_ROWS
+from callsheet.operators.skew import HOT_KEY_ROWS
 from callsheet.session import session_builder
 from tests import odd_catalogue
 from tests.support import session_settings, write_tables
@@ -32,7 +32,11 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def hot_keys(spark):
     """Send small tables down the paths meant for huge, skewed ones: a dozen rows make a key hot."""
-    limits = {HOT_KEY_ROWS[0]: "12", HOT_LOOKUP_ROWS[0]: "12", MAX_BROADCAST_EDGES[0]: "0"}
+    limits = {
+        HOT_KEY_ROWS[0]: "12",
+        MAX_BROADCAST_EDGES[0]: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, limits):
         yield
 
