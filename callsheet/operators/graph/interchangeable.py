@@ -5,6 +5,8 @@ Wang, Lin and Yu, 2008). Only those members produce candidates, so having a hub
 Networks too large to compare as arrays are compared by counting their common co-stars instead.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,23 +69,60 @@ def _array_overlaps(graph: CastGraph, networks: DataFrame, threshold: float) ->
         .where(F.col("at_most") >= needed)
         .join(members.toDF("small_id", "small_members"), "small_id")
         .join(members.toDF("large_id", "large_members"), "large_id")
-        .select(*_PAIR, shared.alias("shared_co_stars"))
+        .select(
+            F.least("small_id", "large_id").alias("person_a"),
+            F.greatest("small_id", "large_id").alias("person_b"),
+            shared.alias("shared_co_stars"),
+            (F.col("small_size") + F.col("large_size")).alias("both_sizes"),
+        )
+    )
+
+
+def _common_co_stars(network: CoStarNetwork, persons: DataFrame) -> DataFrame:
+    """``(first, second, shared)`` rows that add up to the common co-stars of each pair of persons.
+
+    A common co-star shares the home of both, of one or of neither, so a huge cast costs one row
+    per pair rather than one per pair and member.
+    """
+    graph, person = network.graph, F.col("person_id")
+    residents = network.homes.join(persons, "person_id", "left_semi")
+    outside = materialize(network.outside_pairs(persons).withColumnRenamed("person_id", "first"))
+
+    def with_residents(rows: DataFrame) -> DataFrame:
+        return graph.hot_movies.join(residents, rows, "home_id", ["person_id"], fans_out=True)
+
+    housed = residents.join(network.housemates(), "person_id")
+    of_both = with_residents(housed.withColumnRenamed("person_id", "first"))
+    visits = outside.dropna().withColumnRenamed("co_star_home", "home_id")
+    of_one = with_residents(visits.groupBy("first", "home_id").count())
+    themselves = visits.join(persons.toDF("co_star_id"), "co_star_id", "left_semi")
+    seconds = outside.select(F.col("first").alias("person_id"), "co_star_id")
+    of_neither = graph.hot_persons.join(
+        seconds, outside, "co_star_id", ["person_id"], fans_out=True
     )
+    parts = [
+        of_both.where(F.col("first") < person).select("first", person, F.col("housemates") - 1),
+        of_one.select("first", person, "count"),
+        themselves.select("first", "co_star_id", F.lit(-1)),
+        of_neither.where(F.col("first") < person).select("first", person, F.lit(1)),
+    ]
+    return reduce(DataFrame.union, parts).toDF("first", "second", "shared")
 
 
 def _counted_overlaps(
     network: CoStarNetwork, sizes: DataFrame, threshold: float, above: int
 ) -> DataFrame:
     """The overlaps of the networks above a size with those that come close enough to it."""
-    large = sizes.where(F.col("size") > above)
-    small = sizes.where(F.col("size") >= threshold * above)
+    sizes = sizes.where(F.col("size") >= threshold * above)
+    ends = ("first", "second")
     return (
-        network.second_degree(large.toDF("target_id", "size"), among=small.select("person_id"))
-        .select("target_id", "person_id", "bridges")
-        .toDF("large_id", "small_id", "shared_co_stars")
-        .join(large.toDF("large_id", "large_size"), "large_id")
-        .join(small.toDF("small_id", "small_size"), "small_id")
-        .where(_comparable(threshold))
+        _common_co_stars(network, sizes.select("person_id"))
+        .groupBy(F.least(*ends).alias("person_a"), F.greatest(*ends).alias("person_b"))
+        .agg(F.sum("shared").alias("shared_co_stars"))
+        .join(sizes.toDF("person_a", "size_a"), "person_a")
+        .join(sizes.toDF("person_b", "size_b"), "person_b")
+        .where(F.greatest("size_a", "size_b") > above)
+        .select("person_a", "person_b", "shared_co_stars", F.col("size_a") + F.col("size_b"))
     )
 
 
@@ -99,12 +138,6 @@ def interchangeable_actors(
     networks = materialize(_networks(graph, sizes, max_array_network))
     overlaps = _array_overlaps(graph, networks, threshold)
     if oversized:
-        counted = _counted_overlaps(network, sizes, threshold, above=max_array_network)
-        overlaps = overlaps.unionByName(counted)
-    shared = F.col("shared_co_stars")
-    return overlaps.select(
-        F.least("small_id", "large_id").alias("person_a"),
-        F.greatest("small_id", "large_id").alias("person_b"),
-        shared,
-        (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("jaccard"),
-    ).where(F.col("jaccard") >= threshold)
+        overlaps = overlaps.union(_counted_overlaps(network, sizes, threshold, max_array_network))
+    jaccard = F.col("shared_co_stars") / (F.col("both_sizes") - F.col("shared_co_stars"))
+    return overlaps.withColumn("jaccard", jaccard).where(jaccard >= threshold).drop("both_sizes")

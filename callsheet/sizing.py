@@ -23,14 +23,16 @@ def is_small(rows: DataFrame) -> bool:
 def fan_out_tasks(rows: DataFrame) -> int:
     """How many tasks suit work that multiplies a table.
 
-    The number grows with the table, up to the session's shuffle partitions or its cores.
+    The number grows with the table, up to the session's shuffle partitions or four per core.
     """
     spark = rows.sparkSession
     configured = spark.conf.get(
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
     ) or spark.conf.get("spark.sql.shuffle.partitions")
-    most = max(int(configured), spark.sparkContext.defaultParallelism)
-    return min(1 + estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK, most)
+    cores = spark.sparkContext.defaultParallelism
+    needed = 1 + estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK
+    in_full_waves = needed // cores * cores or needed
+    return min(in_full_waves, max(int(configured), 4 * cores))
 
 
 def spread(rows: DataFrame) -> DataFrame:

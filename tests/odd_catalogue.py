@@ -167,3 +167,16 @@ def build(seed=1):
         "graph_acted_in": make.stored_edges(),
         "actor_requests": make.with_repeats([make.request(n) for n in range(130)]),
     }
+
+
+def tangled_casts(seed):
+    """Names by person, and small casts with three overlapping huge ones and three hubs on top."""
+    chance = random.Random(seed)
+    casts = {movie: set(chance.sample(range(90), chance.randint(1, 3))) for movie in range(60)}
+    for movie in range(3):
+        casts[movie] |= set(chance.sample(range(90), 14))
+    for hub in chance.sample(range(90), 3):
+        for movie in chance.sample(range(60), 14):
+            casts[movie].add(hub)
+    pool = [None, "Common", "Common", "Common", *map(str, range(50))]
+    return {person: chance.choice(pool) for person in range(90)}, casts

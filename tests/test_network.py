@@ -1,15 +1,17 @@
 """The iterative and approximate graph algorithms against their brute-force versions."""
 
+import itertools
+
 import pytest
 
 from callsheet.operators.graph.components import connected_components
 from callsheet.operators.graph.core import core_membership
 from callsheet.operators.graph.interchangeable import interchangeable_actors
 from callsheet.operators.graph.separation import degrees_of_separation
-from callsheet.queries import inputs, network, network_sql, vectors
-from callsheet.sources.catalog import Catalog
+from callsheet.queries import network, vectors
 from tests import brute_force
-from tests.support import bag, cast_graph, read_rows, run_sql
+from tests.odd_catalogue import tangled_casts
+from tests.support import bag, cast_graph, read_rows
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -84,6 +86,15 @@ def test_reach_is_exact_for_one_step_and_close_for_more(spark, request, folder):
     assert misses <= 0.02 * len(rows)
 
 
-def test_large_networks_are_compared_without_arrays(spark, odd_dir, hot_keys):
-    pairs = interchangeable_actors(inputs.cast_graph(Catalog(spark, odd_dir)), max_array_network=21)
-    assert bag(pairs) == run_sql(network_sql.INTERCHANGEABLE_ACTOR_PAIRS, odd_dir)[1]
+@pytest.mark.parametrize("max_array_network", [0, 20, 1000])
+def test_similar_networks_are_found_as_arrays_and_by_counting(spark, hot_keys, max_array_network):
+    _, casts = tangled_casts(5)
+    known = brute_force.co_stars(casts)
+    expected = [
+        (a, b, shared, jaccard)
+        for a, b in itertools.combinations(sorted(known), 2)
+        if (shared := len(known[a] & known[b]))
+        if (jaccard := shared / len(known[a] | known[b])) >= 0.2
+    ]
+    found = interchangeable_actors(cast_graph(spark, casts), 0.2, max_array_network)
+    assert bag(found) == bag(expected)

@@ -1,7 +1,6 @@
 """The three endpoints on a graph small enough to work out by hand, and on random graphs."""
 
 import json
-import random
 
 import pytest
 
@@ -18,6 +17,7 @@ from callsheet.queries.steps import result_envelope
 from callsheet.sources import schemas
 from callsheet.sources.catalog import Catalog
 from tests import brute_force
+from tests.odd_catalogue import tangled_casts
 from tests.support import bag, cast_graph, frame, graph_of, read_rows, session_settings
 
 
@@ -106,19 +106,6 @@ def test_misspelt_names_are_matched_to_the_busiest_spelling(spark):
     assert bag(name_corrections(stored, log)) == bag(expected)
 
 
-def tangled_casts(seed):
-    """Small casts, with three overlapping huge ones and three hubs on top."""
-    chance = random.Random(seed)
-    casts = {movie: set(chance.sample(range(90), chance.randint(1, 3))) for movie in range(60)}
-    for movie in range(3):
-        casts[movie] |= set(chance.sample(range(90), 14))
-    for hub in chance.sample(range(90), 3):
-        for movie in chance.sample(range(60), 14):
-            casts[movie].add(hub)
-    pool = [None, "Common", "Common", "Common", *map(str, range(50))]
-    return {person: chance.choice(pool) for person in range(90)}, casts
-
-
 @pytest.mark.parametrize(("seed", "hot_key_rows"), [(1, 1000), (2, 30), (3, 10), (4, 3)])
 def test_every_scoring_plan_equals_path_enumeration(spark, seed, hot_key_rows):
     persons, casts = tangled_casts(seed)
