@@ -1,4 +1,7 @@
-"""The session settings the jobs run best with. The library never changes a caller's session."""
+"""The session settings the jobs run best with."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,19 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "callsheet") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then put the earlier ones back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

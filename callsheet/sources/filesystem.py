@@ -27,3 +27,9 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     filesystem, path = _resolve(spark, location)
     filesystem.create(path, False).close()
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run made, with everything in it."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.delete(path, True)

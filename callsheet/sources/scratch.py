@@ -5,12 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from callsheet.sources import filesystem
 from callsheet.sources.parquet import read_parquet
 
+# The folder of each table that this process wrote. Nothing else is ever removed.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -42,7 +47,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
     # Trying to build dictionaries of ids and scores takes longer than writing them.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    stored = read_parquet(rows.sparkSession, path, rows.schema)
+    _WRITTEN[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may release its input without knowing its origin.
+    """
+    for table in tables:
+        if path := _WRITTEN.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
