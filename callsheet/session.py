@@ -1,25 +1,24 @@
-"""The session settings the jobs run best with."""
+"""Preparing a Spark session for the jobs."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this, a JSON object that repeats a key counts as invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Keyed stream state grows with the graph, so it has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHIPPING = Lock()
+
 
 def session_builder(app_name: str = "callsheet") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the caller."""
@@ -40,3 +39,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package even where it is not installed. Acts only once."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
+    with _SHIPPING:
+        # A package that was itself imported from an archive has been shipped by the submitter.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "x") as bundle:
+            for source in package.rglob("*.py"):
+                bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))

@@ -13,7 +13,7 @@ from tests.support import session_settings, write_tables
 def spark(tmp_path_factory):
     session = (
         session_builder("callsheet-tests")
-        .master("local[*]")
+        .master(os.environ.get("TEST_MASTER", "local[*]"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.buffer.pageSize", "1m")
