@@ -12,11 +12,16 @@ from callsheet.llm.lines import boilerplate_report
 from callsheet.llm.lm_scoring import score_documents, train_language_model
 from callsheet.llm.simhash import near_duplicate_groups
 from callsheet.llm.substrings import remove_repeated_passages
+from callsheet.session import ship_package
 from callsheet.sources.scratch import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder, with whatever columns it has."""
+    """The table ``<name>.parquet`` of a folder, with whatever columns it has.
+
+    Every query starts here, so this is also where the executors are given the library.
+    """
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

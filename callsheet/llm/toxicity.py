@@ -22,8 +22,9 @@ from callsheet.sources.scratch import release
 
 THRESHOLD = 0.5
 _BEGINNING_BYTES = range(4, 9)
-# Counts are damped by the root of a text's length plus this, so chance hits in long texts fade.
-_DAMPING_WORDS = 100
+# Cues count by their rate, so chance hits do not pile up in a long text. Every text is taken to be
+# this much longer, so that one hit in a short text is no extreme rate.
+_PADDING_WORDS = 200
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +38,13 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cue_strengths(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
-    """A row per text with the damped count of each cue."""
+    """A row per text with the rate of each cue."""
     words = Words.normalized(texts)
     owners, hashes = _features(words)
     hits, columns = KeyTable(cues).find(hashes)
     strengths = np.zeros((len(texts), len(cues)), np.float32)
     np.add.at(strengths, (owners[hits], columns), 1)
-    strengths /= np.sqrt(1 + words.counts / _DAMPING_WORDS)[:, None]
+    strengths /= 1 + words.counts[:, None] / _PADDING_WORDS
     return strengths
 
 
