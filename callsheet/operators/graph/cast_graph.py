@@ -65,6 +65,21 @@ class CastGraph:
         """The edges without their further columns."""
         return self.with_edges(self.edges.select("person_id", "movie_id"))
 
+    def split_casts(self) -> tuple["CastGraph", "CastGraph"]:
+        """The edges of the huge casts, and those of the ordinary ones."""
+        huge, ordinary = self.hot_movies.split(self.edges, "movie_id")
+        return self.with_edges(huge), self.with_edges(ordinary)
+
+    def with_huge_casts(self) -> "CastGraph":
+        """Give each edge the sorted ids of its person's huge ``casts``; most have none."""
+        none = F.array().cast("array<bigint>")
+        if not self.hot_movies:
+            return self.with_edges(self.edges.withColumn("casts", none))
+        by_person = self.split_casts()[0].edges.groupBy("person_id")
+        casts = by_person.agg(F.sort_array(F.collect_list("movie_id")).alias("casts"))
+        edges = self.with_persons(casts, "left").edges
+        return self.with_edges(edges.withColumn("casts", F.coalesce("casts", none))).materialized()
+
     def materialized(self) -> "CastGraph":
         """The same graph, stored so that reading it many times is cheap."""
         return self.with_edges(materialize(self.edges))

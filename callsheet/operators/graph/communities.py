@@ -1,12 +1,14 @@
 """Circles of actors, by synchronous label propagation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.graph.co_stars import CoStarNetwork
 from callsheet.operators.skew import salted_join
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import advance, materialize
 
 
 def _winner(votes: DataFrame, key: str) -> DataFrame:
@@ -20,7 +22,7 @@ def _add_home_votes(votes: DataFrame, tallies: DataFrame, network: CoStarNetwork
 
     A label that occurs nowhere else around the person can win only if it leads in that cast.
     """
-    tallies = tallies.where(network.graph.hot_movies.contains("movie_id"))
+    tallies, _ = network.graph.hot_movies.split(tallies, "movie_id")
     tallies = tallies.withColumnRenamed("movie_id", "home_id")
     contender = ["person_id", "home_id", "label"]
     leading = network.residents(_winner(tallies, "home_id")).select(contender)
@@ -56,7 +58,7 @@ def communities(graph: CastGraph, iterations: int = 10) -> DataFrame:
     network = CoStarNetwork.of(graph)
     labels = graph.edges.select("person_id").distinct().withColumn("label", F.col("person_id"))
     for _ in range(iterations):
-        labels = materialize(_relabel(network, labels))
+        labels = advance(labels, partial(_relabel, network))
     members = labels.withColumnRenamed("label", "community_id")
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return salted_join(members, sizes, "community_id", ["person_id"]).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.skew import salted_join
-from callsheet.sources.scratch import materialize, materialize_and_count
+from callsheet.sources.scratch import materialize, materialize_and_count, release
 
 
 def _leaders(graph: CastGraph, seed: int) -> DataFrame:
@@ -30,14 +30,17 @@ def _groups(graph: CastGraph) -> DataFrame:
 
     Each pass merges persons into their leaders and drops the movies that then join nobody, so the
     number of passes grows with the logarithm of a component's length rather than with the length.
+    The tables of leaders that are kept shrink geometrically.
     """
-    passes = []
+    passes, stored = [], []
     for seed in itertools.count():
         leaders = materialize(_leaders(graph, seed))
         passes.append(leaders)
         merged = graph.with_persons(leaders).edges.select("leader_id", "movie_id").distinct()
         contracted = graph.with_edges(merged.withColumnRenamed("leader_id", "person_id"))
         edges, remaining = materialize_and_count(contracted.ensembles().edges)
+        release(*stored)
+        stored = [edges]
         if remaining == 0:
             break
         graph = CastGraph.for_lookups(edges)

@@ -4,24 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
-from callsheet.sources.scratch import materialize_and_count
+from callsheet.sources.parquet import empty_table
+from callsheet.sources.scratch import materialize_and_count, release
+
+
+def _without(graph: CastGraph, nodes: DataFrame) -> CastGraph:
+    persons, movies = (nodes.select(end).dropna() for end in ("person_id", "movie_id"))
+    return graph.with_persons(persons, "left_anti").with_movies(movies, "left_anti")
+
+
+def _thin_nodes(graph: CastGraph, min_movies: int, min_cast: int) -> DataFrame:
+    """The persons with too few movies, and the movies with too few of the other persons."""
+    persons = graph.movie_counts().where(F.col("movie_count") < min_movies).select("person_id")
+    sizes = graph.with_persons(persons, "left_anti").cast_sizes()
+    movies = sizes.where(F.col("cast_size") < min_cast).select("movie_id")
+    return persons.unionByName(movies, allowMissingColumns=True)
 
 
 def core_graph(graph: CastGraph, min_movies: int = 3, min_cast: int = 3) -> CastGraph:
     """The largest subgraph in which every person and every movie has enough edges.
 
-    Each pass joins against the nodes to remove, which are few after the first one.
+    The edges are never rewritten. All that a pass stores is the list of nodes removed so far.
     """
-    core, size = graph.bare(), None
+    graph = graph.bare()
+    removed, count = empty_table(graph.edges.sparkSession, "person_id long, movie_id long"), 0
     while True:
-        thin_careers = core.movie_counts().where(F.col("movie_count") < min_movies)
-        core = core.with_persons(thin_careers, "left_anti")
-        thin_casts = core.cast_sizes().where(F.col("cast_size") < min_cast)
-        edges, remaining = materialize_and_count(core.with_movies(thin_casts, "left_anti").edges)
-        core = core.with_edges(edges)
-        if remaining in (size, 0):
-            return core
-        size = remaining
+        thin = _thin_nodes(_without(graph, removed), min_movies, min_cast)
+        earlier, earlier_count = removed, count
+        removed, count = materialize_and_count(earlier.union(thin))
+        release(earlier)
+        if count == earlier_count:
+            return _without(graph, removed)
 
 
 def core_membership(graph: CastGraph, min_movies: int = 3, min_cast: int = 3) -> DataFrame:

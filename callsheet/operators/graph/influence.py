@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
-from callsheet.sources.scratch import materialize
+from callsheet.sources.scratch import materialize, release
 
 _ITERATIONS_PER_PLAN = 10
 
@@ -20,9 +20,12 @@ def influence(graph: CastGraph, iterations: int = 20, damping: float = 0.85) ->
 
     side = "movie_id" if iterations % 2 else "person_id"
     nodes = graph.edges.groupBy(side).agg(link_weight, F.lit(1.0).alias("influence"))
+    stored = nodes
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             nodes = materialize(nodes)
+            release(stored)
+            stored = nodes
         shares = nodes.select(side, (F.col("influence") / F.col("link_weight")).alias("share"))
         if side == "person_id":
             sent, side = graph.with_persons(shares), "movie_id"

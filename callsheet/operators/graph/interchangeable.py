@@ -5,14 +5,14 @@ Wang, Lin and Yu, 2008). Only those members produce candidates, so having a hub
 Networks too large to compare as arrays are compared by counting their common co-stars instead.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.graph.co_stars import CoStarNetwork
-from callsheet.sources.scratch import materialize, materialize_and_count
+from callsheet.operators.rows import stack
+from callsheet.operators.skew import HotKeys
+from callsheet.sources.scratch import materialize, materialize_and_count, release
 
 MAX_ARRAY_NETWORK = 2048
 # Keeps floating-point error from tightening a bound that falls on a whole number.
@@ -78,35 +78,68 @@ def _array_overlaps(graph: CastGraph, networks: DataFrame, threshold: float) ->
     )
 
 
-def _common_co_stars(network: CoStarNetwork, persons: DataFrame) -> DataFrame:
-    """``(first, second, shared)`` rows that add up to the common co-stars of each pair of persons.
+def _sizes_allow(threshold: float) -> Column:
+    sizes = ("first_size", "size")
+    return F.least(*sizes) >= threshold * F.greatest(*sizes) - _SLACK
+
+
+def _outside_members(
+    network: CoStarNetwork, sizes: DataFrame, threshold: float, most_aside: int
+) -> DataFrame:
+    """The outside co-stars of the persons in ``sizes``, and whether each is set ``aside``.
+
+    Co-stars whom very many of these persons have are set aside wherever they are too few to make a
+    match by themselves. They then count towards a pair only once it has something else in common.
+    """
+    hot = network.graph.hot_persons
+    pairs = materialize(network.outside_pairs(sizes.select("person_id")))
+    common, rare = HotKeys.measure(pairs, "co_star_id").split(pairs, "co_star_id")
+    too_few = F.col("count") < F.least(threshold * F.col("size") - _SLACK, F.lit(most_aside))
+    facts = sizes.join(common.groupBy("person_id").count(), "person_id", "left")
+    members = common.withColumn("aside", F.lit(True)).union(rare.withColumn("aside", F.lit(False)))
+    members = materialize(
+        hot.join(members, facts, "person_id", ["co_star_id"])
+        .withColumn("aside", F.col("aside") & too_few)
+        .drop("count")
+    )
+    release(pairs)
+    return members
+
+
+def _common_co_stars(
+    network: CoStarNetwork, sizes: DataFrame, outside: DataFrame, threshold: float
+) -> DataFrame:
+    """``(first, second, shared)`` rows that add up to the common co-stars of pairs of similar size.
 
     A common co-star shares the home of both, of one or of neither, so a huge cast costs one row
-    per pair rather than one per pair and member.
+    per pair rather than one per pair and member. One whom both have set aside is left out.
     """
     graph, person = network.graph, F.col("person_id")
-    residents = network.homes.join(persons, "person_id", "left_semi")
-    outside = materialize(network.outside_pairs(persons).withColumnRenamed("person_id", "first"))
+    residents = network.homes.join(sizes, "person_id")
+
+    def as_first(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({"person_id": "first", "size": "first_size"})
 
     def with_residents(rows: DataFrame) -> DataFrame:
         return graph.hot_movies.join(residents, rows, "home_id", ["person_id"], fans_out=True)
 
-    housed = residents.join(network.housemates(), "person_id")
-    of_both = with_residents(housed.withColumnRenamed("person_id", "first"))
-    visits = outside.dropna().withColumnRenamed("co_star_home", "home_id")
-    of_one = with_residents(visits.groupBy("first", "home_id").count())
-    themselves = visits.join(persons.toDF("co_star_id"), "co_star_id", "left_semi")
-    seconds = outside.select(F.col("first").alias("person_id"), "co_star_id")
-    of_neither = graph.hot_persons.join(
-        seconds, outside, "co_star_id", ["person_id"], fans_out=True
+    of_both = with_residents(as_first(residents.join(network.housemates(), "person_id")))
+    visits = as_first(outside.dropna()).withColumnRenamed("co_star_home", "home_id")
+    of_one = with_residents(visits.groupBy("first", "first_size", "home_id").count())
+    visited = visits.withColumnRenamed("co_star_id", "person_id")
+    themselves = graph.hot_persons.join(visited, sizes, "person_id", ["first"])
+    firsts = as_first(outside.where("not aside")).select("first", "first_size", "co_star_id")
+    of_neither = HotKeys.measure(outside, "co_star_id").join(
+        outside, firsts, "co_star_id", ["person_id"], fans_out=True
     )
     parts = [
-        of_both.where(F.col("first") < person).select("first", person, F.col("housemates") - 1),
-        of_one.select("first", person, "count"),
-        themselves.select("first", "co_star_id", F.lit(-1)),
-        of_neither.where(F.col("first") < person).select("first", person, F.lit(1)),
+        (of_both.where(F.col("first") < person), F.col("housemates") - 1),
+        (of_one, F.col("count")),
+        (themselves, F.lit(-1)),
+        (of_neither.where(F.col("aside") | (F.col("first") < person)), F.lit(1)),
     ]
-    return reduce(DataFrame.union, parts).toDF("first", "second", "shared")
+    similar = (rows.where(_sizes_allow(threshold)).select("first", person, n) for rows, n in parts)
+    return stack(similar).toDF("first", "second", "shared")
 
 
 def _counted_overlaps(
@@ -114,15 +147,18 @@ def _counted_overlaps(
 ) -> DataFrame:
     """The overlaps of the networks above a size with those that come close enough to it."""
     sizes = sizes.where(F.col("size") >= threshold * above)
-    ends = ("first", "second")
+    outside = _outside_members(network, sizes, threshold, MAX_ARRAY_NETWORK)
+    aside = outside.where("aside").groupBy("person_id").agg(F.collect_list("co_star_id"))
+    facts, ends = sizes.join(aside, "person_id", "left"), ("first", "second")
+    both_aside = F.zeroifnull(F.array_size(F.array_intersect("aside_a", "aside_b")))
     return (
-        _common_co_stars(network, sizes.select("person_id"))
+        _common_co_stars(network, sizes, outside, threshold)
         .groupBy(F.least(*ends).alias("person_a"), F.greatest(*ends).alias("person_b"))
-        .agg(F.sum("shared").alias("shared_co_stars"))
-        .join(sizes.toDF("person_a", "size_a"), "person_a")
-        .join(sizes.toDF("person_b", "size_b"), "person_b")
+        .agg(F.sum("shared").alias("shared"))
+        .join(facts.toDF("person_a", "size_a", "aside_a"), "person_a")
+        .join(facts.toDF("person_b", "size_b", "aside_b"), "person_b")
         .where(F.greatest("size_a", "size_b") > above)
-        .select("person_a", "person_b", "shared_co_stars", F.col("size_a") + F.col("size_b"))
+        .select("person_a", "person_b", F.col("shared") + both_aside, F.expr("size_a + size_b"))
     )
 
 

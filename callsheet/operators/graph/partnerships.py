@@ -6,43 +6,22 @@ from pyspark.sql import functions as F
 from callsheet.functions.credits import ACTED_IN
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.rows import top_k
-
-_CREW = ["crew_id", "rel_type"]
-
-
-def _shared_movies(cast: CastGraph, jobs: DataFrame) -> DataFrame:
-    meetings = cast.cast_of(jobs.select(*_CREW, "movie_id"), "actor_id")
-    return meetings.groupBy(*_CREW, "actor_id").agg(F.count("*").alias("shared_movies"))
-
-
-def _contenders(cast: CastGraph, jobs: DataFrame, limit: int) -> DataFrame:
-    """Exact counts for every actor who can make the top, without pairing up a hot movie's credits.
-
-    Each crew member's largest hot movie is set aside. Actors met elsewhere are looked up in it.
-    All its other actors tie at one movie, so only those with the smallest ids can place.
-    """
-    huge = cast.where(cast.hot_movies.contains("movie_id"))
-    sized = cast.hot_movies.join(jobs, huge.cast_sizes(), "movie_id", ["crew_id"])
-    aside = sized.groupBy(_CREW).agg(
-        F.max_by("movie_id", F.struct("cast_size", "movie_id")).alias("movie_id")
-    )
-    members = huge.edges.withColumnRenamed("person_id", "actor_id")
-    # One more than the limit, as the crew member may be in the cast too.
-    first_members = top_k(members, ["movie_id"], ["actor_id"], limit + 1)
-    tied = cast.hot_movies.join(aside, first_members, "movie_id", ["crew_id"])
-    contenders = (
-        _shared_movies(cast, jobs.join(aside, [*_CREW, "movie_id"], "left_anti"))
-        .union(tied.select(*_CREW, "actor_id", F.lit(0)))
-        .groupBy(*_CREW, "actor_id")
-        .agg(F.sum("shared_movies").alias("elsewhere"))
-    )
-    in_aside = (
-        cast.hot_persons.join(contenders, aside, "crew_id", ["actor_id"], also_on=["rel_type"])
-        .join(members, ["movie_id", "actor_id"], "left_semi")
-        .select(*_CREW, "actor_id", F.lit(1))
+from callsheet.operators.tally import BARRED, Tally, crowd
+
+
+def _shared_movies(cast: CastGraph, jobs: DataFrame) -> Tally:
+    """The movies that each crew ``query`` shares with each other person; a huge cast is a crowd."""
+    huge, ordinary = cast.split_casts()
+    huge_jobs, ordinary_jobs = cast.hot_movies.split(jobs, "movie_id")
+    whole_cast = crowd("cast", "movie_id")
+    return Tally(
+        own=[
+            ordinary.cast_of(ordinary_jobs).select("query", "person_id", F.lit(1)),
+            jobs.select("query", "query.crew_id", F.lit(BARRED)).distinct(),
+        ],
+        holdings=[huge_jobs.select("query", whole_cast, F.lit(1))],
+        offers=[huge.edges.select("person_id", F.array(whole_cast), F.lit(1))],
     )
-    totals = contenders.union(in_aside).groupBy(*_CREW, "actor_id")
-    return totals.agg(F.sum("elsewhere").alias("shared_movies"))
 
 
 def crew_partnerships(links: DataFrame, limit: int = 5) -> DataFrame:
@@ -52,12 +31,11 @@ def crew_partnerships(links: DataFrame, limit: int = 5) -> DataFrame:
     """
     acts = F.col("rel_type") == ACTED_IN
     cast = CastGraph.of(links).where(acts).bare()
-    jobs = links.where(~acts).select(F.col("person_id").alias("crew_id"), "rel_type", "movie_id")
-    counts = _contenders(cast, jobs, limit) if cast.hot_movies else _shared_movies(cast, jobs)
-    others = counts.where(F.col("actor_id") != F.col("crew_id"))
-    careers = jobs.groupBy(_CREW).agg(F.count("*").alias("crew_movies"))
+    crew = F.struct(F.col("person_id").alias("crew_id"), "rel_type").alias("query")
+    jobs = links.where(~acts).select(crew, "movie_id")
+    counts = _shared_movies(cast, jobs).contenders(limit).toDF("query", "actor_id", "shared_movies")
     return (
-        top_k(others, _CREW, [F.desc("shared_movies"), "actor_id"], limit)
-        .join(careers, _CREW)
-        .select(*_CREW, "rank", "actor_id", "shared_movies", "crew_movies")
+        top_k(counts, ["query"], [F.desc("shared_movies"), "actor_id"], limit)
+        .join(jobs.groupBy("query").agg(F.count("*").alias("crew_movies")), "query")
+        .select("query.*", "rank", "actor_id", "shared_movies", "crew_movies")
     )

@@ -1,67 +1,109 @@
-"""Replacements by the Jaccard similarity of co-star sets, which does not reward sheer output."""
+"""Replacements by the Jaccard similarity of co-star sets, which does not reward sheer output.
 
-from pyspark.sql import DataFrame
+Persons who are in the same huge casts form a *group*, and a member of any of those casts knows the
+whole group. Only the remaining, *local* co-stars are ever listed person by person.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.concurrency import run_together
 from callsheet.operators.graph.cast_graph import CastGraph
-from callsheet.operators.graph.co_stars import CoStarNetwork
-from callsheet.operators.recommend.hubs import heaviest_hubs, hub_networks
-from callsheet.operators.recommend.ranking import RECOMMENDATIONS, best_candidates
-from callsheet.operators.rows import top_k
+from callsheet.operators.recommend.ranking import RECOMMENDATIONS, best_candidates, with_facts
+from callsheet.operators.skew import salted_join
+from callsheet.operators.tally import BARRED, Merit, Tally, crowd
 from callsheet.sources.scratch import materialize
 
-_PAIR = ["target_id", "candidate_id"]
 
+def _local_pairs(ordinary: CastGraph) -> DataFrame:
+    """``(person_id, casts, co_star_id, their_casts)`` of co-stars who share no huge cast."""
+    others = ordinary.with_edges(ordinary.edges.withColumnRenamed("casts", "their_casts"))
+    return (
+        others.cast_of(ordinary.edges, "co_star_id")
+        .where((F.col("person_id") != F.col("co_star_id")) & ~F.arrays_overlap("casts", "their_casts"))
+        .select("person_id", "casts", "co_star_id", "their_casts")
+        .distinct()
+    )
 
-def _overlaps(contacts: DataFrame) -> DataFrame:
-    return contacts.select("target_id", "person_id", "bridges").toDF(*_PAIR, "shared_co_stars")
 
+def _known_groups(huge: CastGraph) -> DataFrame:
+    """``(person_id, their_casts, size, is_own)`` for each group that a person knows whole."""
+    groups = huge.edges.groupBy("movie_id", "casts").count()
+    neighbours = groups.drop("count").join(groups.toDF("movie_id", "their_casts", "size"), "movie_id")
+    members = huge.edges.where(F.col("movie_id") == F.get("casts", 0)).drop("movie_id")
+    known = salted_join(members, neighbours.drop("movie_id").distinct(), ["casts"], ["person_id"])
+    is_own = (F.col("casts") == F.col("their_casts")).cast("int").alias("is_own")
+    return known.select("person_id", "their_casts", "size", is_own)
 
-def _overlaps_around_hubs(
-    network: CoStarNetwork, targets: DataFrame, sizes: DataFrame, limit: int
-) -> DataFrame:
-    """Exact overlaps of every candidate who can place, with each target's heaviest hub aside."""
-    graph = network.graph.bare()
-    hub_roles = graph.where(graph.hot_persons.contains("person_id"))
-    met = hub_roles.cast_of(graph.roles_of(targets))
-    hubs = heaviest_hubs(graph, met.where(F.col("person_id") != F.col("target_id")), ["target_id"])
-    networks = hub_networks(graph, hubs)
-    # With one co-star in common, the smallest networks win. One of them may be the target's own.
-    smallest = top_k(
-        networks.join(sizes.toDF("candidate_id", "size"), "candidate_id"),
-        ["hub_id"],
-        ["size", "candidate_id"],
-        limit + 1,
-    )
-    tied = graph.hot_persons.join(hubs, smallest, "hub_id", ["target_id"])
-    through_hub = F.isnotnull("hub_movies").cast("int")
-    return (
-        _overlaps(network.second_degree(targets, skipping=hubs.toDF("target_id", "person_id")))
-        .union(tied.select(*_PAIR, F.lit(0)))
-        .groupBy(_PAIR)
-        .agg(F.sum("shared_co_stars").alias("others"))
-        .join(hubs, "target_id", "left")
-        .join(networks, ["hub_id", "candidate_id"], "left")
-        .select(*_PAIR, (F.col("others") + through_hub).alias("shared_co_stars"))
+
+def _common_co_stars(
+    huge: CastGraph, local: DataFrame, groups: DataFrame, targets: DataFrame
+) -> Tally:
+    """How many co-stars each target has in common with each other person."""
+    hot = huge.hot_persons
+
+    def of_targets(rows: DataFrame, spread_by: str) -> DataFrame:
+        return hot.join(rows, targets.toDF("person_id"), "person_id", [spread_by], "left_semi")
+
+    def in_a_cast(casts: str) -> Column:
+        return F.size(casts) > 0
+
+    own_local, own_groups = of_targets(local, "co_star_id"), of_targets(groups, "their_casts")
+    own_hubs, own_others = hot.split(own_local, "co_star_id")
+    hubs, others = hot.split(local, "co_star_id")
+    bridges = own_others.select(F.col("person_id").alias("query"), "co_star_id")
+    bridged = hot.join(others, bridges, "co_star_id", ["person_id"], fans_out=True)
+    # Whoever is in a huge cast is in a group they know, and so counts as their own co-star.
+    themselves = in_a_cast("casts").cast("int") + in_a_cast("their_casts").cast("int")
+    hub, group = crowd("hub", "co_star_id"), crowd("group", "their_casts")
+    their_casts = F.transform("their_casts", lambda movie: crowd("cast", movie))
+    return Tally(
+        own=[
+            bridged.select("query", "person_id", F.lit(1)),
+            own_local.where(themselves > 0).select("person_id", "co_star_id", -themselves),
+            targets.select("target_id", "target_id", F.lit(BARRED)),
+        ],
+        holdings=[
+            own_hubs.select("person_id", hub, F.lit(1)),
+            own_groups.select("person_id", group, F.col("size") - 2 * F.col("is_own")),
+            own_local.where(in_a_cast("their_casts")).select("person_id", group, F.lit(1)),
+            huge.roles_of(targets).select("target_id", crowd("cast", "movie_id"), F.lit(1)),
+        ],
+        offers=[
+            hubs.select("person_id", F.array(hub), F.lit(1)),
+            groups.select("person_id", F.array(group), F.lit(1)),
+            local.where(in_a_cast("their_casts")).select("person_id", their_casts, F.lit(1)),
+        ],
     )
 
 
+def _share_of_both(shared: np.ndarray, sizes: np.ndarray, own_size: np.ndarray) -> np.ndarray:
+    """Ranks like the Jaccard similarity."""
+    return shared / (sizes[:, 0] + own_size)
+
+
 def by_network_overlap(
     graph: CastGraph, targets: DataFrame, limit: int = RECOMMENDATIONS
 ) -> DataFrame:
     """``(target_id, rank, candidate_id, shared_co_stars, jaccard)`` for each ``target_id``."""
-    network = CoStarNetwork.of(graph)
-    sizes = materialize(network.sizes())
-    if graph.hot_persons:
-        overlaps = _overlaps_around_hubs(network, targets, sizes, limit)
-    else:
-        overlaps = _overlaps(network.second_degree(targets))
+    huge, ordinary = graph.bare().with_huge_casts().split_casts()
+    local, groups, asking = run_together(
+        targets.sparkSession,
+        lambda: materialize(_local_pairs(ordinary)),
+        lambda: materialize(_known_groups(huge)),
+        lambda: materialize(targets.select("target_id")),
+    )
+    sizes = materialize(
+        groups.select("person_id", (F.col("size") - F.col("is_own")).alias("size"))
+        .union(local.select("person_id", F.lit(1)))
+        .groupBy("person_id")
+        .agg(F.sum("size").alias("size"))
+    )
+    merit = Merit(sizes.select("person_id", F.array("size")), _share_of_both)
+    overlaps = _common_co_stars(huge, local, groups, asking).contenders(limit, merit)
+    overlaps = overlaps.toDF("target_id", "candidate_id", "shared_co_stars")
     shared = F.col("shared_co_stars")
     jaccard = shared / (F.col("target_size") + F.col("candidate_size") - shared)
-    scored = (
-        overlaps.where((shared > 0) & (F.col("candidate_id") != F.col("target_id")))
-        .join(sizes.toDF("target_id", "target_size"), "target_id")
-        .join(sizes.toDF("candidate_id", "candidate_size"), "candidate_id")
-        .select(*_PAIR, shared, jaccard.alias("jaccard"))
-    )
+    scored = with_facts(graph, overlaps, sizes).select(*overlaps.columns, jaccard.alias("jaccard"))
     return best_candidates(scored, "jaccard", limit)

@@ -1,80 +1,128 @@
 """Stand-ins for single roles: the outsiders who know most of the movie's remaining cast.
 
-Here two persons know each other only through a movie that lacks the actor to be replaced.
+Here two persons know each other only through a movie that lacks the actor to be replaced. A huge
+cast without that actor is *open*, and its members all know each other. Acquaintance through
+ordinary movies counts only where no open cast gives it already.
+
+A *troupe* is a hub, or a whole huge cast, among a role's colleagues. Its acquaintances are listed
+once for all targets who are in the same huge casts, and each target takes off the few that depend
+on their own movies. A target who is a hub has too many of those, and gets troupes of their own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.graph.cast_graph import CastGraph
-from callsheet.operators.recommend.hubs import heaviest_hubs, hub_networks
 from callsheet.operators.recommend.ranking import RECOMMENDATIONS
-from callsheet.operators.rows import join_leaders, rank_all, top_k
+from callsheet.operators.rows import top_k
+from callsheet.operators.tally import BARRED, Tally, crowd
 from callsheet.sources.scratch import materialize
 
 _ROLE = ["target_id", "movie_id"]
 
 
-def _known_cast(graph: CastGraph, roles: DataFrame, colleagues: DataFrame) -> DataFrame:
-    """Per role and candidate, how many of the given colleagues the candidate knows."""
-    everyone = colleagues.select("target_id", "person_id").distinct()
-    elsewhere = graph.movies_of(everyone, per="target_id").join(roles, _ROLE, "left_anti")
-    acquaintances = (
-        graph.cast_of(elsewhere, "candidate_id", per="target_id")
-        .select("target_id", "person_id", "candidate_id")
-        .distinct()
+def _open_casts() -> Column:
+    return F.array_except("casts", "target_casts")
+
+
+def _acquaintances(ordinary: CastGraph, roles: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``(key, person_id, candidate, movies)``: whom members know without their ``target_id``."""
+    members = members.select(key, "target_id", "person_id", _open_casts().alias("open"))
+    elsewhere = ordinary.bare().movies_of(members, per=key).join(roles, _ROLE, "left_anti")
+    return (
+        ordinary.cast_of(elsewhere, "candidate", per=key)
+        .where(~F.arrays_overlap("open", "casts"))
+        .groupBy(key, "person_id", "candidate")
+        .agg(F.count("*").alias("movies"))
     )
-    per_role = graph.hot_persons.join(
-        acquaintances, colleagues, "person_id", ["candidate_id"], also_on=["target_id"]
+
+
+def _through_huge_casts(huge: CastGraph, huge_roles: DataFrame, colleagues: DataFrame) -> Tally:
+    """The colleagues known through open casts, with the members of a huge role's cast barred."""
+    groups = huge.edges.groupBy("movie_id", "casts").count()
+    heads = (
+        huge.hot_movies.join(huge_roles, groups, "movie_id", ["query"])
+        .select("query", _open_casts().alias("open"), "count")
+        .union(colleagues.select("query", _open_casts(), F.lit(1)))
+        .where(F.size("open") > 0)
     )
-    return per_role.groupBy(*_ROLE, "candidate_id").agg(F.count("*").alias("known_cast"))
-
-
-def _known_cast_around_hubs(
-    graph: CastGraph, roles: DataFrame, colleagues: DataFrame, limit: int
-) -> DataFrame:
-    """Exact counts for every candidate who can place, with each role's heaviest hub aside."""
-    hubs = heaviest_hubs(graph, colleagues, _ROLE)
-    networks = rank_all(hub_networks(graph, hubs), ["hub_id"], ["candidate_id"])
-    duo = ["target_id", "hub_id"]
-    together = colleagues.withColumnRenamed("person_id", "hub_id").join(hubs, duo, "left_semi")
-    with_target = materialize(
-        graph.cast_of(together, "candidate_id")
-        .groupBy(*duo, "candidate_id")
-        .agg(F.count("*").alias("with_target"))
+    any_open, already_cast = crowd("open casts", "open"), crowd("cast", "movie_id")
+    casts = heads.select("open").distinct().select(any_open, F.explode("open").alias("movie_id"))
+    members = huge.with_movies(casts).edges.select("person_id", F.array("crowd"), F.lit(1))
+    return Tally(
+        own=[],
+        holdings=[
+            heads.select("query", any_open, "count"),
+            huge_roles.select("query", already_cast, F.lit(BARRED)),
+        ],
+        offers=[members.distinct(), huge.edges.select("person_id", F.array(already_cast), F.lit(1))],
     )
-    # Only someone who has acted with both the hub and the target can drop out of the hub's list.
-    depths = with_target.groupBy(duo).agg((F.count("*") + limit).alias("depth"))
-    tied = join_leaders(hubs.join(depths, duo), networks, "hub_id", spread_by=_ROLE)
-    others = colleagues.join(hubs.toDF(*_ROLE, "person_id"), [*_ROLE, "person_id"], "left_anti")
-    knows_hub = (F.zeroifnull("hub_movies") > F.zeroifnull("with_target")).cast("int")
-    return (
-        _known_cast(graph, roles, others)
-        .union(tied.select(*_ROLE, "candidate_id", F.lit(0)))
-        .groupBy(*_ROLE, "candidate_id")
-        .agg(F.sum("known_cast").alias("others"))
-        .join(hubs, _ROLE, "left")
-        .join(networks, ["hub_id", "candidate_id"], "left")
-        .join(with_target, [*duo, "candidate_id"], "left")
-        .select(*_ROLE, "candidate_id", (F.col("others") + knows_hub).alias("known_cast"))
-        .where(F.col("known_cast") > 0)
+
+
+def _through_troupes(graph: CastGraph, roles: DataFrame, met: DataFrame) -> Tally:
+    """The members of troupes known through ordinary movies."""
+    hot, (huge, ordinary) = graph.hot_persons, graph.split_casts()
+    view = ["target_casts", "viewer"]
+    hubs, _ = hot.split(met.where("person_id != target_id"), "person_id")
+    hubs = hubs.select("*", crowd("hub", "person_id", F.size("target_casts"), *view))
+    huge_roles, _ = graph.hot_movies.split(roles, "movie_id")
+    huge_roles = huge_roles.select("*", crowd("troupe", "movie_id", F.size("target_casts"), *view))
+    in_casts = huge.with_movies(huge_roles.select("crowd", "movie_id", *view).distinct()).edges
+    member = ["crowd", "person_id", "casts", "target_casts", F.col("viewer").alias("target_id")]
+    members = hubs.select(member).distinct().union(in_casts.select(member))
+    known = materialize(_acquaintances(ordinary, roles, members, "crowd"))
+
+    duo, shares_view = ["target_id", "person_id"], F.isnull("viewer")
+    common_casts = F.explode(F.array_intersect("casts", "target_casts")).alias("movie_id")
+    met_again = met.select(*duo, common_casts).distinct().join(huge_roles, _ROLE)
+    in_troupe = hubs.unionByName(met_again, allowMissingColumns=True).where(shares_view)
+    in_troupe = in_troupe.select(*duo, "query", "crowd")
+    together = met.where(shares_view).join(in_troupe, duo, "left_semi").select(*duo, "movie_id")
+    lost = (
+        ordinary.bare()
+        .cast_of(together, "candidate")
+        .groupBy(*duo, "candidate")
+        .agg(F.count("*").alias("movies"))
+        .join(in_troupe, duo)
+        .join(known, known.columns, "left_semi")
     )
+    return Tally(
+        own=[lost.select("query", "candidate", F.lit(-1))],
+        holdings=[troupes.select("query", "crowd", F.lit(1)) for troupes in (hubs, huge_roles)],
+        offers=[known.select("candidate", F.array("crowd"), F.lit(1))],
+    )
+
+
+def _numbered_roles(graph: CastGraph, targets: DataFrame) -> DataFrame:
+    """Each role as a ``query``, with the target as its ``viewer`` if they are a hub."""
+    roles = graph.roles_of(targets.select("target_id")).withColumnRenamed("casts", "target_casts")
+    of_hubs, of_others = graph.hot_persons.split(roles, "target_id")
+    roles = of_hubs.withColumn("viewer", F.col("target_id")).unionByName(of_others, True)
+    return materialize(roles.withColumn("query", F.monotonically_increasing_id()))
 
 
 def stand_ins(graph: CastGraph, targets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     """The best candidates for each role of each ``target_id``. Edges need ``character_name``."""
-    roles = materialize(graph.roles_of(targets.select("target_id")))
-    graph = graph.bare()
-    colleagues = graph.cast_of(roles.select(_ROLE))
-    colleagues = materialize(colleagues.where(F.col("person_id") != F.col("target_id")))
-    if graph.hot_persons:
-        counts = _known_cast_around_hubs(graph, roles, colleagues, limit)
-    else:
-        counts = _known_cast(graph, roles, colleagues)
-    already_cast = graph.edges.withColumnRenamed("person_id", "candidate_id")
-    outsiders = counts.join(already_cast, ["movie_id", "candidate_id"], "left_anti")
+    graph = graph.with_huge_casts()
+    described = _numbered_roles(graph, targets)
+    roles = described.select("query", *_ROLE, "target_casts", "viewer")
+    graph = graph.with_edges(graph.edges.select("person_id", "movie_id", "casts"))
+    huge, ordinary = graph.split_casts()
+    huge_roles, ordinary_roles = graph.hot_movies.split(roles, "movie_id")
+
+    met = materialize(ordinary.cast_of(ordinary_roles))
+    colleagues = met.where("person_id != target_id")
+    _, others = graph.hot_persons.split(colleagues, "person_id")
+    known = _acquaintances(ordinary, roles, others, "query").select("query", "candidate", F.lit(1))
+    tally = Tally([known, met.select("query", "person_id", F.lit(BARRED))], [], [])
+    if graph.hot_persons or graph.hot_movies:
+        tally = tally.plus(_through_troupes(graph, roles, met))
+    if graph.hot_movies:
+        tally = tally.plus(_through_huge_casts(huge, huge_roles, colleagues))
+
+    counts = tally.contenders(limit).toDF("query", "candidate_id", "known_cast")
     return (
-        top_k(outsiders, _ROLE, [F.desc("known_cast"), "candidate_id"], limit)
-        .join(roles, _ROLE)
+        top_k(counts, ["query"], [F.desc("known_cast"), "candidate_id"], limit)
+        .join(described, "query")
         .select(*_ROLE, "rank", "character_name", "candidate_id", "known_cast")
     )

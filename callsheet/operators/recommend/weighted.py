@@ -1,15 +1,21 @@
 """The replacement score, weighted by crew links or by embeddings. Both go by ``target_id``."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.concurrency import run_together
 from callsheet.functions.credits import ACTED_IN, CAST_WEIGHT, CREW_WEIGHT
-from callsheet.functions.vectors import similarity
+from callsheet.functions.vectors import similarity, unit_length
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.recommend import linked_movies
-from callsheet.operators.recommend.ranking import RECOMMENDATIONS, best_candidates
+from callsheet.operators.recommend.ranking import RECOMMENDATIONS, best_candidates, with_facts
+from callsheet.operators.recommend.shared_scores import find_links
 from callsheet.operators.skew import salted_join
-from callsheet.sources.scratch import materialize
+from callsheet.operators.tally import Merit, Tally
+from callsheet.sources.scratch import materialize, materialize_and_count
 
 
 def by_collaborators(
@@ -18,42 +24,30 @@ def by_collaborators(
     """Rank through shared key crew as well as co-stars, using the credit links' weights.
 
     Every movie without the target gives each of its actors the greatest weight that some other
-    collaborator of the target has on it.
+    collaborator of the target has on it: the cast weight for any link, and the rest for a crew link.
     """
     acts = F.col("rel_type") == ACTED_IN
     credits = links.groupBy("person_id", "movie_id").agg(
         F.bool_or(acts).alias("in_cast"), F.bool_or(~acts).alias("in_crew")
     )
     graph = CastGraph.of(materialize(credits))
-    cast = graph.where(F.col("in_cast")).bare()
-    # The target stays among the collaborators, and so marks every movie they are linked to.
-    collaborators = graph.cast_of(cast.roles_of(targets.select("target_id")), per="target_id")
-    person, crew_member = F.col("person_id"), F.when(F.col("in_crew"), F.col("person_id"))
-    reached = (
-        graph.movies_of(collaborators.select("target_id", "person_id").distinct(), per="target_id")
-        .groupBy("target_id", "movie_id")
-        .agg(
-            F.bool_or(person == F.col("target_id")).alias("is_own"),
-            F.min(person).alias("any_low"),
-            F.max(person).alias("any_high"),
-            F.min(crew_member).alias("crew_low"),
-            F.max(crew_member).alias("crew_high"),
-        )
-        .where(~F.col("is_own"))
-    )
+    casts = linked_movies.appearances(graph.where(F.col("in_cast")))
+    queries, count = materialize_and_count(linked_movies.each_on_their_own(targets))
 
-    def has_other(kind: str) -> Column:
-        candidate = F.col("candidate_id")
-        return (F.col(f"{kind}_low") != candidate) | (F.col(f"{kind}_high") != candidate)
+    def linked_by(credit: Column | bool) -> Tally:
+        found = find_links(graph, queries, count, meets=F.col("in_cast"), links=credit)
+        return found.tally(found.movies, casts)
 
-    gain = F.when(has_other("crew"), CREW_WEIGHT).otherwise(CAST_WEIGHT)
-    scored = (
-        cast.cast_of(reached, "candidate_id", per="target_id")
-        .where(has_other("any"))
-        .groupBy("target_id", "candidate_id")
-        .agg(F.sum(gain).alias("score"))
+    by_anyone, by_crew = run_together(
+        links.sparkSession, partial(linked_by, True), partial(linked_by, F.col("in_crew"))
     )
-    return best_candidates(scored, "score", limit)
+    tally = by_anyone.plus(by_crew, times=round(CREW_WEIGHT / CAST_WEIGHT) - 1)
+    scored = tally.contenders(limit).toDF("target_id", "candidate_id", "score")
+    return best_candidates(scored.withColumn("score", F.col("score") * CAST_WEIGHT), "score", limit)
+
+
+def _times_similarity(scores: np.ndarray, directions: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return scores * (1 + np.einsum("ij,j->i", directions, own))
 
 
 def by_graph_and_vectors(
@@ -61,21 +55,23 @@ def by_graph_and_vectors(
 ) -> DataFrame:
     """Rank by graph score times embedding similarity, among persons in ``(id, embedding)``.
 
-    A similarity is at most 1. So once the best graph scores have been weighed, no candidate whose
-    graph score is below the worst of those products needs its vector fetched.
+    A hub's network is searched in blocks of vectors, without a row per target and member. Among the
+    candidates that remain, a similarity is at most 1. So once the best graph scores have been
+    weighed, no one whose graph score is below the worst of those products needs a vector fetched.
     """
     graph = graph.bare()
     has_vector = vectors.select(F.col("id").alias("person_id"))
     targets = targets.join(has_vector.toDF("target_id"), "target_id", "left_semi")
     casts = linked_movies.appearances(graph.with_persons(has_vector, "left_semi"))
-    scores = linked_movies.all_scores(graph, linked_movies.each_on_their_own(targets), casts)
+    links = find_links(graph, *materialize_and_count(linked_movies.each_on_their_own(targets)))
+    merit = Merit(vectors.select("id", unit_length(F.col("embedding"))), _times_similarity)
+    scores = links.tally(links.movies, casts).contenders(limit, merit)
     scores = materialize(scores.toDF("target_id", "candidate_id", "graph_score"))
 
     def weighed(pairs: DataFrame) -> DataFrame:
-        vector_score = similarity(F.col("target_vector"), F.col("candidate_vector"))
+        vector_score = similarity(F.col("target_embedding"), F.col("candidate_embedding"))
         return (
-            pairs.join(vectors.toDF("target_id", "target_vector"), "target_id")
-            .join(vectors.toDF("candidate_id", "candidate_vector"), "candidate_id")
+            with_facts(graph, pairs, vectors)
             .select("target_id", "candidate_id", "graph_score", vector_score.alias("vector_score"))
             .withColumn("score", F.col("graph_score") * F.col("vector_score"))
         )

@@ -1,14 +1,19 @@
 """Choosing and ranking rows within groups, without ever sending a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.operators.skew import salted_join
 from callsheet.sources.scratch import materialize
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, whose columns are matched by position."""
+    return reduce(DataFrame.union, parts)
+
+
 def nulls_last(*columns: str) -> Column:
     """A struct of the columns that sorts by each in turn, with null after every value."""
     fields = []
@@ -61,16 +66,3 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     )
     rank = (F.col("_row") + F.col("_offset")).alias("rank")
     return numbered.join(offsets, [*keys, "_range"]).select(*rows.columns, rank)
-
-
-def join_leaders(
-    rows: DataFrame, ranked: DataFrame, key: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join each row to at least the first ``depth`` of its key in a result of :func:`rank_all`.
-
-    Ranks are cut into tiers of doubling size, which makes this an equi-join that returns less
-    than twice the depth.
-    """
-    tiers = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth"))))
-    leaders = ranked.withColumn("tier", F.length(F.bin("rank")))
-    return salted_join(rows.withColumn("tier", tiers), leaders, [key, "tier"], spread_by)

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.sizing import fan_out_tasks, is_small
+from callsheet.sources.scratch import materialize
 
 # A session setting with its default: a key with more rows than this is hot.
 HOT_KEY_ROWS = ("spark.callsheet.hotKeyRows", "1000")
-# A key outside the heaviest 1,024 holds under a thousandth of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1024
+# Every hot key is split. So many of the heaviest are written into the plan, up to so many more are
+# found in a broadcast table, and the rest, with under a millionth of the rows each, by a plain join.
+LISTED_KEYS, BROADCAST_KEYS = 2**10, 2**20
 # A lookup is merely linear, so there a hot key must also fill this much of an average task.
 _LOOKUP_TASK_SHARE = 0.1
 # Keeps the copies that salting makes well below the rows that the join returns.
@@ -29,10 +31,8 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(*HOT_KEY_ROWS))
 
 
-def is_among(column: str, values: Sequence) -> Column:
-    """``isin`` that treats null as a value, and is a constant false for no values."""
-    if not values:
-        return F.lit(False)
+def _is_among(column: str, values: Sequence) -> Column:
+    """``isin`` that treats null as a value."""
     present = [value for value in values if value is not None]
     if present and all(isinstance(value, int) for value in present):
         # One parsed expression instead of several calls into the JVM per value.
@@ -47,27 +47,44 @@ def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
 
 
+def _key_hash(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"))
+
+
+def _count_tables(counts: DataFrame, key: str, total: int) -> tuple[DataFrame, ...]:
+    table = materialize(counts.select(_key_hash(key), "count").toDF("_hot_key", "_hot_rows"))
+    is_heavy = F.col("_hot_rows") > total / BROADCAST_KEYS
+    heavy, light = F.broadcast(table.where(is_heavy)), table.where(~is_heavy)
+    return (heavy,) if light.isEmpty() else (heavy, light)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of one key with too many rows for one task.
+    """The values of one key with too many rows for one task, however many there are.
 
-    ``row_counts`` lists them heaviest first. ``tasks`` is how many tasks the table is worth.
+    ``row_counts`` lists the heaviest, heaviest first. If there are more, all are in ``tables``.
+    ``tasks`` is how many tasks the measured table is worth.
     """
 
     tasks: int
     row_counts: dict = field(default_factory=dict)
+    tables: tuple[DataFrame, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, min_task_share: float = 0) -> "HotKeys":
         """Count the rows per key now. Only the key column is read."""
         spark, tasks = rows.sparkSession, fan_out_tasks(rows)
         counts = rows.groupBy(key).count().where(F.col("count") > hot_key_rows(spark))
-        heaviest = counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
+        heaviest = counts.orderBy(F.desc("count"), key).take(LISTED_KEYS)
         if not heaviest:
             return cls(tasks)
         tasks = max(tasks, spark.sparkContext.defaultParallelism)
         least = min_task_share * rows.count() / tasks if min_task_share else 0
-        return cls(tasks, {value: count for value, count in heaviest if count > least})
+        listed = {value: count for value, count in heaviest if count > least}
+        if len(listed) < LISTED_KEYS:
+            return cls(tasks, listed)
+        tables = _count_tables(counts.where(F.col("count") > least), key, rows.count())
+        return cls(tasks, listed, tables)
 
     @classmethod
     def for_lookups(cls, rows: DataFrame, key: str) -> "HotKeys":
@@ -76,11 +93,6 @@ class HotKeys:
             return cls(fan_out_tasks(rows))
         return cls.measure(rows, key, _LOOKUP_TASK_SHARE)
 
-    @property
-    def values(self) -> tuple:
-        """The hot values, heaviest first."""
-        return tuple(self.row_counts)
-
     @property
     def most_rows(self) -> int:
         """The rows of the heaviest hot value; 0 if there is none."""
@@ -89,9 +101,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.row_counts)
 
-    def contains(self, key: str) -> Column:
-        """Whether the column holds a hot value."""
-        return is_among(key, self.values)
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` is hot, and the others."""
+        sliced, is_hot = self._with_slices(rows, key, 2), F.col("_slices") > 1
+        return sliced.where(is_hot).drop("_slices"), sliced.where(~is_hot).drop("_slices")
 
     def join(
         self,
@@ -115,21 +128,32 @@ class HotKeys:
         keys = [key, *also_on]
         if self:
             # Slices that fan out are placed one per task. Others are hashed, which needs more.
-            slices = self._slices(key, self.tasks if fans_out else 4 * self.tasks)
-            rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
-            matches = matches.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+            most, slices = self.tasks if fans_out else 4 * self.tasks, F.col("_slices")
+            dealt, copied = F.pmod(F.hash(*spread_by), slices), F.sequence(F.lit(0), slices - 1)
+            rows, matches = (
+                self._with_slices(side, key, most).withColumn("_slice", own).drop("_slices")
+                for side, own in ((rows, dealt), (matches, F.explode(copied)))
+            )
         if fans_out:
             rows, matches = self._placed(rows, matches, keys)
         return rows.join(matches, [*keys, "_slice"] if self else keys, how).drop("_slice")
 
-    def _slices(self, key: str, most: int) -> Column:
-        """How many slices a row's key has. Powers of two keep the expression short."""
+    def _with_slices(self, rows: DataFrame, key: str, most: int) -> DataFrame:
+        """Add how many ``_slices`` a row's key has. Powers of two keep the expression short."""
         by_slices = defaultdict(list)
         for value, count in self.row_counts.items():
             doublings = max(1, (count // _MIN_SLICE_ROWS).bit_length() - 1)
             by_slices[min(2**doublings, most)].append(value)
-        cases = (F.when(is_among(key, values), slices) for slices, values in by_slices.items())
-        return F.coalesce(*cases, F.lit(1))
+        cases = (F.when(_is_among(key, values), slices) for slices, values in by_slices.items())
+        sliced = rows.withColumn("_slices", F.coalesce(*cases, F.lit(None).cast("int")))
+        for table in self.tables:
+            # Rows whose key is found already scatter, or this lookup would be skewed itself.
+            probe = F.when(F.isnull("_slices"), _key_hash(key)).otherwise(F.xxhash64(*rows.columns))
+            found = F.least(2 + F.col("_hot_rows") / _MIN_SLICE_ROWS, F.lit(most)).cast("int")
+            slices = F.coalesce("_slices", F.when(F.isnotnull("_hot_rows"), found))
+            sliced = sliced.withColumn("_hot_key", probe).join(table, "_hot_key", "left")
+            sliced = sliced.select(*rows.columns, slices.alias("_slices"))
+        return sliced.fillna({"_slices": 1})
 
     def _placed(self, rows: DataFrame, matches: DataFrame, keys: list[str]) -> list[DataFrame]:
         """Both sides in ``tasks`` matching partitions, a key's slices in consecutive ones."""

@@ -3,8 +3,9 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from callsheet.sources.parquet import read_parquet
 
 # The folder of each table that this process wrote. Nothing else is ever removed.
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 @functools.cache
@@ -49,13 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     stored = read_parquet(rows.sparkSession, path, rows.schema)
     _WRITTEN[stored] = path
+    _SCOPE.get([]).append(stored)
     return stored
 
 
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned and that nothing will read again.
 
-    Any other DataFrame is left alone, so a loop may release its input without knowing its origin.
+    Any other DataFrame is left alone, even one that is derived from such a table.
     """
     for table in tables:
         if path := _WRITTEN.pop(table, None):
@@ -70,6 +73,28 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     return stored, seen.get["rows"]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release the tables that a block materializes, except any it takes off the yielded list."""
+    tables = []
+    token = _SCOPE.set(tables)
+    try:
+        yield tables
+    finally:
+        _SCOPE.reset(token)
+        release(*tables)
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One pass of a loop: store ``step(state)``, releasing the old state and what the step stored."""
+    with scratch_scope() as tables:
+        following = materialize(step(state))
+        tables.pop()
+    _SCOPE.get([]).append(following)
+    release(state)
+    return following
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""

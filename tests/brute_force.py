@@ -45,6 +45,34 @@ def alternatives(names, casts):
     return rows
 
 
+def linked_scores(casts, target, crews=None):
+    """Per candidate, the summed weight of the movies that the target's collaborators link."""
+    crews = defaultdict(set, crews or {})
+    teams = {movie: set(members) | crews[movie] for movie, members in casts.items()}
+    known = {p for movie, members in casts.items() if target in members for p in teams[movie]}
+    scores = Counter()
+    for movie, members in casts.items():
+        links = known & teams[movie] if target not in teams[movie] else set()
+        for candidate in members if links else ():
+            scores[candidate] += max((1 + (p in crews[movie]) for p in links - {candidate}), default=0)
+    return +scores
+
+
+def known_cast(casts, target):
+    """Per role of the target and outsider, how many of the remaining cast the outsider knows."""
+    known = co_stars({movie: members for movie, members in casts.items() if target not in members})
+    return {
+        movie: Counter(other for person in members for other in known[person] - set(members))
+        for movie, members in casts.items()
+        if target in members
+    }
+
+
+def best(scores, limit=5):
+    """``(rank, candidate)`` by score, ties going to the smaller candidate."""
+    return list(enumerate(sorted(scores, key=lambda other: (-scores[other], other))[:limit], 1))
+
+
 def components(persons, casts):
     known = co_stars(casts)
     groups = {person: distances(known, person).keys() for person in persons}

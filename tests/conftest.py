@@ -4,9 +4,9 @@ import pytest
 
 from callsheet.operators.graph.cast_graph import MAX_BROADCAST_EDGES
 from callsheet.operators.skew import HOT_KEY_ROWS
-from callsheet.session import session_builder
+from callsheet.session import session_builder, session_settings
 from tests import odd_catalogue
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -4,11 +4,13 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,18 +85,19 @@ def physical_plan(rows):
 
 
 @contextmanager
-def session_settings(spark, values):
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def recorded_writes():
+    """List the ``plan``, ``path`` and number of ``rows`` of each Parquet write in a block."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, *args, **kwargs):
+        write(writer, path, *args, **kwargs)
+        folder = Path(path.removeprefix("file:"))
+        rows = sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+        writes.append(SimpleNamespace(plan=physical_plan(writer._df), path=folder, rows=rows))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield writes
 
 
 @contextmanager

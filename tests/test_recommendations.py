@@ -14,11 +14,12 @@ from callsheet.operators.vectors.actors import similar_actors
 from callsheet.plans.serving import answer_names
 from callsheet.queries.recommendations import random_walk_alternatives
 from callsheet.queries.steps import result_envelope
+from callsheet.session import session_settings
 from callsheet.sources import schemas
 from callsheet.sources.catalog import Catalog
 from tests import brute_force
 from tests.odd_catalogue import tangled_casts
-from tests.support import bag, cast_graph, frame, graph_of, read_rows, session_settings
+from tests.support import bag, cast_graph, frame, graph_of, read_rows
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callsheet.operators.landed import page_records
 from callsheet.operators.upsert import upsert_in_order
+from callsheet.session import session_settings
 from callsheet.sources import schemas, versions
 from callsheet.sources.documents import read_documents, write_documents
 from callsheet.sources.graph_csv import export_graph, read_export
@@ -16,7 +17,7 @@ from callsheet.sources.landing import read_landed_files
 from callsheet.sources.parquet import append
 from callsheet.sources.scratch import materialize, scratch_path
 from callsheet.sources.versions import MergedTable, VersionedFolder, read_table, replace_table
-from tests.support import bag, frame, graph_of, session_settings
+from tests.support import bag, frame, graph_of
 
 PAIRS = "id int, value string"
 

@@ -7,11 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from callsheet.operators import skew
 from callsheet.operators.rows import rank_all, smallest_row, top_k
 from callsheet.operators.skew import HotKeys, salted_join
 from callsheet.operators.upsert import upsert
+from callsheet.session import session_settings
 from callsheet.sizing import fan_out_tasks
-from tests.support import bag, frame, physical_plan, session_settings
+from tests.support import bag, frame, physical_plan
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 texts = st.sampled_from([None, "", "a", "B", "～", "😀"])
@@ -61,7 +63,7 @@ def skewed(spark):
 
 def test_hot_keys_come_heaviest_first_and_include_null(skewed, hot_keys):
     hot = HotKeys.measure(skewed, "k")
-    assert (hot.values, hot.most_rows) == ((1, None), 200)
+    assert (list(hot.row_counts), hot.most_rows) == ([1, None], 200)
 
 
 @pytest.mark.parametrize("fans_out", [False, True])
@@ -72,6 +74,23 @@ def test_salting_changes_no_result(spark, skewed, hot_keys, how, fans_out):
     assert bag(salted) == bag(skewed.join(matches, "k", how))
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(skew, "LISTED_KEYS", 3)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 30)
+    rows = frame(spark, [(key, n) for key in range(40) for n in range(key)], "k bigint, n int")
+    hot = HotKeys.measure(rows, "k")
+    assert len(hot.row_counts) == 3 and len(hot.tables) == 2
+    split = [{row.k for row in part.collect()} for part in hot.split(rows, "k")]
+    assert split == [set(range(13, 40)), set(range(1, 13))]
+
+    matches = frame(spark, [(key, "v") for key in range(0, 40, 2)], "k int, v string")
+    joined = hot.join(rows, matches, "k", ["n"], fans_out=True)
+    placed = joined.select("*", F.spark_partition_id()).collect()
+    assert bag([row[:3] for row in placed]) == bag(rows.join(matches, "k"))
+    tasks = Counter(key for key, _ in {(row[0], row[3]) for row in placed})
+    assert {key for key, count in tasks.items() if count > 1} == set(range(14, 40, 2))
+
+
 def test_salting_on_several_columns(spark, skewed, hot_keys):
     matches = frame(spark, [(1, 0, "a"), (1, 1, "b"), (2, 0, "c")], "k int, odd bigint, v string")
     salted = salted_join(skewed, matches, ["k", "odd"], ["n"], "left")
