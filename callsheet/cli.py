@@ -2,13 +2,14 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from callsheet.model import Graph
-from callsheet.operators.recommend.endpoints import ENDPOINTS
+from callsheet.operators.recommend.endpoints import ENDPOINTS, STATUS_NOT_FOUND
 from callsheet.plans import embeddings, gold, ingest, serving, silver
 from callsheet.queries.listing import all_queries
 from callsheet.session import session_builder
@@ -38,14 +39,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the credits that one month's movies still lack."""
     responses = read_parquet(spark, args.responses, schemas.CREDIT_RESPONSES)
-    earlier = read_landed_files(spark, args.earlier_files) if args.earlier_files else None
+    earlier = args.earlier_files and read_landed_files(spark, args.earlier_files, args.month)
     done = ingest.backfill_credits(responses, LandingZone(spark, args.bronze, earlier), args.month)
     print(f"{done.listed} movies listed, {done.saved} credits documents saved")
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the silver tables and the loader's batch from JSON documents."""
-    silver.build_silver(spark, args.movies, args.persons, args.silver).export_loader_batch()
+    layer = silver.build_silver(spark, args.movies, args.persons, args.silver)
+    layer.export_loader_batch()
+    if args.plain_copy:
+        layer.export_plain(args.plain_copy)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,10 +58,16 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     print(gold.load_batch(batch, GraphStore(spark, args.graph)))
 
 
+def _push(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the silver layer's batch into a graph database, or show what would be sent."""
+    batch = silver.read_loader_batch(spark, args.silver)
+    gold.push_to_database(batch, args.connect, args.connections).show(truncate=False)
+
+
 def _embed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn actor embeddings from JSON movie documents and publish them in the graph."""
     documents = read_documents(spark, args.movies, schemas.MOVIE_DOCUMENTS)
-    embeddings.refresh_embeddings(documents, GraphStore(spark, args.graph))
+    print(embeddings.refresh_embeddings(documents, GraphStore(spark, args.graph)))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,9 +78,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ask(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Print the JSON response for one name."""
     answer = ENDPOINTS[args.endpoint].answer(_stored_graph(spark, args.graph), args.name)
-    response = answer.first()["response"]
-    print(response or f"Not found: {args.name}")
-    return None if response else EXIT_NOT_FOUND
+    status, response = answer.select("status", "response").first()
+    print(response)
+    return EXIT_NOT_FOUND if status == STATUS_NOT_FOUND else None
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,10 +114,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest_options.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     ingest_options.add_argument("--since", type=date.fromisoformat, help="overrides the mark")
     backfill_options = command(_backfill, "responses", "bronze")
-    backfill_options.add_argument("--month", help="yyyy-MM; by default the current one")
+    backfill_options.add_argument("--month", default=f"{date.today():%Y-%m}", help="yyyy-MM")
     backfill_options.add_argument("--earlier-files", help="a tree of <month>/<file>.json")
-    command(_silver, "movies", "persons", "silver")
+    silver_options = command(_silver, "movies", "persons", "silver")
+    silver_options.add_argument("--plain-copy", help="a new folder for the tables as plain Parquet")
     command(_gold, "silver", "graph")
+    push_options = command(_push, "silver")
+    push_options.add_argument(
+        "--connect", type=pkgutil.resolve_name, help="module:function that opens a connection"
+    )
+    push_options.add_argument("--connections", type=int, help="the most to open at a time")
     command(_embed, "movies", "graph")
     command(_export, "graph", "output")
     ask_options = command(_ask, "graph")

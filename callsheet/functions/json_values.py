@@ -6,24 +6,64 @@ value. Ingest has to tell all of these apart from good data, so it decodes throu
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.binding import evaluate_once
 
+# The sizes from which Spark's parser may refuse valid JSON: of a text in bytes, of nesting, and of
+# a number and a key in characters.
+_TEXT_LIMIT, _DEPTH_LIMIT, _NUMBER_LIMIT, _KEY_LIMIT = 2**22, 1000, 1000, 50_000
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+
+
+def json_text(rows: DataFrame, name: str = "body") -> Column:
+    """A column of the rows for the decoders below.
+
+    JSON may repeat a key, and the last value then counts. Spark allows that only through a setting,
+    which must hold whenever the rows are evaluated, so this switches it on for their session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.col(name)
+
+
+def _is_beyond_parser(sealed: Column, seal: Column) -> Column:
+    """Whether the parser may have refused a text for its size rather than for its syntax."""
+    bare = F.regexp_replace(sealed, _STRING, "")
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth > _DEPTH_LIMIT, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+    strings = F.regexp_extract_all(sealed, F.lit(rf"{_STRING}\s*+:?"), 0)
+    return (
+        F.when(F.octet_length(sealed) < _NUMBER_LIMIT, False)
+        .when(bare.rlike(f"[0-9.eE+-]{{{_NUMBER_LIMIT}}}"), True)
+        .when(F.aggregate(brackets, F.lit(0), deeper) > _DEPTH_LIMIT, True)
+        .when(F.exists(strings, lambda key: key.endswith(":") & (F.length(key) > _KEY_LIMIT)), True)
+        .when(F.octet_length(sealed) < _TEXT_LIMIT, False)
+        # This reader skips over the text without holding any of it.
+        .otherwise(F.get_json_object(sealed, "$[1]") == seal.cast("string"))
+    )
+
 
 def _if_whole(text: Column, extract: Callable[[Column], Column]) -> Column:
     """Parse ``[text, seal]`` and apply ``extract`` if the text was exactly one JSON value.
 
     The parser stops after the first complete value. Finding the text's own hash as the second
-    element proves that nothing was left over.
+    element proves that nothing was left over. A text beyond the parser's limits fails the run,
+    since calling it invalid would lose its records in silence.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return evaluate_once(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, extract(pair)),
-    )
+    refusal = F.concat(F.lit("This JSON text exceeds the parser's limits: "), text.substr(1, 80))
+
+    def if_sealed(pair: Column) -> Column:
+        whole = F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, extract(pair))
+        return whole.when(pair.isNull() & _is_beyond_parser(sealed, seal), F.raise_error(refusal))
+
+    return evaluate_once(F.try_parse_json(sealed), if_sealed)
 
 
 def is_valid_json(text: Column) -> Column:

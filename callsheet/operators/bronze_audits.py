@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsheet.functions.file_names import credits_file_number, is_page_file
-from callsheet.functions.json_values import decode, is_valid_json, json_integer
+from callsheet.functions.json_values import decode, is_valid_json, json_integer, json_text
 from callsheet.operators.landed import credits_files, listed_movies, page_records
 from callsheet.operators.responses import STATUS_OK, listing_sightings
 from callsheet.sources.scratch import materialize
@@ -71,7 +71,7 @@ def month_counts(files: DataFrame) -> DataFrame:
 
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Every file with its ``kind``, its first fault as ``verdict``, and a page's length."""
-    body, page, credits = F.col("body"), F.col("page"), F.col("credits")
+    body, page, credits = json_text(files), F.col("page"), F.col("credits")
     number = credits_file_number(F.col("file_name"))
     is_page, is_credits = is_page_file(F.col("file_name")), number.isNotNull()
     decoded = files.withColumns(
@@ -104,7 +104,7 @@ def _page_blocks(responses: DataFrame, pages_per_block: int) -> DataFrame:
     Every crawl also gets page 0, so that a gap at its start follows a page like any other gap.
     """
     shape = "struct<results: array<struct<>>, total_pages: variant>"
-    answer = F.when(F.col("status") == STATUS_OK, decode(F.col("body"), shape))
+    answer = F.when(F.col("status") == STATUS_OK, decode(json_text(responses), shape))
     is_good = F.col("answer.results").isNotNull()
     page = F.when(is_good & (F.col("page") > 0), F.col("page")).otherwise(0).cast("bigint")
     announced = F.when(is_good, json_integer(F.col("answer.total_pages")))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.credits import decode_credits
 from callsheet.functions.file_names import credited_movie, credits_file_number, is_page_file
-from callsheet.functions.json_values import decode
+from callsheet.functions.json_values import decode, json_text
 from callsheet.functions.listings import LISTING_FIELDS, record_shape, typed_fields
 from callsheet.operators.rows import latest_row
 
 
 def page_records(files: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
     """One typed row per object in a page file, with its month, file name and position."""
-    elements = F.posexplode(decode(F.col("body"), f"array<{record_shape(fields)}>"))
+    elements = F.posexplode(decode(json_text(files), f"array<{record_shape(fields)}>"))
     return (
         files.where(is_page_file(F.col("file_name")))
         .select("ingest_month", "file_name", elements.alias("position", "record"))
@@ -25,7 +25,8 @@ def page_records(files: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> Da
 
 def typed_listings(listings: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
     """Landed listing records with their fields decoded into further columns."""
-    decoded = listings.withColumn("decoded", decode(F.col("record"), record_shape(fields)))
+    record = json_text(listings, "record")
+    decoded = listings.withColumn("decoded", decode(record, record_shape(fields)))
     return decoded.select(*listings.columns, *typed_fields(F.col("decoded"), fields))
 
 
@@ -67,7 +68,7 @@ def credit_entries(files: DataFrame) -> DataFrame:
         "ingest_month",
         "file_name",
         credits_file_number(F.col("file_name")).alias("movie_id"),
-        decode_credits(F.col("body")).alias("credits"),
+        decode_credits(json_text(files)).alias("credits"),
     ).where(F.col("movie_id").isNotNull())
     credits = F.col("credits")
     entries = F.concat(_billed(credits, "cast", "character"), _billed(credits, "crew", "job"))
@@ -77,7 +78,7 @@ def credit_entries(files: DataFrame) -> DataFrame:
 def latest_credits(documents: DataFrame) -> DataFrame:
     """Per movie ``id``, the decoded ``credits`` of the latest month that has a usable document."""
     # Exploding, rather than filtering on the decoded value, parses each body only once.
-    usable = F.explode(F.array_compact(F.array(decode_credits(F.col("body")))))
+    usable = F.explode(F.array_compact(F.array(decode_credits(json_text(documents)))))
     decoded = documents.select(
         F.col("movie_id").alias("id"),
         F.col("ingest_month").alias("credits_month"),

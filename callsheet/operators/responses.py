@@ -1,59 +1,91 @@
 """Decoding the source's answers to listing and credits calls."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.dates import calendar_day
-from callsheet.functions.json_values import decode, is_json_object, json_integer, json_string
+from callsheet.functions.json_slices import array_elements
+from callsheet.functions.json_values import (
+    decode,
+    is_json_object,
+    json_integer,
+    json_string,
+    json_text,
+)
 from callsheet.functions.listings import record_shape
 from callsheet.operators.skew import salted_join
+from callsheet.session import ship_package
 
 STATUS_OK = 200
 
+_RESPONSE = ["response_id", "fetched_at"]
+_RECORD = pa.schema(
+    {"position": "int32", "record": "string", "movie_id": "int64", "released_on": "string"}
+)
+
 
 def successful(responses: DataFrame) -> DataFrame:
     """The responses whose status promises a usable body."""
     return responses.where(F.col("status") == STATUS_OK)
 
 
-def _results() -> Column:
-    shape = f"struct<results: array<{record_shape(['id', 'release_date'])}>>"
-    return decode(F.col("body"), shape)["results"]
-
-
-def _describe_records(elements: DataFrame) -> DataFrame:
-    fields = F.col("fields")
-    described = {
-        "movie_id": json_integer(fields["id"]),
-        "released_on": calendar_day(json_string(fields["release_date"])),
-    }
-    return elements.where(fields.isNotNull()).withColumns(described).drop("fields")
-
-
 def listing_sightings(responses: DataFrame) -> DataFrame:
     """One row per object in the ``results`` of a successful response, repeats included.
 
     Columns: ``response_id``, ``fetched_at``, ``position``, ``movie_id`` (null unless a JSON
     integer) and ``released_on`` (null unless a valid date).
     """
-    elements = F.posexplode(_results()).alias("position", "fields")
-    return _describe_records(successful(responses).select("response_id", "fetched_at", elements))
+    shape, fields = f"struct<results: array<{record_shape(['id', 'release_date'])}>>", F.col("fields")
+    elements = F.posexplode(decode(json_text(responses), shape)["results"])
+    return (
+        successful(responses)
+        .select(*_RESPONSE, elements.alias("position", "fields"))
+        .where(fields.isNotNull())
+        .withColumn("movie_id", json_integer(fields["id"]))
+        .withColumn("released_on", calendar_day(json_string(fields["release_date"])))
+        .drop("fields")
+    )
+
+
+def _records(body: str) -> Iterator[tuple]:
+    for position, (record, text) in enumerate(array_elements(body, "results")):
+        if isinstance(record, dict):
+            movie_id, day = record.get("id"), record.get("release_date")
+            is_id = type(movie_id) is int and -(2**63) <= movie_id < 2**63
+            is_day = isinstance(day, str) and day.isascii()
+            yield position, text, movie_id if is_id else None, day if is_day else None
+
+
+def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bodies = enumerate(batch["body"])
+        found = [(row, *record) for row, body in bodies for record in _records(body.as_py() or "")]
+        if found:
+            rows, *columns = zip(*found)
+            parts = batch.select(_RESPONSE).take(pa.array(rows)), pa.record_batch(columns, schema=_RECORD)
+            yield pa.record_batch({name: part[name] for part in parts for name in part.column_names})
 
 
 def listing_records(responses: DataFrame) -> DataFrame:
-    """The sightings, each with its JSON text as ``record``, unknown and null fields included."""
-    texts = F.from_json("body", "results array<string>")["results"]
-    pairs = F.arrays_zip(_results().alias("fields"), texts.alias("record"))
-    elements = successful(responses).select(
-        "response_id", "fetched_at", F.posexplode(pairs).alias("position", "pair")
+    """The sightings, each with its JSON text as ``record``, exactly as the source wrote it."""
+    ship_package(responses.sparkSession)
+    schema = responses.select(_RESPONSE).schema.toDDL()
+    schema += ", position int, record string, movie_id bigint, released_on string"
+    return (
+        successful(responses)
+        .select(*_RESPONSE, F.make_valid_utf8("body").alias("body"))
+        .mapInArrow(_cut_records, schema)
+        .withColumn("released_on", calendar_day(F.col("released_on")))
     )
-    return _describe_records(elements.select("response_id", "fetched_at", "position", "pair.*"))
 
 
 def newest_credits(responses: DataFrame) -> DataFrame:
     """Per movie, the ``fetched_at`` and ``body`` of its newest answer that is a JSON object."""
     # As a filter, the check would be pushed below any join that could have spared it.
-    usable_at = F.when(is_json_object(F.col("body")), F.col("fetched_at"))
+    usable_at = F.when(is_json_object(json_text(responses)), F.col("fetched_at"))
     return (
         successful(responses)
         .withColumn("usable_at", usable_at)

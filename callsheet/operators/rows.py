@@ -14,6 +14,19 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def content_digests(tables: Sequence[DataFrame], by: Column) -> dict:
+    """For each of the few values of ``by``, a digest of its rows that ignores their order."""
+    hashes = (rows.select(by, F.xxhash64(F.to_json(F.struct("*")))) for rows in tables)
+    totals = stack(hashes).toDF("key", "hash").groupBy("key")
+    totals = totals.agg(F.sum(F.col("hash").cast("decimal(28)"))).collect()
+    return {key: f"{int(total) % 2**64:016x}" for key, total in totals}
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A digest of all rows of the tables that ignores their order."""
+    return content_digests(tables, F.lit("all")).get("all", "empty")
+
+
 def nulls_last(*columns: str) -> Column:
     """A struct of the columns that sorts by each in turn, with null after every value."""
     fields = []

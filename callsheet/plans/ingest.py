@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callsheet.concurrency import run_together
 from callsheet.functions.credits import credit_counts, decode_credits
 from callsheet.functions.dates import in_month, month_of
+from callsheet.functions.json_values import json_text
 from callsheet.operators import landed
 from callsheet.operators.bronze_audits import file_verdicts
 from callsheet.operators.responses import attach_credits, listing_records
@@ -127,7 +128,7 @@ def backfill_credits(
 
 def _outcomes(work: DataFrame, stored: DataFrame) -> DataFrame:
     """Mark each listed movie as skipped, saved or pending, sizing what this run saved."""
-    sizes = stored.withColumn("credits", decode_credits(F.col("body"))).select(
+    sizes = stored.withColumn("credits", decode_credits(json_text(stored))).select(
         F.col("movie_id").alias("saved_id"), *credit_counts(F.col("credits"))
     )
     outcome = (

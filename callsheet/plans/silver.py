@@ -42,7 +42,7 @@ class SilverLayer:
     folder: str
 
     def read(self, table: str) -> DataFrame:
-        """One of the four tables."""
+        """One of the four tables, which may also be a plain Parquet folder."""
         return read_table(self.spark, f"{self.folder}/{table}", _SCHEMAS[table])
 
     def refresh(self, documents: DataFrame, *tables: str) -> None:
@@ -65,6 +65,11 @@ class SilverLayer:
             lambda: self.refresh(person_documents, PERSON_NODES),
         )
 
+    def export_plain(self, folder: str) -> None:
+        """Copy the four tables to plain Parquet folders ``<folder>/<table>``, which must be new."""
+        writes = (partial(self.read(name).write.parquet, f"{folder}/{name}") for name in _SCHEMAS)
+        run_together(self.spark, *writes)
+
     def export_loader_batch(self) -> LoaderBatch:
         """Replace the two tables that the graph loader reads, and return them."""
         tables = map(self.read, (MOVIE_NODES, PERSON_NODES, CAST_EDGES))
@@ -105,7 +110,7 @@ def _store_batch(batch: LoaderBatch, folder: str) -> LoaderBatch:
 
 
 def read_loader_batch(spark: SparkSession, folder: str) -> LoaderBatch:
-    """The batch that was last written to a folder."""
+    """The batch that was last written to a folder, by this library or as plain Parquet."""
     return LoaderBatch(
         read_table(spark, f"{folder}/{LOADER_MOVIES}", schemas.BATCH_MOVIES),
         read_table(spark, f"{folder}/{LOADER_EDGES}", schemas.BATCH_EDGES),

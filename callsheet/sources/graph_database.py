@@ -1,23 +1,34 @@
 """Upserting nodes and edges into an external database that speaks Cypher."""
 
-from collections.abc import Callable, Iterator
+import random
+import time
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Opens a connection on an executor. The connection needs one method, ``run(statement, rows=...)``,
-# which must return only once the statement has been committed.
+from callsheet.session import ship_package
+
+# Opens a connection. It needs one method, ``run(statement, rows=...)``, which must return only once
+# the statement has been committed.
 Connect = Callable[[], AbstractContextManager[Any]]
 
 ROWS_PER_TRANSACTION = 5000
+# The longest wait, in seconds, before each further attempt at a transaction.
+_RETRY_WAITS = (0.1, 0.2, 0.4, 0.8, 1.6, 3.2, 6.4)
 
 
 def _assignments(variable: str, properties: dict[str, str]) -> str:
     return ", ".join(f"{variable}.{name} = item.{column}" for name, column in properties.items())
 
 
+def key_constraint(label: str) -> str:
+    """A statement that makes ``id`` unique and indexed; otherwise each upsert scans its label."""
+    return f"CREATE CONSTRAINT IF NOT EXISTS FOR (node:{label}) REQUIRE node.id IS UNIQUE"
+
+
 def node_upsert(label: str, properties: list[str]) -> str:
     """A statement that creates or updates nodes by ``id``, leaving other properties alone."""
     assignments = _assignments("node", {name: name for name in properties})
@@ -33,6 +44,31 @@ def edge_upsert(relation: str, properties: dict[str, str]) -> str:
     )
 
 
+def _is_transient(error: Exception) -> bool:
+    description = f"{type(error).__name__} {error}".lower()
+    return "deadlock" in description or "transient" in description
+
+
+def _run(connection: Any, statement: str, rows: list[dict]) -> None:
+    """Commit one transaction. Deadlocks are retried, since every connection locks a hub's node."""
+    for wait in (*_RETRY_WAITS, None):
+        try:
+            connection.run(statement, rows=rows)
+            return
+        except Exception as error:
+            if wait is None or not _is_transient(error):
+                raise
+            time.sleep(random.uniform(0, wait))
+
+
+def run_once(statements: Iterable[str], connect: Connect | None) -> None:
+    """Run statements that take no rows, from here. Without ``connect`` nothing is sent."""
+    if connect:
+        with connect() as connection:
+            for statement in statements:
+                _run(connection, statement, [])
+
+
 def send(
     rows: DataFrame,
     statement: str,
@@ -51,7 +87,8 @@ def send(
                 for start in range(0, batch.num_rows, rows_per_transaction):
                     items = batch.slice(start, rows_per_transaction)
                     if connect:
-                        connection.run(statement, rows=items.to_pylist())
+                        _run(connection, statement, items.to_pylist())
                     yield pa.record_batch({"row_count": [items.num_rows]})
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(send_partition, "row_count bigint")

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.file_names import credits_file_name
-from callsheet.sources import schemas
+from callsheet.sources import filesystem, schemas
 from callsheet.sources.parquet import append, empty_table, read_if_present
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a tree of ``<month>/<file>`` with one page or credits document per file."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*")
+def read_landed_files(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Read a tree of ``<month>/<file>`` with one page or credits document per file.
+
+    With a ``month``, only that month's folder is listed, and only its pages and credits are read.
+    """
+    reader = spark.read.format("binaryFile")
+    if month is None:
+        files = reader.load(f"{folder}/*")
+    elif filesystem.exists(spark, folder) and not filesystem.exists(spark, f"{folder}/{month}"):
+        return empty_table(spark, schemas.LANDED_FILES)
+    else:
+        files = reader.option("pathGlobFilter", "{movies_page_,credits_}*").load(f"{folder}/{month}")
     parts = F.split("path", "/")
     return files.select(
         F.element_at(parts, -1).alias("file_name"),

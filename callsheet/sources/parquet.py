@@ -17,6 +17,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_foreign_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files whose writer chose its own numeric types. Columns that they lack are null."""
+    return spark.read.parquet(path).to(StructType.fromDDL(schema))
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the files that appear under a path. A file rewritten in place is not seen again."""
     reader = spark.readStream.schema(schema)

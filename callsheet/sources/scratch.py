@@ -40,16 +40,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/callsheet-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, store them in the shared folder and continue from there.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the table is
-    compressed, can be read column by column, and tells the planner its true size.
+    compressed, can be read column by column, and tells the planner its true size. ``read_with``
+    moves the rows to another session, such as out of the restricted one of a micro-batch.
     """
     path = scratch_path(rows.sparkSession, "table")
     # Trying to build dictionaries of ids and scores takes longer than writing them.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    stored = read_parquet(rows.sparkSession, path, rows.schema)
+    stored = read_parquet(read_with or rows.sparkSession, path, rows.schema)
     _WRITTEN[stored] = path
     _SCOPE.get([]).append(stored)
     return stored

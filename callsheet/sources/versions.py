@@ -9,6 +9,7 @@ per location is assumed.
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsheet.sources import filesystem
-from callsheet.sources.parquet import empty_table, read_parquet
+from callsheet.sources.parquet import empty_table, read_foreign_parquet, read_parquet
 
 FULL = "full"
 CHANGES = "changes"
@@ -57,8 +58,13 @@ class VersionedFolder:
         return folder
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label was ever completed."""
-        return any(self._is_published(v) for v in self._attempts() if v.label == label)
+        """Whether a write was ever completed with this label, in which ``*`` stands for anything."""
+        labelled = (v for v in self._attempts() if v.label and fnmatchcase(v.label, label))
+        return any(map(self._is_published, labelled))
+
+    def last_labelled(self) -> Version | None:
+        """The newest completed write that has a label."""
+        return next((v for v in self._attempts() if v.label and self._is_published(v)), None)
 
     def current(self) -> Iterator[Version]:
         """The versions a reader needs, newest first, ending with the last full one."""
@@ -89,7 +95,10 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table that :func:`replace_table` wrote."""
+    """Read a table that :func:`replace_table` wrote, or a plain Parquet folder from anywhere."""
+    names = filesystem.child_names(spark, path)
+    if names and not any(map(_FOLDER_NAME.fullmatch, names)):
+        return read_foreign_parquet(spark, path, schema)
     return read_parquet(spark, VersionedFolder(spark, path).latest(), schema)
 
 
@@ -109,7 +118,7 @@ class MergedTable:
         seed: DataFrame | None = None,
     ):
         self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self.versions = VersionedFolder(spark, path)
         self._schema = schema
         self._merge = merge
         self._seed = seed
@@ -121,37 +130,33 @@ class MergedTable:
             return base
         return self._merge(base, reduce(DataFrame.unionByName, changes)).select(base.columns)
 
-    def keys(self, *columns: str) -> DataFrame:
-        """The keys in the table, possibly repeated. Cheaper than ``read``: nothing is merged."""
+    def unmerged(self, *columns: str) -> DataFrame:
+        """Columns of all stored rows, superseded ones too. Unlike ``read``, it shuffles nothing."""
         base, changes = self._parts()
         return reduce(DataFrame.union, (part.select(*columns) for part in (base, *changes)))
 
-    def has(self, label: str) -> bool:
-        """Whether the batch with this label has been stored."""
-        return self._folder.has(label)
-
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table. They may derive from the table itself."""
-        self._folder.publish(rows.write.parquet)
+        self.versions.publish(rows.write.parquet)
 
     def add_changes(self, rows: DataFrame, label: str) -> None:
         """Store a batch with one row per key, unless that label is stored already."""
-        if self.has(label):
+        if self.versions.has(label):
             return
-        current = list(self._folder.current())
+        current = list(self.versions.current())
         if len(current) > MAX_PENDING_CHANGES:
             self.compact()
         is_first = self._seed is None and not current
-        self._folder.publish(rows.write.parquet, FULL if is_first else CHANGES, label)
+        self.versions.publish(rows.write.parquet, FULL if is_first else CHANGES, label)
 
     def compact(self) -> None:
         """Fold pending changes into a full version, so that readers need not merge."""
-        if any(version.kind == CHANGES for version in self._folder.current()):
+        if any(version.kind == CHANGES for version in self.versions.current()):
             self.replace(self.read())
 
     def _parts(self) -> tuple[DataFrame, list[DataFrame]]:
         changes = []
-        for version in self._folder.current():
+        for version in self.versions.current():
             rows = read_parquet(self._spark, version.path, self._schema)
             if version.kind == FULL:
                 return rows, changes

@@ -23,7 +23,7 @@ def land_listings(responses: DataFrame, zone: LandingZone) -> None:
         .partitionBy("ingest_month")
         .option("path", zone.streamed_listings_path)
     )
-    drain(writer, f"{zone.root}/checkpoints/listings")
+    drain(zone.spark, writer, f"{zone.root}/checkpoints/listings")
 
 
 def land_credits(responses: DataFrame, zone: LandingZone) -> None:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.operators.skew import HotKeys
+from callsheet.sources.scratch import materialize
 from callsheet.sources.versions import MergedTable
-from callsheet.streaming.incremental import SeenRows
-from callsheet.streaming.runs import drain_batches
+from callsheet.streaming.runs import JOIN_SLICES, drain_batches, join_streams
 
 
 def _add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:
@@ -19,34 +18,21 @@ def _counts(spark: SparkSession, root: str) -> MergedTable:
     return MergedTable(spark, f"{root}/counts", schema, merge=_add_up)
 
 
-def _increments(earlier: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """The pairs that newcomers to a cast form with its earlier members and with each other."""
-    members = earlier.withColumn("is_new", F.lit(False))
-    members = members.union(newcomers.withColumn("is_new", F.lit(True)))
-    meetings = HotKeys.measure(members, "movie_id").join(
-        members,
-        newcomers.withColumnRenamed("actor_id", "newcomer_id"),
-        "movie_id",
-        ["actor_id"],
-        fans_out=True,
-    )
-    both = ("actor_id", "newcomer_id")
-    return (
-        meetings.where(~F.col("is_new") | (F.col("actor_id") < F.col("newcomer_id")))
-        .groupBy(F.least(*both).alias("person_a"), F.greatest(*both).alias("person_b"))
-        .agg(F.count("*").alias("shared_movies"))
-    )
-
-
-def update_co_star_counts(edges: DataFrame, root: str) -> None:
-    """Add a stream of ``(actor_id, movie_id)`` to the pair counts under ``root``."""
-    spark = edges.sparkSession
-    casts = SeenRows(spark, f"{root}/casts", "actor_id bigint, movie_id bigint")
+def update_co_star_counts(edges: DataFrame, root: str, slices: int = JOIN_SLICES) -> list[dict]:
+    """Add a stream of ``(actor_id, movie_id)`` to the pair counts under ``root``.
+
+    The casts are Spark's keyed state, so a batch touches only its own movies. Each cast is split
+    into ``slices``. Returns Spark's report on each batch.
+    """
+    roles = edges.select("actor_id", "movie_id").dropna().dropDuplicates()
+    firsts, seconds = (roles.toDF(person, "movie_id") for person in ("person_a", "person_b"))
+    meetings = join_streams(firsts, seconds, ["movie_id"], slices).where("person_a < person_b")
 
     def handle(batch: DataFrame, label: str) -> None:
-        _counts(spark, root).add_changes(_increments(*casts.add(batch, label)), label)
+        increments = batch.groupBy("person_a", "person_b").agg(F.count("*").alias("shared_movies"))
+        _counts(edges.sparkSession, root).add_changes(materialize(increments), label)
 
-    drain_batches(edges.select("actor_id", "movie_id").dropna(), handle, f"{root}/checkpoint")
+    return drain_batches(meetings, handle, f"{root}/checkpoint")
 
 
 def read_co_star_counts(spark: SparkSession, root: str) -> DataFrame:

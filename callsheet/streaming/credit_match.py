@@ -1,61 +1,53 @@
 """Which listed movies get their credits in time: a join of the two response streams."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.concurrency import run_together
-from callsheet.functions.json_values import is_json_object
+from callsheet.functions.json_values import is_json_object, json_text
 from callsheet.operators.responses import listing_sightings, successful
-from callsheet.operators.skew import salted_join
-from callsheet.sources.scratch import cached
-from callsheet.streaming.incremental import SeenRows
-from callsheet.streaming.runs import drain_batches
+from callsheet.sources.parquet import read_if_present
+from callsheet.streaming.runs import JOIN_SLICES, drain, join_streams
 
 MATCH_WINDOW = timedelta(days=30)
 
-_SIGHTINGS = "response_id bigint, movie_id bigint, listed_at timestamp_ntz"
-_CREDITS = "movie_id bigint, credits_at timestamp_ntz"
-_MATCHES = f"{_SIGHTINGS}, credits_at timestamp_ntz"
+_EVENTS = "response_id bigint, movie_id bigint, listed_at timestamp_ntz, credits_at timestamp_ntz"
 
 
+@dataclass(frozen=True)
 class CreditMatches:
-    """Sightings of movies, the credits fetched for them, and the matches, under one root."""
+    """Sightings of movies and the credits fetched for them in time, under one root.
 
-    def __init__(self, spark: SparkSession, root: str, window: timedelta = MATCH_WINDOW):
-        self._spark = spark
-        self._root = root
-        self._window = window
-        self._sightings = SeenRows(spark, f"{root}/sightings", _SIGHTINGS)
-        self._credits = SeenRows(spark, f"{root}/credits", _CREDITS)
-        self._matches = SeenRows(spark, f"{root}/matches", _MATCHES)
+    Both streams are Spark's keyed state, so a batch touches only its own movies and periods.
+    """
 
-    def update(self, listing_responses: DataFrame, credit_responses: DataFrame) -> None:
-        """Take in the unseen part of both streams. Either side of a match may come first."""
+    spark: SparkSession
+    root: str
+    window: timedelta = MATCH_WINDOW
+    slices: int = JOIN_SLICES
+
+    def update(self, listing_responses: DataFrame, credit_responses: DataFrame) -> list[dict]:
+        """Take in the unseen part of both streams, and return Spark's report on each batch.
+
+        Either side of a match may come first.
+        """
         sightings = listing_sightings(listing_responses).select(
             "response_id", "movie_id", F.col("fetched_at").alias("listed_at")
         )
-        credits = successful(credit_responses).where(is_json_object(F.col("body")))
+        credits = successful(credit_responses).where(is_json_object(json_text(credit_responses)))
         credits = credits.select("movie_id", F.col("fetched_at").alias("credits_at"))
-        events = sightings.dropna().unionByName(credits, allowMissingColumns=True)
-        drain_batches(events, self._handle, f"{self._root}/checkpoint")
+        matches = self._in_time(sightings.dropna().dropDuplicates(), credits.dropDuplicates())
+        events = sightings.dropna().unionByName(matches, allowMissingColumns=True)
+        writer = events.writeStream.format("parquet").option("path", f"{self.root}/events")
+        return drain(self.spark, writer, f"{self.root}/checkpoint")
 
     def read(self) -> DataFrame:
         """A row per sighting and match; ``credits_at`` is null while a sighting has none."""
-        sightings = self._sightings.read()
-        return sightings.join(self._matches.read(), sightings.columns, "left")
-
-    def _handle(self, events: DataFrame, label: str) -> None:
-        is_sighting = F.col("listed_at").isNotNull()
-        with cached(events):
-            (old_sightings, new_sightings), (old_credits, new_credits) = run_together(
-                self._spark,
-                lambda: self._sightings.add(events.where(is_sighting), label),
-                lambda: self._credits.add(events.where(~is_sighting), label),
-            )
-        matches = self._in_time(new_sightings, old_credits.union(new_credits))
-        self._matches.add(matches.union(self._in_time(old_sightings, new_credits)), label)
+        events = read_if_present(self.spark, f"{self.root}/events", _EVENTS)
+        sightings = events.where(F.isnull("credits_at")).drop("credits_at").distinct()
+        return sightings.join(events.dropna(), sightings.columns, "left")
 
     def _in_time(self, sightings: DataFrame, credits: DataFrame) -> DataFrame:
         """Join on movie and period, so that a sighting meets only credits near it in time."""
@@ -63,14 +55,15 @@ class CreditMatches:
         def period(moment: str) -> Column:
             origin = F.lit("1970-01-01").cast("timestamp_ntz")
             seconds = F.timestamp_diff("SECOND", origin, F.col(moment))
-            return F.floor(seconds / self._window.total_seconds())
+            return F.floor(seconds / self.window.total_seconds())
 
         periods = F.explode(F.array(period("listed_at"), period("listed_at") + 1))
-        nearby = salted_join(
-            credits.withColumn("period", period("credits_at")),
+        nearby = join_streams(
             sightings.withColumn("period", periods),
+            credits.withColumn("period", period("credits_at")),
             ["movie_id", "period"],
-            spread_by=["credits_at"],
+            self.slices,
         )
         listed_at = F.col("listed_at")
-        return nearby.where(F.col("credits_at").between(listed_at, listed_at + self._window))
+        in_time = F.col("credits_at").between(listed_at, listed_at + self.window)
+        return nearby.where(in_time).drop("period")

@@ -1,29 +1,28 @@
-"""Loading the graph from streams of movies and edges that may arrive in any order."""
+"""Loading the graph from streams of movies and edges that may arrive in any order.
+
+The stream has no state. Rows are stored with their export time, and the graph's tables pick the
+winner when they are read. A batch shuffles only stored rows that belong to its own movies.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.model import LoaderBatch
 from callsheet.operators.gold import EDGE_KEY
-from callsheet.operators.rows import nulls_last
+from callsheet.operators.graph.cast_graph import MAX_BROADCAST_EDGES
 from callsheet.operators.skew import salted_join
-from callsheet.operators.upsert import upsert
+from callsheet.operators.upsert import latest_exports, upsert, upsert_in_order
 from callsheet.sources import schemas
 from callsheet.sources.graph_store import GraphStore
-from callsheet.sources.parquet import empty_table, read_parquet
-from callsheet.sources.scratch import cached
-from callsheet.sources.versions import VersionedFolder
+from callsheet.sources.scratch import materialize, materialize_and_count, scratch_scope
+from callsheet.sources.versions import FULL, MergedTable
 from callsheet.streaming.runs import drain_batches
 
-_VALUES = ("text", "release_date", "popularity")
-
+_EDGE = [*EDGE_KEY, "character_name", "exported_at"]
 
-def _winners(streams: LoaderBatch) -> DataFrame:
-    """The best values so far of every node and edge: the latest export, then the smallest.
 
-    A movie's key has no person id and a person's no movie id, so one stateful aggregation, and
-    one checkpoint, covers all three. It is combined map-side and keeps one row per key.
-    """
+def _changes(streams: LoaderBatch) -> DataFrame:
+    """One stream for all three tables: a movie has no person id, and a person no movie id."""
     movies = streams.movies.where(F.col("id").isNotNull())
     movies = movies.withColumnsRenamed({"id": "movie_id", "title": "text"})
     person = F.struct(F.lit(None).alias("movie_id"), F.col("actor_name").alias("text"))
@@ -31,66 +30,90 @@ def _winners(streams: LoaderBatch) -> DataFrame:
     credits = streams.edges.dropna(subset=["actor_id", "movie_id"]).select(
         F.col("actor_id").alias("person_id"), "exported_at", F.inline(F.array(person, edge))
     )
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("exported_at")
-    return (
-        movies.unionByName(credits, allowMissingColumns=True)
-        .withColumn("age", age)
-        .groupBy(EDGE_KEY)
-        .agg(F.min(nulls_last("age", *_VALUES)).alias("winner"))
-        .select(*EDGE_KEY, *(f"winner.{name}" for name in _VALUES))
-    )
+    return movies.unionByName(credits, allowMissingColumns=True)
 
 
-def _waiting_room(store: GraphStore) -> VersionedFolder:
-    return VersionedFolder(store.spark, f"{store.root}/waiting_edges")
+def _still_waiting(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A change without a person says that its movie's edges have gone into the graph."""
+    is_release = F.isnull("person_id")
+    edges = upsert_in_order(stored, changes.where(~is_release), EDGE_KEY)
+    return edges.join(changes.where(is_release).select("movie_id"), "movie_id", "left_anti")
+
+
+def _waiting_room(store: GraphStore) -> MergedTable:
+    schema = f"{schemas.GRAPH_EDGES}, exported_at timestamp_ntz"
+    return MergedTable(store.spark, f"{store.root}/waiting_edges", schema, _still_waiting)
 
 
 def waiting_edges(store: GraphStore) -> DataFrame:
     """The streamed edges whose movie has not arrived. They are kept outside the graph."""
-    for version in _waiting_room(store).current():
-        return read_parquet(store.spark, version.path, schemas.GRAPH_EDGES)
-    return empty_table(store.spark, schemas.GRAPH_EDGES)
+    return _waiting_room(store).read().drop("exported_at")
+
+
+def _of_movies(stored: DataFrame, movies: DataFrame) -> DataFrame:
+    """The stored rows of some movies. If those are few, nothing is shuffled to find them."""
+    ids, count = materialize_and_count(movies.select("movie_id").distinct())
+    if count <= int(stored.sparkSession.conf.get(*MAX_BROADCAST_EDGES)):
+        return stored.join(F.broadcast(ids), "movie_id", "left_semi")
+    return salted_join(stored, ids, "movie_id", stored.columns, "left_semi")
 
 
 def _load(changes: DataFrame, store: GraphStore, label: str) -> None:
-    """Upsert nodes, then the new and waiting edges whose movie is known; the rest wait on."""
-    no_person, no_movie = F.col("person_id").isNull(), F.col("movie_id").isNull()
-    movies = changes.where(no_person).select("movie_id", *_VALUES)
-    persons = changes.where(no_movie).select("person_id", "text")
-    fresh = changes.dropna(subset=EDGE_KEY).select(*EDGE_KEY, F.col("text").alias("character_name"))
-
-    known = movies.select("movie_id").union(store.movies.keys("id")).distinct()
-    edges = upsert(waiting_edges(store), fresh, EDGE_KEY).drop("change_type")
-    edges = salted_join(
-        edges, known.withColumn("is_known", F.lit(True)), "movie_id", ["person_id"], "left"
+    """Upsert nodes, then the edges of known movies and those that waited for a new one."""
+    room, no_person = _waiting_room(store), F.isnull("person_id")
+    movies = changes.where(no_person).withColumnRenamed("text", "title").drop("person_id")
+    persons = changes.where(F.isnull("movie_id")).select("person_id", "text", "exported_at")
+    fresh = changes.dropna(subset=EDGE_KEY).withColumnRenamed("text", "character_name").select(_EDGE)
+
+    ids = movies.select("movie_id").union(store.movies.unmerged("id"))
+    known = materialize(_of_movies(ids, fresh).distinct())
+    ready, early = (
+        salted_join(fresh, known, "movie_id", ["person_id"], how) for how in ("semi", "anti")
+    )
+    released = materialize(_of_movies(room.unmerged(*_EDGE).where(~no_person), movies))
+    store.add_batch(
+        label,
+        movies.withColumnRenamed("movie_id", "id"),
+        persons.toDF("id", "name", "exported_at"),
+        latest_exports(ready.unionByName(released), EDGE_KEY),
     )
-    with cached(edges):
-        store.add_batch(
-            label,
-            movies.toDF("id", "title", "release_date", "popularity"),
-            persons.toDF("id", "name"),
-            edges.where("is_known").drop("is_known"),
-        )
-        still_waiting = edges.where(F.col("is_known").isNull()).drop("is_known")
-        _waiting_room(store).publish(still_waiting.write.parquet, label=label)
+    releases = released.select("movie_id").distinct()
+    room.add_changes(early.unionByName(releases, allowMissingColumns=True), label)
+
 
+def _admit_after_other_loads(store: GraphStore) -> None:
+    """Load the waiting edges whose movie a batch load has brought, once per rewrite of the movies."""
+    room = _waiting_room(store)
+    rewrite = next((v.number for v in store.movies.versions.current() if v.kind == FULL), 0)
+    label = f"admitted-{rewrite}"
+    if not room.versions.last_labelled() or room.versions.has(label):
+        return
+    known = store.movies.unmerged("id").toDF("movie_id")
+    edges = materialize(salted_join(room.read(), known, "movie_id", ["person_id"], "left_semi"))
+    store.acted_in.add_changes(edges.withColumn("last_batch", F.lit(label)), label)
+    room.add_changes(edges.select("movie_id").distinct(), label)
 
-def load_graph(streams: LoaderBatch, store: GraphStore) -> None:
-    """Merge streams of movies and edges into the graph, holding each edge until its movie comes."""
 
-    def handle(changes: DataFrame, label: str) -> None:
-        # Also on a replay every row is read, because that is what commits the stream's state.
-        with cached(changes):
-            changes.count()
-            if not _waiting_room(store).has(label):
-                _load(changes, store, label)
+def load_graph(streams: LoaderBatch, store: GraphStore) -> list[dict]:
+    """Merge streams of movies and edges into the graph, holding each edge until its movie comes.
+
+    Of a node's or an edge's rows the latest export wins, then the smallest values. Returns Spark's
+    report on each batch.
+    """
+
+    def handle(rows: DataFrame, label: str) -> None:
+        if not _waiting_room(store).versions.has(label):
+            changes = materialize(latest_exports(rows, EDGE_KEY), read_with=store.spark)
+            _load(changes, store, label)
 
-    drain_batches(_winners(streams), handle, f"{store.root}/checkpoint", output_mode="update")
+    with scratch_scope():
+        _admit_after_other_loads(store)
+    return drain_batches(_changes(streams), handle, f"{store.root}/checkpoint")
 
 
 def edge_states(store: GraphStore) -> DataFrame:
     """Every edge with its ``state``: ``stored`` from the start, ``loaded`` or ``waiting``."""
     state = F.when(F.col("last_batch").isNull(), "stored").otherwise("loaded")
-    in_graph = store.acted_in.read().withColumn("state", state).drop("last_batch")
+    in_graph = store.read().acted_in.withColumn("state", state).drop("last_batch")
     waiting = waiting_edges(store).withColumn("state", F.lit("waiting"))
     return upsert(in_graph, waiting, EDGE_KEY).drop("change_type")

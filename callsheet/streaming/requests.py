@@ -8,7 +8,7 @@ from callsheet.operators.recommend.alternatives import AlternativesByName
 from callsheet.operators.recommend.endpoints import ALTERNATIVES, status_of
 from callsheet.operators.skew import salted_join
 from callsheet.sources.parquet import append, read_if_present
-from callsheet.sources.scratch import cached
+from callsheet.sources.scratch import materialize, scratch_scope
 from callsheet.streaming.runs import drain_batches
 
 _RESPONSES = (
@@ -19,32 +19,34 @@ _RESPONSES = (
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
     """One row per request answered so far; status 404 comes with an empty list."""
-    return read_if_present(spark, f"{root}/responses", _RESPONSES)
+    return read_if_present(spark, f"{root}/responses", _RESPONSES).drop("batch")
 
 
-def answer_requests(requests: DataFrame, graph: Graph, root: str) -> None:
-    """Append a response for each new request. A name asked for many times is scored once per batch.
+def answer_requests(requests: DataFrame, graph: Graph, root: str) -> list[dict]:
+    """Append a response for each new request, and return Spark's report on each batch.
 
-    A request that already has a response is skipped, which absorbs both repeats and replays.
+    The ids seen so far are Spark's keyed state. A replayed batch reads only its own folder, to skip
+    what it has already written. A name asked for many times is scored once per batch.
     """
     spark = requests.sparkSession
-    recommender = AlternativesByName(graph)
-
-    def handle(batch: DataFrame, _label: str) -> None:
-        unanswered = batch.distinct().join(read_responses(spark, root), "request_id", "left_anti")
-        with cached(unanswered):
-            answers = ALTERNATIVES.nest(recommender.rank(unanswered)).select(
-                F.col(ALTERNATIVES.name_field).alias("actor_name"), "recommendations"
-            )
-            found = F.col("recommendations")
-            answered = salted_join(unanswered, answers, "actor_name", ["request_id"], "left")
-            responses = answered.select(
-                "request_id",
-                "actor_name",
-                status_of(found).alias("status"),
-                F.coalesce(found, F.array()).alias("recommendations"),
-            )
-            append(responses, f"{root}/responses")
+
+    def handle(batch: DataFrame, label: str) -> None:
+        folder = f"{root}/responses/batch={label}"
+        written = read_if_present(spark, folder, _RESPONSES)
+        unanswered = materialize(batch, read_with=spark).join(written, "request_id", "left_anti")
+        answers = ALTERNATIVES.nest(recommender.rank(unanswered)).select(
+            F.col(ALTERNATIVES.name_field).alias("actor_name"), "recommendations"
+        )
+        found = F.col("recommendations")
+        responses = salted_join(unanswered, answers, "actor_name", ["request_id"], "left").select(
+            "request_id",
+            "actor_name",
+            status_of(found).alias("status"),
+            F.coalesce(found, F.array()).alias("recommendations"),
+        )
+        append(responses, folder)
 
     asked = ALTERNATIVES.requests(requests).select("request_id", "actor_name")
-    drain_batches(asked, handle, f"{root}/checkpoint")
+    with scratch_scope():
+        recommender = AlternativesByName(graph)
+        return drain_batches(asked.dropDuplicates(["request_id"]), handle, f"{root}/checkpoint")

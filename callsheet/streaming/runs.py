@@ -7,30 +7,63 @@ each handler must be safe to repeat.
 No job sets a watermark: a row counts however late it is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from callsheet.session import session_settings
+from callsheet.sources.scratch import scratch_scope
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all unseen input. A failure is raised to the caller."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# How many ways a stream join splits each key. A checkpoint is valid for one value only.
+JOIN_SLICES = 8
+
+# Without watermarks, keyed state grows with the data. It has to live off the heap, and a batch must
+# read and save only the keys it touches.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+
+def join_streams(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], slices: int = JOIN_SLICES
+) -> DataFrame:
+    """An inner join whose state is split, since a stream cannot know its hot keys in advance.
+
+    Each row of ``dealt`` goes to one slice of its key, and each row of ``copied`` to all of them.
+    """
+    dealt = dealt.withColumn("_slice", F.pmod(F.hash(*dealt.columns), slices))
+    copied = copied.withColumn("_slice", F.explode(F.lit(list(range(slices)))))
+    return dealt.join(copied, [*keys, "_slice"]).drop("_slice")
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> list[dict]:
+    """Process all unseen input and return Spark's report on each batch. A failure is raised."""
+    with session_settings(spark, _STATE_SETTINGS):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return query.recentProgress
 
 
 def drain_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    output_mode: str = "append",
-) -> None:
-    """Call ``handle(rows, label)`` for each micro-batch; a replayed one has the same label."""
+    stream: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: str
+) -> list[dict]:
+    """Call ``handle(rows, label)`` for each micro-batch; a replayed one has the same label.
+
+    A stream with state commits it as its rows are read, so the handler must read them all.
+    """
 
     def labelled(rows: DataFrame, batch_id: int) -> None:
-        handle(rows, f"stream-{batch_id}")
+        with scratch_scope():
+            handle(rows, f"stream-{batch_id}")
 
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(labelled), checkpoint)
+    return drain(stream.sparkSession, stream.writeStream.foreachBatch(labelled), checkpoint)

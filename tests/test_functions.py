@@ -15,7 +15,8 @@ from tests.support import frame
 def assert_maps(spark, function, cases, value_type="string"):
     cases = list(cases.items() if isinstance(cases, dict) else cases)
     values = frame(spark, [(value,) for value, _ in cases], f"value {value_type}")
-    results = [row[0] for row in values.select(function(F.col("value"))).collect()]
+    column = json_values.json_text(values, "value")
+    results = [row[0] for row in values.select(function(column)).collect()]
     assert [(value, result) for (value, _), result in zip(cases, results)] == cases
 
 

@@ -5,6 +5,7 @@ import time
 import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,16 +16,16 @@ from callsheet.plans.end_to_end import responses_to_graph
 from callsheet.queries import gold_sql
 from callsheet.sources import graph_database, schemas
 from callsheet.sources.catalog import Catalog
-from callsheet.sources.graph_store import GraphStore
+from callsheet.sources.graph_store import EmbeddingChange, GraphStore
 from callsheet.sources.versions import VersionedFolder
 from tests.support import bag, frame, graph_of, run_sql, stopped_at
 
 JULY, AUGUST = datetime(2025, 7, 1), datetime(2025, 8, 1)
 
 
-def before_writing(table, label=None):
-    def is_that_write(folder, _write, _kind=None, written_label=None):
-        return folder.path.endswith(table) and label in (None, written_label)
+def before_writing(table, label=""):
+    def is_that_write(folder, _write, _kind=None, written_label=""):
+        return folder.path.endswith(table) and written_label.startswith(label)
 
     return stopped_at(VersionedFolder, "publish", is_that_write)
 
@@ -92,6 +93,40 @@ def test_a_load_overwrites_keeps_embeddings_and_can_be_repeated(store, batch):
         assert contents(store) == expected
 
 
+def test_a_repeated_load_touches_no_file(store, batch):
+    def files():
+        return {file: file.stat().st_mtime_ns for file in Path(store.root).rglob("*")}
+
+    gold.load_batch(batch, store)
+    before = files()
+    gold.load_batch(LoaderBatch(batch.movies, batch.edges.repartition(3)), store)
+    assert files() == before
+
+
+def test_an_old_batch_loaded_over_a_newer_one_takes_effect(store, batch):
+    newer = LoaderBatch(batch.movies, batch.edges.replace("B", "Z"))
+    for each, character in ((batch, "B"), (newer, "C"), (batch, "B")):
+        gold.load_batch(each, store, compact=False)
+        assert (1, 10, character) in contents(store)[2]
+
+
+def test_a_batch_can_come_as_plain_parquet_with_other_number_types(spark, store, batch, tmp_path):
+    movies = batch.movies.selectExpr("int(id)", "title", "release_date", "double(popularity)")
+    movies.write.parquet(str(tmp_path / silver.LOADER_MOVIES))
+    batch.edges.drop("exported_at").write.parquet(str(tmp_path / silver.LOADER_EDGES))
+    gold.load_batch(silver.read_loader_batch(spark, str(tmp_path)), store)
+    assert contents(store) == (*LOADED_NODES, bag([(1, 10, "B"), (2, 10, None), (3, 11, "A")]))
+
+
+def test_replaced_embeddings_are_counted_and_can_be_restored(spark, store):
+    before = bag(store.read().persons)
+    vectors = frame(spark, [(2, [0.5]), (99, [0.5])], "person_id bigint, embedding array<float>")
+    assert store.replace_embeddings(vectors) == EmbeddingChange(published=1, withdrawn=1)
+    assert bag(store.read().persons) == bag([(1, "Old name", None), (2, "Untouched", [0.5])])
+    store.replace_embeddings(store.earlier_embeddings())
+    assert bag(store.read().persons) == before
+
+
 @pytest.mark.parametrize("table", ["movies", "acted_in"])
 def test_a_stopped_load_shows_no_new_edge_and_is_completed_by_a_restart(store, batch, table):
     with before_writing(table):
@@ -104,10 +139,16 @@ def test_a_stopped_load_shows_no_new_edge_and_is_completed_by_a_restart(store, b
 def test_a_backlog_resumes_at_the_unfinished_month(store, batch):
     with before_writing("acted_in", label="2025-08"):
         gold.load_backlog(batch, store)
-    assert gold.load_backlog(batch, store) == ["2025-08"]
-    assert gold.load_backlog(batch, store) == []
+    assert gold.load_backlog(batch, store) == gold.BacklogLoad(["2025-08"], changed=[])
+    assert gold.load_backlog(batch, store) == gold.BacklogLoad([], changed=[])
     assert contents(store)[:2] == LOADED_NODES
-    assert bag(store.acted_in.read()) == bag([(1, 10, "C", "2025-08"), (2, 10, None, None)])
+    assert bag(store.read().acted_in) == bag([(1, 10, "C", "2025-08"), (2, 10, None, None)])
+
+
+def test_late_rows_of_a_loaded_month_are_reported(store, batch, caplog):
+    gold.load_backlog(LoaderBatch(batch.movies, batch.edges.where("not actor_id <=> 3")), store)
+    assert gold.load_backlog(batch, store) == gold.BacklogLoad([], changed=["2025-07"])
+    assert "2025-07" in caplog.text
 
 
 def test_all_stages_give_the_same_graph_after_a_restart(spark, odd_dir, tmp_path):
@@ -122,10 +163,16 @@ def test_all_stages_give_the_same_graph_after_a_restart(spark, odd_dir, tmp_path
 
 
 def recording_into(folder):
-    """Stands in for a database connection: each transaction becomes a file, named by its time."""
+    """Stands in for a database connection: each transaction becomes a file, named by its time.
+
+    The first transaction with the character ``B`` meets a made-up deadlock.
+    """
 
     def run(statement, rows):
-        name = f"{time.monotonic_ns():020d}-{uuid.uuid4().hex}"
+        if any(row.get("character_name") == "B" for row in rows) and not (folder / "locked").exists():
+            (folder / "locked").touch()
+            raise RuntimeError("Deadlock detected")
+        name = f"{time.monotonic_ns():020d}-{uuid.uuid4().hex}.json"
         (folder / name).write_text(json.dumps([statement, rows]))
 
     @contextmanager
@@ -135,14 +182,21 @@ def recording_into(folder):
     return connect
 
 
-def test_a_database_gets_each_key_once_and_nodes_before_edges(batch, tmp_path):
+def test_a_database_gets_constraints_then_nodes_then_edges_despite_a_deadlock(batch, tmp_path):
     report = gold.push_to_database(batch, recording_into(tmp_path), connections=2).collect()
     step_of = {step.statement: step.step for step in report}
-    transactions = [json.loads(file.read_text()) for file in sorted(tmp_path.iterdir())]
+    transactions = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("*.json"))]
+    assert transactions[:2] == [[graph_database.key_constraint(n), []] for n in ("Movie", "Person")]
     sent = [(step_of[statement], *row.values()) for statement, rows in transactions for row in rows]
-    assert [item[0] for item in sent] == [1, 1, 2, 2, 2, 3, 3, 3]
-    assert bag(sent[5:]) == bag([(3, 1, 10, "B"), (3, 3, 11, "A"), (3, 4, 99, "A")])
-    assert [(step.row_count, step.sent) for step in report] == [(2, True), (3, True), (3, True)]
+    assert [item[0] for item in sent] == [3, 3, 4, 4, 4, 5, 5, 5]
+    assert bag(sent[5:]) == bag([(5, 1, 10, "B"), (5, 3, 11, "A"), (5, 4, 99, "A")])
+    assert [(step.row_count, step.sent) for step in report[2:]] == [(2, True), (3, True), (3, True)]
+    assert (tmp_path / "locked").exists()
+
+
+def test_any_other_database_error_fails_the_run(batch, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        gold.push_to_database(batch, recording_into(tmp_path / "absent"))
 
 
 def test_transactions_have_a_bounded_size(spark, tmp_path):

@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from callsheet.operators.graph.communities import communities
 from callsheet.operators.graph.components import connected_components
 from callsheet.operators.graph.core import core_membership
 from callsheet.operators.graph.interchangeable import interchangeable_actors
@@ -11,7 +12,7 @@ from callsheet.operators.graph.separation import degrees_of_separation
 from callsheet.queries import network, vectors
 from tests import brute_force
 from tests.odd_catalogue import tangled_casts
-from tests.support import bag, cast_graph, read_rows
+from tests.support import bag, cast_graph, read_rows, recorded_writes
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -56,8 +57,17 @@ def test_core(spark, data_dir):
 def test_exclusions_from_the_core_cascade(spark):
     casts = {movie: {movie, movie + 1, movie + 2} for movie in range(20)}
     casts |= {movie: {100, 101, 102} for movie in (100, 101, 102)}
-    members = core_membership(cast_graph(spark, casts)).where("in_core").select("person_id")
+    with recorded_writes() as writes:
+        members = core_membership(cast_graph(spark, casts)).where("in_core").select("person_id")
     assert bag(members) == bag([(100,), (101,), (102,)])
+    assert [write.rows for write in writes if write.path.exists()] == [22 + 20]
+
+
+def test_a_loop_keeps_one_table_however_many_passes_it_makes(spark):
+    with recorded_writes() as writes:
+        found = communities(cast_graph(spark, {1: [1, 2], 2: [3]}), iterations=4)
+    assert [write.path.exists() for write in writes] == [False, False, False, True]
+    assert found.count() == 3
 
 
 def test_propagated_embeddings(spark, data_dir):

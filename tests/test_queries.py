@@ -2,13 +2,16 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from callsheet.queries.listing import all_queries
-from tests.support import bag, physical_plan, run_sql
+from tests.support import bag, physical_plan, recorded_writes, run_sql
 
 QUERIES = all_queries()
+# Products of tables, and Python that takes a row at a time.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 def statement_of(name):
@@ -21,13 +24,20 @@ def statement_of(name):
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 
 
+def run_checking_plans(spark, name, data_dir):
+    """Run a query, and check the plan of its result and of every table written on the way."""
+    with recorded_writes() as writes:
+        result = QUERIES[name](spark, data_dir)
+    for plan in (physical_plan(result), *(write.plan for write in writes)):
+        assert not UNSCALABLE.search(plan)
+    return result
+
+
 def assert_agrees(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
+    result = run_checking_plans(spark, name, data_dir)
     columns, expected = run_sql(statement_of(name), data_dir)
     assert result.columns == columns
     assert bag(result) == expected
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
     return expected
 
 
@@ -46,6 +56,6 @@ def test_empty_tables(spark, empty_dir, name):
     if name in WITH_SQL:
         assert_agrees(spark, name, empty_dir)
     elif name == "load_graph_database":
-        assert [step.row_count for step in QUERIES[name](spark, empty_dir).collect()] == [0, 0, 0]
+        assert [step.row_count for step in QUERIES[name](spark, empty_dir).collect()] == [0] * 5
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert run_checking_plans(spark, name, empty_dir).collect() == []

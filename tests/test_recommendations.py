@@ -66,7 +66,9 @@ def test_neighbours_are_cut_before_names_are_dropped(spark, graph):
 
 def test_unknown_and_isolated_names_are_stored_as_not_found(spark, graph, tmp_path):
     answers = answer_names(ALTERNATIVES, graph, names(spark, "Solo", "ann"), str(tmp_path))
-    assert bag(answers) == bag([("Solo", 404, [], None), ("ann", 404, [], None)])
+    assert bag(answers.drop("response")) == bag([("Solo", 404, []), ("ann", 404, [])])
+    for answer in answers.collect():
+        assert json.loads(answer.response) == {"detail": ALTERNATIVES.not_found % answer.actor_name}
 
 
 def test_each_endpoint_has_its_own_json_response(spark, graph):

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from callsheet.concurrency import run_together
 from callsheet.operators.landed import page_records
 from callsheet.operators.upsert import upsert_in_order
 from callsheet.session import session_settings
@@ -15,7 +16,7 @@ from callsheet.sources.documents import read_documents, write_documents
 from callsheet.sources.graph_csv import export_graph, read_export
 from callsheet.sources.landing import read_landed_files
 from callsheet.sources.parquet import append
-from callsheet.sources.scratch import materialize, scratch_path
+from callsheet.sources.scratch import materialize, release, scratch_path, scratch_scope
 from callsheet.sources.versions import MergedTable, VersionedFolder, read_table, replace_table
 from tests.support import bag, frame, graph_of
 
@@ -51,10 +52,11 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
 def test_changes_apply_in_order_once_each_and_get_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "MAX_PENDING_CHANGES", 2)
     seed = frame(spark, [(0, "seed"), (1, "seed")], PAIRS)
-    table = MergedTable(spark, str(tmp_path), PAIRS, partial(upsert_in_order, keys=["id"]), seed)
+    schema, merge = f"{PAIRS}, exported_at timestamp_ntz", partial(upsert_in_order, keys=["id"])
+    table = MergedTable(spark, str(tmp_path), schema, merge, seed)
     for label, value in [("a", "z"), ("b", "y"), ("c", "x"), ("d", None), ("a", "replayed")]:
         table.add_changes(frame(spark, [(1, value)], PAIRS), label)
-    assert bag(table.read()) == bag([(0, "seed"), (1, None)])
+    assert bag(table.read()) == bag([(0, "seed", None), (1, None, None)])
     assert [v.kind for v in VersionedFolder(spark, str(tmp_path)).current()] == ["changes", "full"]
 
 
@@ -69,6 +71,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
 
 
+def test_only_tables_written_as_scratch_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs, kept = spark.read.parquet(str(tmp_path / "theirs")), materialize(spark.range(2))
+    with scratch_scope():
+        (ours,) = run_together(spark, lambda: materialize(theirs))
+        file = Path(ours.inputFiles()[0].removeprefix("file:"))
+        release(theirs, kept.select("id"))
+        assert file.exists()
+    assert not file.exists() and (theirs.count(), kept.count()) == (3, 2)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -106,6 +119,15 @@ def test_a_tree_of_landed_files_is_read_by_month(spark, tmp_path):
     assert bag(records) == bag([("2025-06", "movies_page_1.json", n, n + 1) for n in (0, 1)])
 
 
+def test_one_month_is_read_without_listing_the_others(spark, tmp_path):
+    for name in ("2025-05/movies_page_1.json", "2025-06/movies_page_2.json", "2025-06/old_1.json"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("[]")
+    (file,) = read_landed_files(spark, str(tmp_path), "2025-06").inputFiles()
+    assert file.endswith("2025-06/movies_page_2.json")
+    assert read_landed_files(spark, str(tmp_path), "2025-07").isEmpty()
+
+
 def test_csv_export_keeps_every_text_and_replaces_the_last_one(spark, tmp_path):
     texts = [None, "", " ", '"', '""', '"a"', '","', "a,b", "\\", '\\"', "\\N", "null", "#x", "\t"]
     texts += ["\n", "\r", "a\r\nb", "a\rb", " padded ", "\x00", "\ufeffa", "é😀", "x" * 9000]

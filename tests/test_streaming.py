@@ -4,6 +4,7 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callsheet.model import LoaderBatch
+from callsheet.plans.gold import load_batch
 from callsheet.queries import streams_sql
 from callsheet.sources.catalog import TABLE_SCHEMAS, Catalog
 from callsheet.sources.graph_store import GraphStore
@@ -18,7 +20,10 @@ from callsheet.sources.landing import LandingZone
 from callsheet.sources.versions import VersionedFolder
 from callsheet.streaming import bronze, co_stars, graph_load, requests, silver
 from callsheet.streaming.credit_match import CreditMatches
-from tests.support import arrow_table, bag, graph_of, run_sql, stopped_at
+from tests.support import arrow_table, bag, frame, graph_of, recorded_writes, run_sql, stopped_at
+
+JULY = datetime(2025, 7, 1)
+LONG_HISTORY = [(actor, "Name", actor // 3, "A", JULY) for actor in range(3000)]
 
 
 class Inbox:
@@ -148,8 +153,34 @@ def test_an_edge_waits_outside_the_graph_until_its_movie_comes(spark, inbox, roo
     load_graph(inbox, store)
     assert graph_load.waiting_edges(store).isEmpty()
     assert bag(graph_load.edge_states(store)) == bag([(1, 10, "Z", "loaded")])
-    assert bag(store.persons.read()) == bag([(1, "New", [0.5])])
-    assert bag(store.movies.read()) == bag([(10, "Title", None, None)])
+    assert bag(store.read().persons) == bag([(1, "New", [0.5])])
+    assert bag(store.read().movies) == bag([(10, "Title", None, None)])
+
+
+def test_a_waiting_edge_is_admitted_when_a_batch_load_brings_its_movie(spark, inbox, root):
+    store = GraphStore(spark, root)
+    inbox.deliver("movies_flattened", [])
+    inbox.deliver("acted_in_edges", [(1, "Ann", movie, "A", JULY) for movie in (10, 11)])
+    load_graph(inbox, store)
+    tables = {"movies_flattened": [(10,)], "acted_in_edges": []}
+    load_batch(LoaderBatch(*(frame(spark, tables[n], TABLE_SCHEMAS[n]) for n in tables)), store)
+    load_graph(inbox, store)
+    expected = [(1, 10, "A", "loaded"), (1, 11, "A", "waiting")]
+    assert bag(graph_load.edge_states(store)) == bag(expected)
+
+
+def test_a_small_batch_after_a_long_history_writes_only_its_own_rows(spark, inbox, root):
+    store = GraphStore(spark, root, graph_of(spark, [], [], {}))
+    inbox.deliver("movies_flattened", [(movie, "T", None, None, JULY) for movie in range(500)])
+    inbox.deliver("acted_in_edges", LONG_HISTORY)
+    load_graph(inbox, store)
+    inbox.deliver("movies_flattened", [(900, "T", None, None, JULY)])
+    inbox.deliver("acted_in_edges", [(-1, "New", 5, "A", JULY)])
+    with recorded_writes() as writes:
+        load_graph(inbox, store)
+    assert max(write.rows for write in writes) == 4
+    assert graph_load.waiting_edges(store).count() == 3 * 499
+    assert not any(write.path.exists() for write in writes if not write.path.is_relative_to(root))
 
 
 def match(inbox, matches):
@@ -158,7 +189,17 @@ def match(inbox, matches):
 
 def test_credits_match_sightings_whichever_comes_first(spark, inbox, root, replay):
     matches = CreditMatches(spark, root)
-    replay(lambda: match(inbox, matches), "listing_responses", "credit_responses")
+    unstopped = [Path(root, "checkpoint/commits/1")]
+
+    def run():
+        match(inbox, matches)
+        if unstopped and unstopped[0].exists():
+            # Without its commit record, Spark replays a batch whose output is already written.
+            for record in unstopped.pop().parent.glob("*1*"):
+                record.unlink()
+
+    replay(run, "listing_responses", "credit_responses", with_stop=False)
+    assert not unstopped
     assert bag(matches.read()) == replay.expected(streams_sql.STREAM_LISTING_CREDIT_MATCH)
 
 
@@ -185,3 +226,17 @@ def test_cast_members_pair_up_across_instalments(spark, inbox, root, replay):
     replay(lambda: co_stars.update_co_star_counts(inbox.stream(source), root), source)
     counts = co_stars.read_co_star_counts(spark, root)
     assert bag(counts) == replay.expected(streams_sql.STREAM_CO_STAR_COUNTS)
+
+
+def state_rows_touched(reports):
+    return sum(state["numRowsUpdated"] for report in reports for state in report["stateOperators"])
+
+
+def test_a_newcomer_touches_only_the_state_of_their_own_cast(spark, inbox, root):
+    inbox.deliver("acted_in_edges", LONG_HISTORY)
+    co_stars.update_co_star_counts(inbox.stream("acted_in_edges"), root)
+    inbox.deliver("acted_in_edges", [(-1, "New", 5, "A", JULY), LONG_HISTORY[0]])
+    with recorded_writes() as writes:
+        reports = co_stars.update_co_star_counts(inbox.stream("acted_in_edges"), root)
+    assert 0 < state_rows_touched(reports) < 20
+    assert {write.rows for write in writes} == {3}

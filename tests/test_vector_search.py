@@ -83,6 +83,23 @@ def test_recall_holds_for_vectors_without_any_clusters(spark):
     assert_mostly_nearest(rows, unit, 5, with_self=False)
 
 
+def test_a_few_hard_targets_among_many_easy_ones_search_deeper(spark):
+    chance = np.random.default_rng(7)
+    easy = np.eye(32)[0] + chance.normal(size=(900, 32)) / 1000
+    points = np.vstack([chance.normal(size=(900, 32)), easy]).astype(np.float32).astype(float)
+    table = frame(spark, list(enumerate(points.tolist())), VECTORS)
+    index = search.search_index(table.where("id < 906"))
+    matches = search.ranked(search.approximate_matches(table.where("id >= 880"), index, 6), 6)
+    unit = dict(enumerate(points[:906] / np.linalg.norm(points[:906], axis=1, keepdims=True)))
+    assert_mostly_nearest(matches.where("target_id < 900").collect(), unit, 6, with_self=True)
+
+
+def test_an_index_that_has_not_settled_is_an_error(spark):
+    points = np.random.default_rng(8).normal(size=(900, 8))
+    with pytest.raises(RuntimeError, match="not settled"):
+        train_index(frame(spark, list(enumerate(points.tolist())), VECTORS), max_passes=1)
+
+
 def test_cells_are_centred_on_their_members_and_settled(spark, data_dir):
     unit, rows = directions(data_dir), queries.build_vector_index(spark, data_dir).collect()
     assert sorted(row.person_id for row in rows) == sorted(unit)
