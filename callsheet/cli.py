@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from callsheet.model import Graph
 from callsheet.operators.recommend.endpoints import ENDPOINTS, STATUS_NOT_FOUND
-from callsheet.plans import embeddings, gold, ingest, serving, silver
+from callsheet.plans import embeddings, gold, ingest, serving, silver, silver_load
 from callsheet.queries.listing import all_queries
 from callsheet.session import session_builder
 from callsheet.sources import filesystem, schemas
@@ -46,10 +46,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the silver tables and the loader's batch from JSON documents."""
-    layer = silver.build_silver(spark, args.movies, args.persons, args.silver)
+    layer = silver.build_silver(spark, args.movies, args.persons, args.silver, args.plain)
     layer.export_loader_batch()
-    if args.plain_copy:
-        layer.export_plain(args.plain_copy)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,6 +56,17 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     print(gold.load_batch(batch, GraphStore(spark, args.graph)))
 
 
+def _crew(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load all four silver tables into the graph, key crew included."""
+    print(silver_load.load_silver(args.silver, GraphStore(spark, args.graph)))
+
+
+def _month(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one landed month into the graph and show what changed."""
+    store = GraphStore(spark, args.graph)
+    silver_load.load_landed_month(args.landing, args.persons, store, args.month).show()
+
+
 def _push(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the silver layer's batch into a graph database, or show what would be sent."""
     batch = silver.read_loader_batch(spark, args.silver)
@@ -117,8 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill_options.add_argument("--month", default=f"{date.today():%Y-%m}", help="yyyy-MM")
     backfill_options.add_argument("--earlier-files", help="a tree of <month>/<file>.json")
     silver_options = command(_silver, "movies", "persons", "silver")
-    silver_options.add_argument("--plain-copy", help="a new folder for the tables as plain Parquet")
+    silver_options.add_argument("--plain", action="store_true", help="as new plain Parquet folders")
     command(_gold, "silver", "graph")
+    command(_crew, "silver", "graph")
+    command(_month, "landing", "persons", "graph").add_argument("month", help="yyyy-MM")
     push_options = command(_push, "silver")
     push_options.add_argument(
         "--connect", type=pkgutil.resolve_name, help="module:function that opens a connection"

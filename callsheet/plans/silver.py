@@ -10,6 +10,7 @@ from callsheet.model import LoaderBatch
 from callsheet.operators import silver
 from callsheet.sources import schemas
 from callsheet.sources.documents import read_documents
+from callsheet.sources.parquet import read_parquet
 from callsheet.sources.scratch import cached, materialize
 from callsheet.sources.versions import read_table, replace_table
 
@@ -34,12 +35,24 @@ _SCHEMAS = {
 }
 
 
+def _write(rows: DataFrame, path: str, plain: bool) -> DataFrame:
+    if not plain:
+        return replace_table(rows, path)
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
 @dataclass(frozen=True)
 class SilverLayer:
-    """The silver tables under one folder. Each is replaced as a whole or not at all."""
+    """The silver tables under one folder. Each is replaced as a whole or not at all.
+
+    With ``plain``, each is instead written as a Parquet folder ``<folder>/<table>`` that any tool
+    can read. Such a folder cannot be replaced safely, so it must be new.
+    """
 
     spark: SparkSession
     folder: str
+    plain: bool = False
 
     def read(self, table: str) -> DataFrame:
         """One of the four tables, which may also be a plain Parquet folder."""
@@ -49,7 +62,7 @@ class SilverLayer:
         """Rebuild tables from the same documents, which are parsed only once."""
 
         def rebuild(table: str) -> None:
-            replace_table(_BUILDERS[table](documents), f"{self.folder}/{table}")
+            _write(_BUILDERS[table](documents), f"{self.folder}/{table}", self.plain)
 
         if len(tables) == 1:
             rebuild(*tables)
@@ -65,22 +78,21 @@ class SilverLayer:
             lambda: self.refresh(person_documents, PERSON_NODES),
         )
 
-    def export_plain(self, folder: str) -> None:
-        """Copy the four tables to plain Parquet folders ``<folder>/<table>``, which must be new."""
-        writes = (partial(self.read(name).write.parquet, f"{folder}/{name}") for name in _SCHEMAS)
-        run_together(self.spark, *writes)
-
     def export_loader_batch(self) -> LoaderBatch:
         """Replace the two tables that the graph loader reads, and return them."""
         tables = map(self.read, (MOVIE_NODES, PERSON_NODES, CAST_EDGES))
-        return _store_batch(silver.loader_batch(*tables), self.folder)
+        return _store_batch(silver.loader_batch(*tables), self.folder, self.plain)
 
 
 def build_silver(
-    spark: SparkSession, movie_documents_path: str, person_documents_path: str, silver_folder: str
+    spark: SparkSession,
+    movie_documents_path: str,
+    person_documents_path: str,
+    silver_folder: str,
+    plain: bool = False,
 ) -> SilverLayer:
     """Rebuild the silver layer from folders or globs of JSON documents."""
-    layer = SilverLayer(spark, silver_folder)
+    layer = SilverLayer(spark, silver_folder, plain)
     layer.refresh_all(
         read_documents(spark, movie_documents_path, schemas.MOVIE_DOCUMENTS),
         read_documents(spark, person_documents_path, schemas.PERSON_DOCUMENTS),
@@ -100,11 +112,11 @@ def documents_to_loader_batch(
     return _store_batch(batch, folder)
 
 
-def _store_batch(batch: LoaderBatch, folder: str) -> LoaderBatch:
+def _store_batch(batch: LoaderBatch, folder: str, plain: bool = False) -> LoaderBatch:
     movies, edges = run_together(
         batch.movies.sparkSession,
-        lambda: replace_table(batch.movies, f"{folder}/{LOADER_MOVIES}"),
-        lambda: replace_table(batch.edges, f"{folder}/{LOADER_EDGES}"),
+        lambda: _write(batch.movies, f"{folder}/{LOADER_MOVIES}", plain),
+        lambda: _write(batch.edges, f"{folder}/{LOADER_EDGES}", plain),
     )
     return LoaderBatch(movies, edges)
 

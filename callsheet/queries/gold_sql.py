@@ -2,12 +2,15 @@
 
 from callsheet.queries.common_sql import (
     EDGES_WITH_BOTH_ENDS,
+    KEY_CREDITS,
     KNOWN_MOVIES,
     MARK,
     NEWEST_CREDITS,
+    PAGE_RECORDS,
     SIGHTINGS,
     elements,
     integer,
+    parsed,
     string,
 )
 
@@ -168,3 +171,53 @@ WITH {EDGES_WITH_BOTH_ENDS}
 SELECT 'ACTED_IN' AS kind, person_id, movie_id, character_name AS label FROM edges
 UNION ALL SELECT 'Movie', NULL, id, title FROM graph_movies
 UNION ALL SELECT 'Person', id, NULL, name FROM graph_persons"""
+
+
+def _overwritten(batch: str, stored: str, key: str) -> str:
+    return f"""(
+  SELECT * EXCLUDE (is_old)
+  FROM (SELECT *, false AS is_old FROM ({batch}) UNION ALL SELECT *, true FROM ({stored}))
+  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY is_old) = 1)"""
+
+
+_STORED_ROLES = "SELECT person_id, movie_id, 'ACTED_IN', character_name, 1 FROM graph_acted_in"
+
+LOAD_CREW_GRAPH = f"""
+WITH {KEY_CREDITS},
+titles AS (
+  SELECT id AS movie_id, min(coalesce(title, 'Unknown Title')) AS title FROM movie_docs
+  WHERE try_cast(id AS INT) IS NOT NULL GROUP BY ALL),
+names AS (
+  SELECT id AS person_id, min(name) AS name FROM person_docs
+  WHERE try_cast(id AS INT) IS NOT NULL GROUP BY ALL),
+movies AS {_overwritten("FROM titles", "SELECT id, title FROM graph_movies", "movie_id")},
+persons AS {_overwritten("FROM names", "SELECT id, name FROM graph_persons", "person_id")},
+batch AS (
+  SELECT person_id, movie_id, rel_type, min(role_details) AS role_details, weight
+  FROM key_credits SEMI JOIN persons USING (person_id) SEMI JOIN titles USING (movie_id)
+  WHERE try_cast(person_id AS INT) IS NOT NULL GROUP BY ALL)
+FROM {_overwritten("FROM batch", _STORED_ROLES, "person_id, movie_id, rel_type")}
+LEFT JOIN persons USING (person_id) LEFT JOIN movies USING (movie_id)"""
+
+LOAD_LANDED_MONTH = f"""
+WITH {PAGE_RECORDS},
+movies AS (
+  SELECT movie_id, min(coalesce({string("record", "title")}, 'Unknown Title')) AS title
+  FROM page_records WHERE ingest_month = '2025-06' AND try_cast(movie_id AS INT) IS NOT NULL
+  GROUP BY ALL),
+entries AS (
+  SELECT movie_id, unnest({elements(parsed("body"), "$.cast")}) AS entry
+  FROM movies JOIN bronze_files ON file_name = 'credits_' || movie_id || '.json'
+  WHERE ingest_month = '2025-06'),
+roles AS (
+  SELECT try_cast({integer("entry", "id")} AS INT) AS person_id, movie_id,
+         min(coalesce({string("entry", "character")}, 'Unnamed')) AS part
+  FROM entries WHERE person_id IS NOT NULL GROUP BY ALL),
+casts AS (
+  SELECT movie_id, person_id, s.person_id IS NULL AS is_added,
+         NOT is_added AND part IS NOT NULL AND part IS DISTINCT FROM character_name AS is_changed
+  FROM roles FULL JOIN graph_acted_in s USING (person_id, movie_id))
+SELECT movie_id, title, movie_id NOT IN (SELECT id FROM graph_movies) AS is_new,
+       count(*) FILTER (is_added) AS roles_added, count(*) FILTER (is_changed) AS roles_changed,
+       count(person_id) AS cast_size
+FROM movies LEFT JOIN casts USING (movie_id) GROUP BY movie_id, title"""

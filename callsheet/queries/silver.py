@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.concurrency import run_together
-from callsheet.operators import document_audits
+from callsheet.operators import document_audits, history
 from callsheet.plans import silver
 from callsheet.plans.silver import CAST_EDGES, CREW_EDGES, MOVIE_NODES, PERSON_NODES, SilverLayer
 from callsheet.queries.inputs import export_as_json
 from callsheet.sources.catalog import TABLE_SCHEMAS, Catalog
 from callsheet.sources.documents import read_documents
 from callsheet.sources.scratch import scratch_path
+from callsheet.sources.versions import replace_table
 
 
 def _refreshed(spark: SparkSession, data_dir: str, source: str, *tables: str) -> DataFrame:
@@ -61,6 +62,12 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("table_name", "person_id", "movie_id", "rel_type", "label", "weight")
 
 
+def credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each cast and key-crew credit appeared, changed or was withdrawn."""
+    rows = history.credit_history(Catalog(spark, data_dir).read("movie_docs"))
+    return replace_table(rows, scratch_path(spark, "history"))
+
+
 def build_loader_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the graph loader's two tables from raw documents; the rows of the edge table."""
     catalog = Catalog(spark, data_dir)

@@ -72,3 +72,27 @@ SELECT person_id, count(DISTINCT movie_id) FILTER (rel_type = 'ACTED_IN') AS cas
        count(DISTINCT movie_id) FILTER (rel_type <> 'ACTED_IN') AS crew_movies,
        count(DISTINCT movie_id) AS movies
 FROM credit_links ANTI JOIN person_docs ON id = person_id GROUP BY ALL"""
+
+CREDIT_HISTORY = f"""
+WITH {KEY_CREDITS},
+versions AS (
+  SELECT *, lead(fetched_at) OVER (PARTITION BY movie_id ORDER BY fetched_at) AS next_at
+  FROM (SELECT DISTINCT id AS movie_id, fetched_at FROM movie_docs)),
+held AS (
+  SELECT movie_id, person_id, rel_type, fetched_at, next_at, min(role_details) AS role_details
+  FROM key_credits JOIN versions USING (movie_id, fetched_at)
+  WHERE person_id IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT a.*, b.role_details AS next_details
+  FROM held a LEFT JOIN held b
+    ON (b.movie_id, b.person_id, b.rel_type) = (a.movie_id, a.person_id, a.rel_type)
+    AND b.fetched_at = a.next_at),
+runs AS (
+  SELECT *, count(*) FILTER (next_details IS DISTINCT FROM role_details) OVER (
+    PARTITION BY movie_id, person_id, rel_type ORDER BY fetched_at DESC) AS run
+  FROM steps)
+SELECT movie_id, person_id, rel_type, role_details, min(fetched_at) AS valid_from,
+       arg_max_null(next_at, fetched_at) AS valid_to,
+       CASE WHEN arg_max_null(next_details, fetched_at) IS NOT NULL THEN 'changed'
+            WHEN valid_to IS NOT NULL THEN 'withdrawn' END AS end_reason
+FROM runs GROUP BY movie_id, person_id, rel_type, role_details, run"""

@@ -32,9 +32,13 @@ class Catalog:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        rows = read_parquet(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
+        rows = read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
         # Parsing a JSON body takes far longer than reading it.
         return spread(rows) if "body" in rows.columns else rows
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.file_names import credits_file_name
+from callsheet.functions.file_names import credits_file_name, is_page_file
 from callsheet.sources import filesystem, schemas
-from callsheet.sources.parquet import append, empty_table, read_if_present
+from callsheet.sources.parquet import append, empty_table, read_if_present, read_parquet
 
 
 def read_landed_files(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
@@ -31,6 +31,15 @@ def read_landed_files(spark: SparkSession, folder: str, month: str | None = None
     )
 
 
+def read_landed_month(spark: SparkSession, location: str, month: str) -> DataFrame:
+    """A month's pages and credits, from a tree of files or a ``.parquet`` table with a row each."""
+    if not location.endswith(".parquet"):
+        return read_landed_files(spark, location, month)
+    files, name = read_parquet(spark, location, schemas.LANDED_FILES), F.col("file_name")
+    is_wanted = is_page_file(name) | name.startswith("credits_")
+    return files.where((F.col("ingest_month") == month) & is_wanted)
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """Append-only tables of listing records and credits documents, partitioned by month.

@@ -27,8 +27,8 @@ def test_from_documents_to_an_answer(spark, tmp_path, capsys):
     movies.write_text(json.dumps({"id": 1, "credits": {"cast": [{"id": 1}, {"id": 2}]}}))
     persons.write_text(json.dumps([{"id": 1, "name": "Ann"}, {"id": 2, "name": "Bob"}]))
     silver, graph = tmp_path / "silver", tmp_path / "gold"
-    run(capsys, "silver", movies=movies, persons=persons, silver=silver, plain_copy=tmp_path / "copy")
-    assert spark.read.parquet(f"{tmp_path}/copy/edges_acted_in").count() == 2
+    run(capsys, "silver", "--plain", movies=movies, persons=persons, silver=silver)
+    assert spark.read.parquet(f"{silver}/edges_acted_in").count() == 2
     assert "CREATE CONSTRAINT" in run(capsys, "push", silver=silver, connect="unittest.mock:MagicMock")
     run(capsys, "gold", silver=silver, graph=graph)
     response = json.loads(run(capsys, "ask", "ego-graph", "Ann", graph=graph))

@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from callsheet.model import LoaderBatch
-from callsheet.plans import gold, silver
+from callsheet.plans import gold, silver, silver_load
 from callsheet.plans.end_to_end import responses_to_graph
 from callsheet.queries import gold_sql
 from callsheet.sources import graph_database, schemas
@@ -93,14 +93,15 @@ def test_a_load_overwrites_keeps_embeddings_and_can_be_repeated(store, batch):
         assert contents(store) == expected
 
 
-def test_a_repeated_load_touches_no_file(store, batch):
-    def files():
-        return {file: file.stat().st_mtime_ns for file in Path(store.root).rglob("*")}
+def files_of(store):
+    return {file: file.stat().st_mtime_ns for file in Path(store.root).rglob("*")}
+
 
+def test_a_repeated_load_touches_no_file(store, batch):
     gold.load_batch(batch, store)
-    before = files()
+    before = files_of(store)
     gold.load_batch(LoaderBatch(batch.movies, batch.edges.repartition(3)), store)
-    assert files() == before
+    assert files_of(store) == before
 
 
 def test_an_old_batch_loaded_over_a_newer_one_takes_effect(store, batch):
@@ -162,6 +163,46 @@ def test_all_stages_give_the_same_graph_after_a_restart(spark, odd_dir, tmp_path
     assert bag(edges) == run_sql(statement, odd_dir)[1]
 
 
+def test_silver_tables_load_with_details_and_crew_and_only_once(spark, store, batch, tmp_path):
+    crew = [{"id": person, "job": "Director"} for person in (2, 5, 6)]
+    movies = [(11, "New", 1.0, None, 7.5, 3, {"cast": [{"id": 1}], "crew": crew})]
+    layer = silver.SilverLayer(spark, str(tmp_path / "silver"), plain=True)
+    layer.refresh_all(
+        frame(spark, movies, schemas.MOVIE_DOCUMENTS),
+        frame(spark, [(1, "Renamed", None, 2.0), (5, "Eve", "Directing")], schemas.PERSON_DOCUMENTS),
+    )
+    with before_writing("acted_in"):
+        silver_load.load_silver(layer.folder, store)
+    counts = {"ACTED_IN": silver_load.EdgeCounts(1, 0), "DIRECTED": silver_load.EdgeCounts(2, 1)}
+    assert silver_load.load_silver(layer.folder, store) == counts
+    before = files_of(store)
+    assert silver_load.load_silver(layer.folder, store) == counts and files_of(store) == before
+    assert contents(store)[2] == bag([(1, 10, None), (2, 10, None), (1, 11, "Unnamed")])
+
+    gold.load_batch(batch, store)
+    stored_movies, persons, _ = store.read_in_full()
+    assert (11, "Late", None, 2.0, 7.5, 3) in bag(stored_movies)
+    assert (1, "New name", (1.0, None), "Acting", 2.0) in bag(persons)
+
+
+def test_a_rerun_of_a_month_loads_only_what_has_landed_since(spark, store, tmp_path):
+    month, persons = tmp_path / "landing/2025-06", str(tmp_path / "persons")
+    month.mkdir(parents=True)
+    frame(spark, [(3, "Cy")], schemas.PERSON_DOCUMENTS).write.parquet(persons)
+
+    def load():
+        return bag(silver_load.load_landed_month(str(month.parent), persons, store, month.name))
+
+    (month / "movies_page_1.json").write_text('[{"id": 10, "title": "A"}, {"id": 11, "title": "B"}]')
+    assert load() == bag([(10, "A", False, 0, 0, 2), (11, "B", True, 0, 0, 0)])
+    (month / "credits_10.json").write_text('{"cast": [{"id": 1}, {"id": 3}, {"id": 4}]}')
+    assert load() == bag([(10, "A", False, 2, 1, 4), (11, "B", False, 0, 0, 0)])
+    before = files_of(store)
+    assert (10, "A", False, 0, 0, 4) in load() and files_of(store) == before
+    names = dict(store.read().persons.select("id", "name").collect())
+    assert names == {1: "Old name", 2: "Untouched", 3: "Cy", 4: None}
+
+
 def recording_into(folder):
     """Stands in for a database connection: each transaction becomes a file, named by its time.
 
