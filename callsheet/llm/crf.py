@@ -57,7 +57,8 @@ class Crf:
             return rows / rows.sum(axis=1, keepdims=True)
 
         scores, steps = self.emissions(features).astype(float), _time_steps(lengths)
-        emitted, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)
+        emitted = np.exp(scores - scores.max(axis=1, keepdims=True))
+        moves = np.exp(self.transitions)
         forward = [np.eye(len(moves))[np.zeros_like(lengths)]]
         for tokens in steps:
             forward.append(normalised(forward[-1][: len(tokens)] @ moves * emitted[tokens]))
@@ -87,10 +88,8 @@ class Crf:
             excess[np.arange(len(tokens)), labels[tokens]] -= 1
             previous = np.where(np.diff(sequences, prepend=-1), 0, labels[tokens - 1])
             np.subtract.at(at_transitions, (previous, labels[tokens]), 1)
-            active = features[:, tokens].ravel()
-            at_weights = np.column_stack(
-                [np.bincount(active, np.tile(label, len(features)), len(used)) for label in excess.T]
-            )
+            active, repeated = features[:, tokens].ravel(), np.tile(excess.T, len(features))
+            at_weights = np.column_stack([np.bincount(active, row, len(used)) for row in repeated])
             parts = zip((small.weights, small.transitions), (at_weights, at_transitions), squares)
             for part, gradient, square in parts:
                 square += gradient**2

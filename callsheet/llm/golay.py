@@ -36,7 +36,7 @@ def decode(words: np.ndarray) -> np.ndarray:
 
 @functools.cache
 def _index_changes() -> np.ndarray:
-    """By syndrome, how flipping one bit can change the index. Unused places, and the first, are 0."""
+    """By syndrome, how flipping one bit can change the index. The first and unused places are 0."""
     flipped = _errors()[:, None] ^ (1 << np.arange(WORD_BITS))
     changes = np.zeros((len(flipped), _MOST_INDICES), np.int64)
     for row, reached in zip(changes, map(np.unique, decode(flipped) >> _CHECK_BITS)):

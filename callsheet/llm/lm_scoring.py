@@ -48,7 +48,8 @@ class _Tokens:
         return pc.index_in(self.distinct, tokens).fill_null(-1).to_numpy()
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values.astype(np.result_type(values, np.int64)), self.words.offsets[:-1])
+        """The total of a value per token for each text; no text is without tokens."""
+        return np.add.reduceat(values, self.words.offsets[:-1], dtype=np.result_type(values, int))
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,7 @@ def train_language_model(
 
 
 def _score_texts(batches: Batches, model: Broadcast) -> Batches:
-    """All of a score that broadcast data gives, and the ``rare`` tokens whose counts are missing."""
+    """What broadcast data gives of a score, and the ``rare`` tokens whose counts are missing."""
     frequent, symbols, network = model.value
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + _SMOOTHING), 0)
     for batch in text_slices(batches, _SLICE_BYTES):

@@ -1,4 +1,4 @@
-"""A log-bilinear language model over a fixed set of symbols, trained by noise-contrastive estimation.
+"""A log-bilinear language model over fixed symbols, trained by noise-contrastive estimation.
 
 Follows Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language
 models", 2012. Each of the two previous symbols' vectors is multiplied by its position's matrix.
@@ -57,8 +57,9 @@ class LogBilinear:
         at_predicted = pull * true_vectors - (push @ noise_vectors).reshape(predicted.shape)
         scored = np.append(targets, noise)
         at_outputs = np.vstack([pull * predicted, -(push.mT @ grouped).reshape(noise.size, -1)])
+        at_inputs = (at_predicted @ positions.T).reshape(-1, self.dimensions)
         parts = (
-            _sum_by_row(contexts, (at_predicted @ positions.T).reshape(-1, self.dimensions), len(inputs)),
+            _sum_by_row(contexts, at_inputs, len(inputs)),
             _sum_by_row(scored, at_outputs, len(outputs)),
             seen.T @ at_predicted,
             _sum_by_row(scored, np.append(pull, -push.sum(axis=1))[:, None], len(biases)),

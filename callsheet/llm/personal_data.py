@@ -27,7 +27,7 @@ _SLICE_BYTES = 2**20
 
 @dataclass(frozen=True)
 class Tagger:
-    """A field whose label 0 is outside any span; kind ``k`` begins at 2k + 1 and goes on at 2k + 2."""
+    """A field whose label 0 is outside spans; kind ``k`` begins at 2k + 1 and goes on at 2k + 2."""
 
     kinds: tuple[str, ...]
     field: Crf
@@ -56,15 +56,19 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000) -> Tagger:
     """
     sample = labelled.select(whole_text(), "spans").orderBy(F.xxhash64("text", "spans"))
     rows = sample.take(max_rows)
-    marked = [(number, *span) for number, row in enumerate(rows) for span in row.spans or () if span]
-    marked = [span for span in marked if None not in span]
+    marked = [
+        (number, *span)
+        for number, row in enumerate(rows)
+        for span in row.spans or ()
+        if span and None not in span
+    ]
     kinds = (*KINDS, *sorted({kind for _, kind, _, _ in marked} - set(KINDS)))
 
     tokens = Tokens([row.text for row in rows])
     labels = np.zeros(len(tokens.starts), np.int64)
     for number, kind, start, end in sorted(marked, key=lambda span: span[2]):
-        bounds = tokens.text_starts[number] + np.clip([start, end], 0, len(rows[number].text))
-        first, after = np.searchsorted(tokens.ends - 1, bounds[0]), np.searchsorted(tokens.starts, bounds[1])
+        low, high = tokens.text_starts[number] + np.clip([start, end], 0, len(rows[number].text))
+        first, after = tokens.ends.searchsorted(low, "right"), tokens.starts.searchsorted(high)
         if first < after and not labels[first:after].any():
             labels[first:after] = 2 * kinds.index(kind) + 2
             labels[first] -= 1
@@ -107,7 +111,7 @@ def _find(batches: Batches, shared: Broadcast, masked: bool) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         texts = batch["text"].to_pylist()
         matched = list(map(pattern_spans, texts))
-        spans = list(map(partial(_combined, kinds=tagger.kinds), texts, matched, tagger.spans(texts)))
+        spans = [_combined(*own, tagger.kinds) for own in zip(texts, matched, tagger.spans(texts))]
         columns = {
             "doc_id": batch["doc_id"],
             "pattern_spans": pa.array(matched, _SPANS),
@@ -127,7 +131,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, masked: bool = Fals
     of its first, as in ``<email>``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
+    schema = f"doc_id long, pattern_spans {SPANS}, spans {SPANS}"
     return documents.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        partial(_find, shared=shared, masked=masked),
-        f"doc_id long, pattern_spans {SPANS}, spans {SPANS}" + (", masked string" if masked else ""),
+        partial(_find, shared=shared, masked=masked), schema + (", masked string" if masked else "")
     )

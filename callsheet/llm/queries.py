@@ -79,7 +79,7 @@ def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links within its label at a cosine from 0.93, and whether it leads its group."""
+    """Each vector's links within its label at a cosine from 0.93, and if it leads its group."""
     groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

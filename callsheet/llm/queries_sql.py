@@ -7,7 +7,8 @@ WITH pages AS (
 ), lines AS (
     SELECT *, trim(line, E' \t\r' || chr(11) || chr(12)) AS bare
     FROM (
-        SELECT page, source, site_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        SELECT page, source, site_pages, unnest(parts) AS line,
+            generate_subscripts(parts, 1) AS place
         FROM (SELECT *, string_split(text, chr(10)) AS parts FROM pages)
     )
 ), judged AS (

@@ -103,7 +103,7 @@ def _with_overflow_numbers(rows: DataFrame) -> DataFrame:
 def assign_shards(documents: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Every row with its ``shard`` (a bucket) and ``overflow``, which replace columns so named.
 
-    The texts of one ``(shard, overflow)`` take at most ``max_bytes``, unless it is a single document
+    The texts of one ``(shard, overflow)`` take at most ``max_bytes``, unless it is one document
     larger than that. Placement depends only on ids and texts; a null is hashed like any value and
     takes no bytes. Repeated rows share all hash bits, so those that together exceed the limit fill
     overflow shards numbered from 0. For all other rows ``overflow`` is 0.

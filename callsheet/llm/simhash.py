@@ -103,7 +103,8 @@ def _grouped(
     node = fingerprint("text", shingle_words).alias("node")
     prints = store(documents.select(document_key(), node))
     # Copies share a fingerprint, so however many there are, they enter the join once.
-    members = prints.select("node").distinct().mapInArrow(_file_under_keys, "bucket long, node long")
+    distinct = prints.select("node").distinct()
+    members = distinct.mapInArrow(_file_under_keys, "bucket long, node long")
     tiles = into_tiles(shared_buckets(members), block_rows)
     roots = component_roots(tiles.mapInArrow(partial(_verify, max_distance=max_distance), LINKS))
     rooted = lookup(prints, roots, "node", ["key"])

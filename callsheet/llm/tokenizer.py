@@ -111,7 +111,8 @@ class Tokenizer:
             ids += draft[taken:join]
             start, taken, agrees = len(ids), join, False
             while not agrees:
-                start, end = self._next_word_end(ids, start, -1), self._next_word_end(draft, taken, 1)
+                start = self._next_word_end(ids, start, -1)
+                end = self._next_word_end(draft, taken, 1)
                 window, taken = ids[start:] + draft[taken:end], end
                 again = array("I", self.encode(self._fast.decode_bytes(window)))
                 ids[start:], agrees = again, again == window

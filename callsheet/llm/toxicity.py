@@ -77,12 +77,13 @@ def _count_texts_with_feature(batches: Batches) -> Batches:
         present = pa.table({"text": owners, "feature": hashes.view(np.int64)})
         present = present.group_by(["text", "feature"], use_threads=False).aggregate([])
         is_positive = batch["is_positive"].take(present["text"])
-        yield from present.select(["feature"]).append_column("is_positive", is_positive).to_batches()
+        yield from present.drop("text").append_column("is_positive", is_positive).to_batches()
 
 
 def _choose_cues(examples: DataFrame, prior: float, most: int) -> np.ndarray:
     """The features with the most evidence of being frequent in toxic texts only."""
-    counts = F.count_if("is_positive").alias("toxic"), F.count_if(~F.col("is_positive")).alias("any")
+    is_positive = F.col("is_positive")
+    counts = F.count_if(is_positive).alias("toxic"), F.count_if(~is_positive).alias("any")
     toxic, unlabelled = examples.agg(*counts).first()
     lift = F.col("toxic") / max(toxic, 1) / ((F.col("any") + 1) / (unlabelled + 1))
     # A neutral feature has a lift of 1, and one that only toxic texts have, 1 / prior.
@@ -108,8 +109,8 @@ def train_toxicity(
     """Learn from the ``documents`` whose ``doc_id`` is ``confirmed`` toxic, against all of them.
 
     ``prior`` is the share of documents believed to be toxic. The examples are samples, by a hash of
-    the id, of at most ``max_confirmed`` and ``max_unlabelled`` ids, and only ``max_cues`` numbers of
-    each are collected. An id counts once, by its smallest text, and a null id is no example.
+    the id, of at most ``max_confirmed`` and ``max_unlabelled`` ids, and only ``max_cues`` numbers
+    of each are collected. An id counts once, by its smallest text, and a null id is no example.
     Without confirmed examples, every text scores near 0.
     """
     if not 0 < prior < 1:

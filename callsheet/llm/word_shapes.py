@@ -69,7 +69,8 @@ class Tokens:
         kinds = np.bitwise_or.reduceat(self._classes, self.starts).astype(np.int64)
         sizes = np.where(kinds & _DIGIT, np.minimum(lengths, _LONGEST_SHAPE), lengths > 4)
         details = np.where(kinds == _SIGN, self._codes[self.starts], sizes)
-        shapes = (details << 5 | kinds << 1 | (self.starts == np.roll(self.ends, 1))).view(np.uint64)
+        touches = self.starts == np.roll(self.ends, 1)
+        shapes = (details << 5 | kinds << 1 | touches).view(np.uint64)
 
         lowered = self._codes.tobytes().lower()
         heads = np.ndarray(len(lowered) - 7, "<u8", lowered, strides=(1,))[self.starts]

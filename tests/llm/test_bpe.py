@@ -74,7 +74,8 @@ def test_only_chunks_of_several_documents_are_shared(spark):
     rows = [(n, f"{prose(n, 50)} {passage}") for n in range(3)] + [(3, prose(3, 600))]
     texts = documents(spark, rows).select(document_key(), "text")
     vocabulary = bpe._vocabulary(spark, default_tokenizer_file())
-    shared = {row.key.doc_id: row.shared for row in bpe._shared_chunks(texts, vocabulary, 128).collect()}
+    notes = bpe._shared_chunks(texts, vocabulary, 128).collect()
+    shared = {row.key.doc_id: row.shared for row in notes}
     assert shared.keys() == {0, 1, 2}
     assert len(shared[0]) >= len(bpe.content_chunks(passage.encode(), 128)) - 2
 
@@ -103,7 +104,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_the_query_digests_every_document(spark, small_dir, library):
     expected = [
-        (doc_id, len(ids) // 4, *(hashlib.sha256(part).hexdigest() for part in (ids, text.encode())))
+        (doc_id, len(ids) // 4, *(hashlib.sha256(raw).hexdigest() for raw in (ids, text.encode())))
         for doc_id, text in texts_of(small_dir)
         for ids in [expected_ids(library, text)]
     ]

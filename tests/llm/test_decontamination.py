@@ -38,7 +38,8 @@ def plain_matches(text, items):
         ours, size = by_width[width], theirs.total()
         if theirs.keys().isdisjoint(ours):
             continue
-        windows = [Counter(ours[start : start + size]) for start in range(max(len(ours) - size, 0) + 1)]
+        starts = range(max(len(ours) - size, 0) + 1)
+        windows = [Counter(ours[start : start + size]) for start in starts]
         scores = [weight_of(window & theirs) / weight_of(window | theirs) for window in windows]
         if max(scores) >= 0.8:
             matches.append((item_id, max(scores), scores.index(max(scores))))
@@ -49,7 +50,8 @@ def plain_matches(text, items):
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     rng, origin = np.random.default_rng(radius), np.uint64(0x0123456789ABCDEF)
     flips = rng.random((5000, 64)) < rng.uniform(0, 0.4, (5000, 1))
-    prints, sizes = np.packbits(flips, axis=1).view(np.uint64).ravel() ^ origin, rng.integers(1, 3, 5000)
+    prints = np.packbits(flips, axis=1).view(np.uint64).ravel() ^ origin
+    sizes = rng.integers(1, 3, 5000)
     expected = np.flatnonzero((flips.sum(axis=1) <= radius) & (sizes == 2))
     assert HammingIndex(prints, sizes).within(origin, 2, radius).tolist() == expected.tolist()
 
@@ -62,16 +64,18 @@ def test_matches_equal_those_of_every_window(spark, index_bytes):
         variants = [item, item.upper().replace(" ", ",\n“"), edited(item, n, 1), edited(item, n, 4)]
         rows += [(n, f"{prose(n, 5 * k)} {text} {prose(k, n)}") for k, text in enumerate(variants)]
         rows += [(100 + n, item.split(" ", 2)[2]), (200 + n, f"{item} {items[0][1]} {item}")]
-    items += [items[3], (50, items[3][1]), (51, "two words!"), (52, "same " * 9), (53, "?!"), (54, None)]
+    items += [items[3], *enumerate([items[3][1], "two words!", "same " * 9, "?!", None], 50)]
     rule = Overlap(index_bytes=index_bytes)
     report = contamination_report(documents(spark, rows), frame(spark, items, ITEMS), rule)
-    expected = [(n, bool(found), found) for n, text in rows for found in [plain_matches(text, items)]]
+    matches = [(doc_id, plain_matches(text, items)) for doc_id, text in rows]
+    expected = [(doc_id, bool(found), found) for doc_id, found in matches]
     assert bag(report) == bag(expected)
 
 
 def test_only_contaminated_rows_go(spark, each_plan):
     item = prose("question", 30)
-    clean = [(1, prose(1, 99)), (None, prose(2, 99)), (3, " ".join(item.split()[::-1])), *odd_rows()]
+    backwards = " ".join(reversed(item.split()))
+    clean = [(1, prose(1, 99)), (None, prose(2, 99)), (3, backwards), *odd_rows()]
     table = documents(spark, [*clean, (1, item), (None, f"{prose(3, 50_000)} {item}")])
     kept = drop_contaminated(table, frame(spark, [(None, item)], ITEMS))
     assert bag(kept) == bag(documents(spark, clean))

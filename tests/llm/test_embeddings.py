@@ -27,7 +27,8 @@ def plain_groups(rows):
     links = [
         (a, b)
         for a, b in combinations(range(len(rows)), 2)
-        if rows[a][2] == rows[b][2] and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.93
+        if rows[a][2] == rows[b][2] and len(units[a]) == len(units[b])
+        if units[a] @ units[b] >= 0.93
     ]
     ids, degrees = [row[0] for row in rows], Counter(row for link in links for row in link)
     return [(ids[n], degrees[n], group) for n, group in enumerate(smallest_reachable(ids, links))]
@@ -51,7 +52,7 @@ def test_clusters_chains_copies_and_odd_vectors(spark, block_rows):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows += [(1000 + n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(2000 + n, centre.tolist(), label) for n, label in enumerate([2, None, None])]
-    rows += [(3000, [1.0, 0.0], 1), (3000, [1.0, 0.0], 1), (None, [3e38, 1e37], 1), (None, [1.0], 1)]
+    rows += [(3000, [1.0, 0.0], 1)] * 2 + [(None, [3e38, 1e37], 1), (None, [1.0], 1)]
     table = frame(spark, rows, VECTORS)
     found = near_duplicate_vectors(table, within="label", miss_rate=1e-7, block_rows=block_rows)
     assert bag(found) == bag(plain_groups(rows))
@@ -68,5 +69,6 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 
 def test_the_query_keeps_the_first_of_each_group(spark, small_dir):
-    expected = [(*row, row[0] == row[2]) for row in plain_groups(read_rows(small_dir, "embeddings"))]
+    groups = plain_groups(read_rows(small_dir, "embeddings"))
+    expected = [(*row, row[0] == row[2]) for row in groups]
     assert bag(embedding_groups(spark, small_dir)) == bag(expected)

@@ -41,7 +41,8 @@ def test_words_and_their_hashes_follow_a_plain_split(texts):
 
 def test_slices_keep_texts_whole_and_in_order():
     texts = ["", "abc", "x" * 50, "", "de", "fgh", "ijklmnop", "q"]
-    slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 8)]
+    batch = pa.record_batch({"text": texts})
+    slices = [part["text"].to_pylist() for part in text_slices([batch], 8)]
     assert sum(slices, []) == texts
     assert all(len("".join(part[:-1])) < 8 for part in slices)
 

@@ -37,7 +37,8 @@ def test_only_oversized_buckets_split(spark, each_plan):
 
 def test_repeated_rows_fill_overflow_shards(spark):
     sizes = sizes_by_shard(assign_shards(documents(spark, [(1, "é" * 15)] * 100, 7), 100))
-    assert {shard: len(rows) for shard, rows in sizes.items()} == Counter((1, n // 3) for n in range(100))
+    expected = Counter((1, place // 3) for place in range(100))
+    assert {shard: len(rows) for shard, rows in sizes.items()} == expected
 
 
 def test_a_new_document_moves_only_those_of_its_own_shard(spark):

@@ -65,8 +65,9 @@ def test_groups_equal_those_of_all_pairs(spark, distance, block_rows):
 
 def test_exactly_one_row_of_each_group_stays(spark, each_plan):
     first, second, third = (prose(seed, 2000) for seed in range(3))
-    stay = [(2, first, "a"), (5, second, "b"), (5, prose(9, 50), "b"), (None, third, "c"), (7, "", "d")]
-    go = [(3, first.upper().replace("É", "é"), "x"), (None, first, "x"), stay[1], stay[3], (8, None, "x")]
+    stay = [(2, first, "a"), (5, second, "b"), (None, third, "c")]
+    go = [(3, first.upper().replace("É", "é"), "x"), (None, first, "x"), *stay[1:], (8, None, "x")]
+    stay += [(5, prose(9, 50), "b"), (7, "", "d")]
     table = documents(spark, go + stay)
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes

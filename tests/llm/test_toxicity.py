@@ -40,9 +40,10 @@ def test_slopes_descend_the_risk_unless_its_negative_part_is_below_zero(positive
 
     overfitted = risks(margins)[1] < 0
     assert overfitted == (positive_margin == 9)
-    slopes = [(risks(margins + nudge) - risks(margins - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(12)]
+    slopes = [(risks(margins + step) - risks(margins - step)) / 2e-6 for step in 1e-6 * np.eye(12)]
     expected = np.array(slopes) @ ([0, -1] if overfitted else [1, 1])
-    np.testing.assert_allclose(pu_learning.risk_slopes(margins, is_positive, prior), expected, atol=1e-7)
+    found = pu_learning.risk_slopes(margins, is_positive, prior)
+    np.testing.assert_allclose(found, expected, atol=1e-7)
 
 
 def test_unseen_toxic_comments_go_and_all_other_rows_stay(spark, model):
@@ -70,7 +71,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
         held_out = [row for row in scores if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in held_out]) >= 0.8
 
-    read_table(spark, medium_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    reshuffled = read_table(spark, medium_dir, "documents").repartition(3)
+    reshuffled.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(in_fold(0), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = read_table(spark, medium_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
