@@ -41,8 +41,9 @@ def credit_history(documents: DataFrame) -> DataFrame:
     )
     successors = credits.select(*_CREDIT, "version", F.lit(True).alias("goes_on"))
     reason = F.when(F.col("goes_on"), "changed").when(F.isnotnull("valid_to"), "withdrawn")
+    ends = versions.withColumnRenamed("fetched_at", "valid_to")
     return (
-        runs.join(versions.withColumnRenamed("fetched_at", "valid_to"), ["movie_id", "version"], "left")
+        runs.join(ends, ["movie_id", "version"], "left")
         .join(successors, [*_CREDIT, "version"], "left")
         .select(*_CREDIT, "role_details", "valid_from", "valid_to", reason.alias("end_reason"))
     )

@@ -35,15 +35,16 @@ def _most_credited(careers: DataFrame, targets: DataFrame, count: int) -> DataFr
 def _acted_together(graph: CastGraph, pairs: DataFrame) -> DataFrame:
     """The pairs who share a movie, found from the target's movies without listing any cast."""
     appearances = graph.edges.withColumnRenamed("person_id", "candidate_id")
-    both = salted_join(graph.roles_of(pairs), appearances, ["candidate_id", "movie_id"], ["target_id"])
+    roles = graph.roles_of(pairs)
+    both = salted_join(roles, appearances, ["candidate_id", "movie_id"], ["target_id"])
     return both.select(_PAIR).distinct()
 
 
 def backtest(graph: Graph, names: Names, cutoff: date, limit: int = RECOMMENDATIONS) -> DataFrame:
     """``(method, target_id, listed, hits, first_hit_rank)``, knowing only movies before the cutoff.
 
-    The methods are ``graph`` (shared co-stars), ``vector`` (stored embeddings) and ``baseline`` (the
-    most credited). Targets are the named persons with movies on both sides of the cutoff. A hit is
+    The methods are ``graph`` (shared co-stars), ``vector`` (stored embeddings) and ``baseline``
+    (most credits). Targets are the named persons with movies on both sides of the cutoff. A hit is
     a listed person who acts with them from then on. Movies without a valid date take no part.
     """
     cast = dated(CastGraph.of(graph.acted_in), graph.movies).materialized()

@@ -21,7 +21,8 @@ def _local_pairs(ordinary: CastGraph) -> DataFrame:
     others = ordinary.with_edges(ordinary.edges.withColumnRenamed("casts", "their_casts"))
     return (
         others.cast_of(ordinary.edges, "co_star_id")
-        .where((F.col("person_id") != F.col("co_star_id")) & ~F.arrays_overlap("casts", "their_casts"))
+        .where("person_id != co_star_id")
+        .where(~F.arrays_overlap("casts", "their_casts"))
         .select("person_id", "casts", "co_star_id", "their_casts")
         .distinct()
     )
@@ -30,7 +31,8 @@ def _local_pairs(ordinary: CastGraph) -> DataFrame:
 def _known_groups(huge: CastGraph) -> DataFrame:
     """``(person_id, their_casts, size, is_own)`` for each group that a person knows whole."""
     groups = huge.edges.groupBy("movie_id", "casts").count()
-    neighbours = groups.drop("count").join(groups.toDF("movie_id", "their_casts", "size"), "movie_id")
+    theirs = groups.toDF("movie_id", "their_casts", "size")
+    neighbours = groups.drop("count").join(theirs, "movie_id")
     members = huge.edges.where(F.col("movie_id") == F.get("casts", 0)).drop("movie_id")
     known = salted_join(members, neighbours.drop("movie_id").distinct(), ["casts"], ["person_id"])
     is_own = (F.col("casts") == F.col("their_casts")).cast("int").alias("is_own")

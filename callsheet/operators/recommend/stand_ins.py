@@ -25,7 +25,9 @@ def _open_casts() -> Column:
     return F.array_except("casts", "target_casts")
 
 
-def _acquaintances(ordinary: CastGraph, roles: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def _acquaintances(
+    ordinary: CastGraph, roles: DataFrame, members: DataFrame, key: str
+) -> DataFrame:
     """``(key, person_id, candidate, movies)``: whom members know without their ``target_id``."""
     members = members.select(key, "target_id", "person_id", _open_casts().alias("open"))
     elsewhere = ordinary.bare().movies_of(members, per=key).join(roles, _ROLE, "left_anti")
@@ -55,7 +57,10 @@ def _through_huge_casts(huge: CastGraph, huge_roles: DataFrame, colleagues: Data
             heads.select("query", any_open, "count"),
             huge_roles.select("query", already_cast, F.lit(BARRED)),
         ],
-        offers=[members.distinct(), huge.edges.select("person_id", F.array(already_cast), F.lit(1))],
+        offers=[
+            members.distinct(),
+            huge.edges.select("person_id", F.array(already_cast), F.lit(1)),
+        ],
     )
 
 

@@ -24,7 +24,7 @@ def by_collaborators(
     """Rank through shared key crew as well as co-stars, using the credit links' weights.
 
     Every movie without the target gives each of its actors the greatest weight that some other
-    collaborator of the target has on it: the cast weight for any link, and the rest for a crew link.
+    collaborator of the target has on it: the cast weight for any link, and more for a crew link.
     """
     acts = F.col("rel_type") == ACTED_IN
     credits = links.groupBy("person_id", "movie_id").agg(

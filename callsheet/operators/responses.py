@@ -38,7 +38,8 @@ def listing_sightings(responses: DataFrame) -> DataFrame:
     Columns: ``response_id``, ``fetched_at``, ``position``, ``movie_id`` (null unless a JSON
     integer) and ``released_on`` (null unless a valid date).
     """
-    shape, fields = f"struct<results: array<{record_shape(['id', 'release_date'])}>>", F.col("fields")
+    shape = f"struct<results: array<{record_shape(['id', 'release_date'])}>>"
+    fields = F.col("fields")
     elements = F.posexplode(decode(json_text(responses), shape)["results"])
     return (
         successful(responses)
@@ -65,8 +66,9 @@ def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [(row, *record) for row, body in bodies for record in _records(body.as_py() or "")]
         if found:
             rows, *columns = zip(*found)
-            parts = batch.select(_RESPONSE).take(pa.array(rows)), pa.record_batch(columns, schema=_RECORD)
-            yield pa.record_batch({name: part[name] for part in parts for name in part.column_names})
+            sources = batch.select(_RESPONSE).take(pa.array(rows))
+            records = pa.record_batch(columns, schema=_RECORD)
+            yield pa.record_batch(sources.columns + records.columns, _RESPONSE + _RECORD.names)
 
 
 def listing_records(responses: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from callsheet.sources.scratch import materialize
 # A session setting with its default: a key with more rows than this is hot.
 HOT_KEY_ROWS = ("spark.callsheet.hotKeyRows", "1000")
 # Every hot key is split. So many of the heaviest are written into the plan, up to so many more are
-# found in a broadcast table, and the rest, with under a millionth of the rows each, by a plain join.
+# found in a broadcast table, and the rest, with under a millionth of the rows each, by a join.
 LISTED_KEYS, BROADCAST_KEYS = 2**10, 2**20
 # A lookup is merely linear, so there a hot key must also fill this much of an average task.
 _LOOKUP_TASK_SHARE = 0.1

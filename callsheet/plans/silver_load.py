@@ -1,6 +1,7 @@
 """Loading the graph straight from silver tables: all four of them, or one landed month's."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -65,8 +66,10 @@ def load_silver(folder: str, store: GraphStore) -> dict[str, EdgeCounts]:
     store.add_batch(label, movies, persons, _roles(edges.where(acts)), crew=edges.where(~acts))
     store.compact()
 
-    offered, loaded = (dict(rows.groupBy("rel_type").count().collect()) for rows in (credits, edges))
-    counts = {kind: EdgeCounts(loaded.get(kind, 0), n - loaded.get(kind, 0)) for kind, n in offered.items()}
+    offered, loaded = (
+        Counter(dict(rows.groupBy("rel_type").count().collect())) for rows in (credits, edges)
+    )
+    counts = {kind: EdgeCounts(loaded[kind], offered[kind] - loaded[kind]) for kind in offered}
     logger.info("Loaded the silver edges into the graph: %s", counts)
     return counts
 
@@ -86,8 +89,8 @@ def _actors(edges: DataFrame, documents: DataFrame, stored: DataFrame) -> DataFr
     """The edges' persons under their documents' smallest name, or without any, their stored one."""
     ids = edges.select(F.col("person_id").alias("id")).distinct()
     names = documents.groupBy("id").agg(F.min("name").alias("name"))
-    undocumented = ids.join(names, "id", "left_anti").join(stored.select("id", "name"), "id", "left")
-    return ids.join(names, "id").union(undocumented)
+    undocumented = ids.join(names, "id", "left_anti")
+    return ids.join(names, "id").union(undocumented.join(stored.select("id", "name"), "id", "left"))
 
 
 def _changes_by_movie(before: Graph, movies: DataFrame, edges: DataFrame) -> DataFrame:
@@ -120,7 +123,8 @@ def load_landed_month(
     spark, before = store.spark, store.read()
     files = read_landed_month(spark, landing, month)
     read = _stage_month(files, staging or scratch_path(spark, "month")).read
-    movies, edges = _unique(read(MOVIE_NODES), NODE_KEY), _roles(_unique(read(CAST_EDGES), EDGE_KEY))
+    movies = _unique(read(MOVIE_NODES), NODE_KEY)
+    edges = _roles(_unique(read(CAST_EDGES), EDGE_KEY))
     documents = read_parquet(spark, person_documents, schemas.PERSON_DOCUMENTS)
     persons = materialize(_actors(edges, documents, before.persons))
     label = store.label_for(f"landed-{content_digest(movies, persons, edges)}")

@@ -21,7 +21,7 @@ def read_landed_files(spark: SparkSession, folder: str, month: str | None = None
     elif filesystem.exists(spark, folder) and not filesystem.exists(spark, f"{folder}/{month}"):
         return empty_table(spark, schemas.LANDED_FILES)
     else:
-        files = reader.option("pathGlobFilter", "{movies_page_,credits_}*").load(f"{folder}/{month}")
+        files = reader.load(f"{folder}/{month}", pathGlobFilter="{movies_page_,credits_}*")
     parts = F.split("path", "/")
     return files.select(
         F.element_at(parts, -1).alias("file_name"),

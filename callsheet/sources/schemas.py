@@ -52,7 +52,9 @@ BATCH_EDGES = (
 GRAPH_MOVIES = "id bigint, title string, release_date string, popularity float"
 GRAPH_PERSONS = "id bigint, name string, embedding array<float>"
 GRAPH_EDGES = "person_id bigint, movie_id bigint, character_name string"
-GRAPH_CREW = "person_id bigint, movie_id bigint, role_details string, rel_type string, weight double"
+GRAPH_CREW = (
+    "person_id bigint, movie_id bigint, role_details string, rel_type string, weight double"
+)
 GRAPH_MOVIE_DETAILS = "id bigint, vote_average float, vote_count int"
 GRAPH_PERSON_DETAILS = "id bigint, primary_role string, popularity float"
 REQUESTS = "request_id bigint, requested_at timestamp_ntz, endpoint string, actor_name string"

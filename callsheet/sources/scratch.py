@@ -87,7 +87,7 @@ def scratch_scope() -> Iterator[list[DataFrame]]:
 
 
 def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One pass of a loop: store ``step(state)``, releasing the old state and what the step stored."""
+    """One pass of a loop: store ``step(state)``, and release the old state and the step's own."""
     with scratch_scope() as tables:
         following = materialize(step(state))
         tables.pop()

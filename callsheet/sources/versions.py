@@ -58,7 +58,7 @@ class VersionedFolder:
         return folder
 
     def has(self, label: str) -> bool:
-        """Whether a write was ever completed with this label, in which ``*`` stands for anything."""
+        """Whether a write was ever completed with this label, in which ``*`` matches anything."""
         labelled = (v for v in self._attempts() if v.label and fnmatchcase(v.label, label))
         return any(map(self._is_published, labelled))
 

@@ -63,7 +63,8 @@ def _load(changes: DataFrame, store: GraphStore, label: str) -> None:
     room, no_person = _waiting_room(store), F.isnull("person_id")
     movies = changes.where(no_person).withColumnRenamed("text", "title").drop("person_id")
     persons = changes.where(F.isnull("movie_id")).select("person_id", "text", "exported_at")
-    fresh = changes.dropna(subset=EDGE_KEY).withColumnRenamed("text", "character_name").select(_EDGE)
+    fresh = changes.withColumnRenamed("text", "character_name").select(_EDGE)
+    fresh = fresh.dropna(subset=EDGE_KEY)
 
     ids = movies.select("movie_id").union(store.movies.unmerged("id"))
     known = materialize(_of_movies(ids, fresh).distinct())
@@ -82,7 +83,7 @@ def _load(changes: DataFrame, store: GraphStore, label: str) -> None:
 
 
 def _admit_after_other_loads(store: GraphStore) -> None:
-    """Load the waiting edges whose movie a batch load has brought, once per rewrite of the movies."""
+    """Load the waiting edges whose movie a batch load brought, once per rewrite of the movies."""
     room = _waiting_room(store)
     rewrite = next((v.number for v in store.movies.versions.current() if v.kind == FULL), 0)
     label = f"admitted-{rewrite}"

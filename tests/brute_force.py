@@ -54,7 +54,8 @@ def linked_scores(casts, target, crews=None):
     for movie, members in casts.items():
         links = known & teams[movie] if target not in teams[movie] else set()
         for candidate in members if links else ():
-            scores[candidate] += max((1 + (p in crews[movie]) for p in links - {candidate}), default=0)
+            weights = (2 if link in crews[movie] else 1 for link in links - {candidate})
+            scores[candidate] += max(weights, default=0)
     return +scores
 
 

@@ -29,7 +29,8 @@ def test_from_documents_to_an_answer(spark, tmp_path, capsys):
     silver, graph = tmp_path / "silver", tmp_path / "gold"
     run(capsys, "silver", "--plain", movies=movies, persons=persons, silver=silver)
     assert spark.read.parquet(f"{silver}/edges_acted_in").count() == 2
-    assert "CREATE CONSTRAINT" in run(capsys, "push", silver=silver, connect="unittest.mock:MagicMock")
+    pushed = run(capsys, "push", silver=silver, connect="unittest.mock:MagicMock")
+    assert "CREATE CONSTRAINT" in pushed
     run(capsys, "gold", silver=silver, graph=graph)
     response = json.loads(run(capsys, "ask", "ego-graph", "Ann", graph=graph))
     assert response["ego_network"] == [{"movie_title": "Unknown Title", "co_actors": ["Bob"]}]

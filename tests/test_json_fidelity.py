@@ -62,15 +62,18 @@ def test_records_land_character_for_character(plain_session, tmp_path):
         (lambda session: responses.newest_credits(credits(session)), 1),
         (lambda session: bronze_audits.pending_credits(page_file(session), credits(session)), 2),
         (lambda session: bronze_audits.page_gaps(listing(session)), 0),
-        (lambda session: bronze_audits.file_verdicts(page_file(session)).where("verdict = 'ok'"), 1),
+        (lambda session: bronze_audits.file_verdicts(page_file(session)).where("verdict='ok'"), 1),
     ],
 )
 def test_a_repeated_key_is_valid_on_any_session(plain_session, read, rows):
     assert read(plain_session).count() == rows
 
 
+PIECES = [*"{}[],: 1", '"results":[', '"results":1', '"a":', "{}", "NaN", "]}"]
+
+
 @settings(max_examples=3000, deadline=None)
-@given(st.lists(st.sampled_from([*"{}[],: 1", '"results":[', '"results":1', '"a":', "{}", "NaN", "]}"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_slices_agree_with_a_whole_parse(pieces):
     text = '{"results":[{}' + "".join(pieces)
     try:

@@ -167,9 +167,10 @@ def test_silver_tables_load_with_details_and_crew_and_only_once(spark, store, ba
     crew = [{"id": person, "job": "Director"} for person in (2, 5, 6)]
     movies = [(11, "New", 1.0, None, 7.5, 3, {"cast": [{"id": 1}], "crew": crew})]
     layer = silver.SilverLayer(spark, str(tmp_path / "silver"), plain=True)
+    persons = [(1, "Renamed", None, 2.0), (5, "Eve", "Directing")]
     layer.refresh_all(
         frame(spark, movies, schemas.MOVIE_DOCUMENTS),
-        frame(spark, [(1, "Renamed", None, 2.0), (5, "Eve", "Directing")], schemas.PERSON_DOCUMENTS),
+        frame(spark, persons, schemas.PERSON_DOCUMENTS),
     )
     with before_writing("acted_in"):
         silver_load.load_silver(layer.folder, store)
@@ -193,7 +194,8 @@ def test_a_rerun_of_a_month_loads_only_what_has_landed_since(spark, store, tmp_p
     def load():
         return bag(silver_load.load_landed_month(str(month.parent), persons, store, month.name))
 
-    (month / "movies_page_1.json").write_text('[{"id": 10, "title": "A"}, {"id": 11, "title": "B"}]')
+    page = '[{"id": 10, "title": "A"}, {"id": 11, "title": "B"}]'
+    (month / "movies_page_1.json").write_text(page)
     assert load() == bag([(10, "A", False, 0, 0, 2), (11, "B", True, 0, 0, 0)])
     (month / "credits_10.json").write_text('{"cast": [{"id": 1}, {"id": 3}, {"id": 4}]}')
     assert load() == bag([(10, "A", False, 2, 1, 4), (11, "B", False, 0, 0, 0)])
@@ -210,7 +212,8 @@ def recording_into(folder):
     """
 
     def run(statement, rows):
-        if any(row.get("character_name") == "B" for row in rows) and not (folder / "locked").exists():
+        is_contended = any(row.get("character_name") == "B" for row in rows)
+        if is_contended and not (folder / "locked").exists():
             (folder / "locked").touch()
             raise RuntimeError("Deadlock detected")
         name = f"{time.monotonic_ns():020d}-{uuid.uuid4().hex}.json"
