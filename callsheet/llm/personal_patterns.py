@@ -8,6 +8,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_MAIL_SIGNS = (re.compile(r"(?i)@|\bat\b"), re.compile(r"(?i)\.|\bdot\b"))
 _DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -28,7 +29,13 @@ def _is_address(quad: str) -> bool:
 
 
 def is_possible(kind: str, value: str) -> bool:
-    """False for a card with a wrong check digit, and for a dotted address with a part over 255."""
+    """Whether a value passes its kind's check.
+
+    An email needs an at sign and a dot, which may be spelled out, a card the right check digit, and
+    a dotted address no part over 255.
+    """
+    if kind == "email":
+        return all(sign.search(value) for sign in _MAIL_SIGNS)
     if kind == "card":
         return passes_luhn(_NOT_DIGITS.sub("", value))
     return kind != "ip" or not _DOTTED_QUAD.fullmatch(value) or _is_address(value)
