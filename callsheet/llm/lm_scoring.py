@@ -27,6 +27,7 @@ from callsheet.operators.skew import salted_join
 END = b"END"
 _SMOOTHING = 0.5
 _ENDINGS = 2**16
+_SHORT_TOKEN_BYTES = 48
 # Looking tokens up costs a pass over the frequent ones, so slices are larger here than elsewhere.
 _SLICE_BYTES = 2**21
 
@@ -146,9 +147,9 @@ def train_language_model(
     """Count every token of every row, and train the network once on each.
 
     The rows are dealt into ``rounds``, after each of which the tasks' networks are averaged. A null
-    text is empty, and a repeated row counts again. The counts of tokens that make up more than one
-    in ``max_frequent_tokens`` are broadcast for scoring, so there are fewer than that many; all
-    other counts are joined.
+    text is empty, and a repeated row counts again. The counts of short tokens that make up more
+    than one in ``max_frequent_tokens`` are broadcast for scoring, so there are fewer than that
+    many; all other counts are joined.
     """
     texts = documents.select("doc_id", whole_text())
     counts = store(
@@ -159,7 +160,8 @@ def train_language_model(
     )
     endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     n_tokens, n_distinct = (int(column.to_numpy().sum()) for column in endings.columns[1:])
-    frequent = counts.where(F.col("count") > n_tokens // max_frequent_tokens).toArrow()
+    is_frequent = F.col("count") > n_tokens // max_frequent_tokens
+    frequent = counts.where(is_frequent & (F.octet_length("token") <= _SHORT_TOKEN_BYTES)).toArrow()
     frequent = pa.record_batch([part.combine_chunks() for part in frequent], frequent.column_names)
 
     alphabet = _choose_symbols(frequent, endings, symbols)
