@@ -60,7 +60,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000) -> Tagger:
         (number, *span)
         for number, row in enumerate(rows)
         for span in row.spans or ()
-        if span and None not in span
+        if span and None not in tuple(span)
     ]
     kinds = (*KINDS, *sorted({kind for _, kind, _, _ in marked} - set(KINDS)))
 
