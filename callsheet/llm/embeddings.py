@@ -3,121 +3,38 @@
 Equal vectors are first reduced to one weighted node. Each table files a node under the signs of
 its projections on random hyperplanes. Only nodes that share a bucket have their vectors fetched,
 and a pair is verified and counted in the first table where it meets, so no pair is shuffled.
+
+A large group of near copies would still cost the square of its size. But vectors within half the
+threshold's angle of one centre all link with each other. They form a *clique*, which is counted by
+its size and compared only with outsiders. Any other node is a clique of its own.
 """
 
-import functools
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.functions.vectors import unit_length
 from callsheet.llm.batches import Batches
-from callsheet.llm.components import LINKS, Pairs, component_roots, spanning_links
+from callsheet.llm.components import LINKS, component_roots
 from callsheet.llm.grouping import lookup, store, store_and_count, with_group_totals
-from callsheet.llm.hashing import mix
-from callsheet.llm.tiles import BLOCK_ROWS, into_tiles, shared_buckets, tile_pairs, whole_tiles
-
-_TABLE_BITS = 12
-_LEAST_SIGN_BITS = 12
-_NUMBERS_IN_MEMORY = 2**19
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows padded with zeros, each scaled by a power of two to avoid overflow."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
-
-
-def _in_parts(rows: np.ndarray, width: int) -> list[np.ndarray]:
-    return np.array_split(rows, 1 + len(rows) * width // _NUMBERS_IN_MEMORY)
-
-
-@functools.lru_cache(maxsize=2)
-def _hyperplanes(dimensions: int, count: int) -> np.ndarray:
-    # Drawn row by row, so padding a vector with zeros does not change its projections.
-    return np.random.default_rng(0).standard_normal((dimensions, count))
-
-
-@dataclass(frozen=True)
-class SignHashing:
-    """``tables`` hash tables of ``bits`` hyperplanes each, for cosines from ``threshold``."""
-
-    threshold: float
-    bits: int
-    tables: int
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, miss_rate: float) -> "SignHashing":
-        """Enough bits to keep chance meetings rare, and enough tables to keep the miss rate."""
-        same_side = 1 - math.acos(threshold) / math.pi
-        for bits in range(max(vectors.bit_length(), _LEAST_SIGN_BITS), 0, -1):
-            missed = 1 - same_side**bits
-            tables = math.ceil(math.log(miss_rate, missed)) if missed else 1
-            if tables <= 2**_TABLE_BITS:
-                break
-        return cls(threshold, bits, tables)
-
-    def signatures(self, matrix: np.ndarray) -> np.ndarray:
-        """A row per table with each vector's sign bits."""
-        planes = _hyperplanes(matrix.shape[1], self.tables * self.bits)
-        place_values = 1 << np.arange(self.bits)
-        parts = (
-            (part @ planes > 0).reshape(len(part), self.tables, self.bits) @ place_values
-            for part in _in_parts(matrix, planes.shape[1])
-        )
-        return np.ascontiguousarray(np.concatenate(list(parts)).T)
-
-    def file(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """``(bucket, node)`` per table. The low bits of a bucket are the table's number."""
-        for batch in batches:
-            scopes = batch["scope"].to_numpy()
-            for table, signs in enumerate(self.signatures(_matrix(batch["vector"]))):
-                buckets = mix(scopes ^ signs).view(np.int64) << _TABLE_BITS | table
-                yield pa.record_batch({"bucket": buckets, "node": batch["node"]})
-
-    def _first_meetings(self, tiles: pa.RecordBatch, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """The pairs of rows, one per line, that share no bucket of an earlier table."""
-        signatures, scopes = self.signatures(matrix), tiles["scope"].to_numpy()
-        tables = tiles["bucket"].to_numpy() % 2**_TABLE_BITS
-        for left, right in tile_pairs(tiles):
-            met = []
-            for table, signs in enumerate(signatures):
-                same, here = signs[left] == signs[right], tables[left] == table
-                met.append(np.column_stack([left[same & here], right[same & here]]))
-                left, right = left[~(same | here)], right[~(same | here)]
-                if not len(left):
-                    break
-            pairs = np.concatenate(met)
-            yield from _in_parts(pairs[np.equal(*scopes[pairs.T])], matrix.shape[1])
-
-    def _links(self, tiles: pa.RecordBatch, linked: np.ndarray) -> Iterator[Pairs]:
-        """The linked nodes, adding to ``linked`` how many vectors each row links with."""
-        matrix = _matrix(tiles["vector"])
-        norms = np.linalg.norm(matrix, axis=1)
-        nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
-        for pairs in self._first_meetings(tiles, matrix):
-            cosines = np.einsum("ij,ij->i", *matrix[pairs.T]) / norms[pairs].prod(axis=1)
-            left, right = pairs[cosines >= self.threshold].T
-            np.add.at(linked, left, copies[right])
-            np.add.at(linked, right, copies[left])
-            if len(left):
-                yield nodes[left], nodes[right]
-
-    def verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """``(node, root, linked)``: links that span the matches, and rows that count them."""
-        for tiles in whole_tiles(batches):
-            linked = np.zeros(len(tiles), np.int64)
-            links = spanning_links(self._links(tiles, linked))
-            yield pa.record_batch({**links, "linked": np.zeros_like(links["node"])})
-            nodes = tiles["node"].filter(linked > 0)
-            yield pa.record_batch({"node": nodes, "root": nodes, "linked": linked[linked > 0]})
+from callsheet.llm.sign_hashing import SignHashing, as_padded_matrix, in_parts
+from callsheet.llm.tiles import BLOCK_ROWS, into_tiles
+from callsheet.operators.vectors.kernels import unit_rows
+from callsheet.sources.scratch import release
+
+# Centres are sought in the largest buckets with at least this many nodes. Neither number changes
+# which pairs can be found: a group without a centre is compared in tiles.
+_CROWDED_NODES, _MOST_CENTRES = 32, 1024
+# Keeps rounding from admitting a vector that lies just outside a clique.
+_COSINE_SLACK = 1e-9
+_MEMBERS = "node long, clique long, bucket long"
 
 
 def _comparable(vector: Column) -> Column:
@@ -125,6 +42,76 @@ def _comparable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _centres(nodes: DataFrame, hashing: SignHashing) -> dict[int, np.ndarray]:
+    """By scope, the mean directions of one table's most crowded buckets, the largest first."""
+    members = store(nodes.mapInArrow(replace(hashing, tables=1).file, _MEMBERS))
+    sizes = members.groupBy("bucket").count().where(F.col("count") >= _CROWDED_NODES)
+    crowded = sizes.orderBy(F.desc("count"), "bucket").limit(_MOST_CENTRES)
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
+    sums = (
+        nodes.join(members.join(F.broadcast(crowded), "bucket"), "node")
+        .select("count", "bucket", "scope", F.posexplode(unit_length(F.col("vector"))))
+        .groupBy("count", "bucket", "scope", "pos")
+        .agg(F.zeroifnull(F.sum("col")).alias("total"))
+        .groupBy("count", "bucket", "scope")
+        .agg(in_order.alias("direction"))
+        .collect()
+    )
+    release(members)
+    by_scope = defaultdict(list)
+    for bucket in sorted(sums, reverse=True):
+        by_scope[bucket.scope].append(bucket.direction)
+    return {scope: unit_rows(np.array(directions)) for scope, directions in by_scope.items()}
+
+
+def _join_cliques(batches: Batches, centres: Broadcast, threshold: float) -> Batches:
+    """Move each node to the first centre that is close enough. Such cliques are negative."""
+    least_cosine = math.cos(math.acos(threshold) / 2) + _COSINE_SLACK
+    for batch in batches:
+        directions = unit_rows(as_padded_matrix(batch["vector"]))
+        scopes, cliques, first = batch["scope"].to_numpy(), np.array(batch["clique"]), -1
+        for scope, own in centres.value.items():
+            for rows in filter(len, in_parts(np.flatnonzero(scopes == scope), len(own))):
+                inside = directions[rows, : own.shape[1]] @ own.T >= least_cosine
+                found = inside.any(axis=1)
+                cliques[rows[found]] = first - inside.argmax(axis=1)[found]
+            first -= len(own)
+        yield batch.set_column(batch.column_names.index("clique"), "clique", pa.array(cliques))
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several cliques. A bucket's heaviest clique is its core."""
+    spread = {"keys": ["bucket"], "spread_by": ["node"]}
+    standing = F.when(F.col("clique") < 0, -F.col("clique")).otherwise(F.col("node") + 2**32)
+    extremes = {"first": (F.min, standing), "last": (F.max, standing)}
+    mixed = with_group_totals(members, totals=extremes, having=F.expr("first < last"), **spread)
+    mixed = store(mixed.select("bucket", "node", (standing == F.col("first")).alias("in_core")))
+    sizes = {"bucket_rows": (F.sum, F.lit(1)), "core_rows": (F.sum, F.col("in_core").cast("int"))}
+    return with_group_totals(mixed, totals=sizes, **spread)
+
+
+def _linked_nodes(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFrame:
+    """Each node's ``n_links``, and the ``root`` that it shares with all nodes it reaches."""
+    centres = nodes.sparkSession.sparkContext.broadcast(_centres(nodes, hashing))
+    join_cliques = partial(_join_cliques, centres=centres, threshold=hashing.threshold)
+    nodes = store(nodes.mapInArrow(join_cliques, nodes.schema))
+    vectors = nodes.select("node", "clique", "scope", "vector", "copies")
+    members = store(vectors.mapInArrow(hashing.file, _MEMBERS))
+    tiles = into_tiles(_mixed_buckets(members).join(vectors, "node"), block_rows)
+    release(members)
+    found = store(tiles.mapInArrow(hashing.verify, f"{LINKS}, linked long"))
+
+    roots = component_roots(found.where("node != root")).toDF("clique", "root")
+    cliques = nodes.groupBy("clique").agg(F.sum("copies").alias("vectors"))
+    outside = found.groupBy("node").agg(F.sum("linked").alias("linked"))
+    return (
+        lookup(nodes.drop("vector"), cliques.join(roots, "clique", "left"), "clique", ["node"])
+        .join(outside, "node", "left")
+        .withColumn("n_links", F.col("vectors") - 1 + F.zeroifnull("linked"))
+        .select("digest", "first_id", "n_links", F.coalesce("root", "clique").alias("root"))
+    )
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -159,22 +146,12 @@ def near_duplicate_vectors(
         .withColumnRenamed("min(vec_id)", "first_id")
         .withColumn("node", F.monotonically_increasing_id())
     )
-
     hashing = SignHashing.sized_for(count, threshold, miss_rate)
-    vectors = nodes.select("node", "scope", "vector", "copies")
-    members = store(vectors.mapInArrow(hashing.file, "bucket long, node long"))
-    tiles = into_tiles(shared_buckets(members).join(vectors, "node"), block_rows)
-    found = store(tiles.mapInArrow(hashing.verify, f"{LINKS}, linked long"))
-
-    rooted = store(
-        nodes.select("node", "digest", "copies", "first_id")
-        .join(found.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left")
-        .join(component_roots(found.where("node != root")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    named = with_group_totals(rooted, ["root"], ["node"], {"component_id": (F.min, "first_id")})
+    linked = store(_linked_nodes(nodes.withColumn("clique", F.col("node")), hashing, block_rows))
+    release(nodes)
+    named = with_group_totals(linked, ["root"], ["digest"], {"component_id": (F.min, "first_id")})
     return lookup(rows.select("vec_id", "digest"), named, "digest", ["vec_id"]).select(
         "vec_id",
-        F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("linked")).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     )

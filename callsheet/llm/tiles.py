@@ -23,20 +23,31 @@ _PAIRS_IN_MEMORY = 2**16
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The ``(bucket, node)`` rows of buckets with several nodes, with their ``bucket_rows``."""
+    """The ``(bucket, node)`` rows of buckets with several nodes, ready for :func:`into_tiles`."""
     size = {"bucket_rows": (F.sum, F.lit(1))}
-    return with_group_totals(members, ["bucket"], ["node"], size, F.col("bucket_rows") > 1)
+    shared = with_group_totals(members, ["bucket"], ["node"], size, F.col("bucket_rows") > 1)
+    return shared.withColumns({"in_core": F.lit(False), "core_rows": F.lit(0)})
 
 
 def into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Copy each row of :func:`shared_buckets` to its tiles, and spread those over the tasks."""
-    blocks = F.ceil(F.col("bucket_rows") / block_rows)
-    block, partner = F.pmod(F.xxhash64("node"), blocks), F.col("partner")
+    """Copy each ``(bucket, node)`` row to its tiles, and spread those over the tasks.
+
+    Of a bucket's ``bucket_rows``, ``core_rows`` are ``in_core`` and need no comparing with each
+    other. A core too large for one block gets blocks of its own, which meet only the others.
+    """
+    apart = F.when(F.col("core_rows") > block_rows, F.col("core_rows")).otherwise(0)
+    core_blocks = F.ceil(apart / block_rows)
+    other_blocks = F.ceil((F.col("bucket_rows") - apart) / block_rows)
+    is_apart, blocks = F.col("in_core") & (apart > 0), other_blocks + core_blocks
+    draw, partner = F.xxhash64("node"), F.col("partner")
+    block = F.when(is_apart, other_blocks + F.pmod(draw, core_blocks))
+    block = block.otherwise(F.pmod(draw, other_blocks))
+    partners = F.sequence(F.lit(0), F.when(is_apart, other_blocks).otherwise(blocks) - 1)
     return (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.withColumn("partner", F.explode(partners))
         .withColumn("tile", F.least(block, partner) * blocks + F.greatest(block, partner))
         .withColumn("side", F.signum(block - partner).cast("byte"))
-        .drop("partner", "bucket_rows")
+        .drop("partner", "bucket_rows", "core_rows", "in_core")
         .repartition(shuffle_partitions(members), *_TILE)
         .sortWithinPartitions(*_TILE, "side")
     )

@@ -10,7 +10,7 @@ import pytest
 from callsheet.llm.embeddings import near_duplicate_vectors
 from callsheet.llm.queries import embedding_groups
 from tests.llm.support import smallest_reachable
-from tests.support import bag, frame, read_rows
+from tests.support import bag, frame, read_rows, recorded_writes
 
 VECTORS = "vec_id bigint, embedding array<float>, label int, node int, bucket int, vector int"
 
@@ -58,6 +58,23 @@ def test_clusters_chains_copies_and_odd_vectors(spark, block_rows):
     assert bag(found) == bag(plain_groups(rows))
 
 
+def test_a_large_group_of_near_copies_with_a_fringe(spark):
+    rng, centre = np.random.default_rng(2), np.eye(32)[0]
+    cosines = [0.999] * 500 + rng.uniform(0.9, 0.99, 100).tolist()
+    rows = [(n, turned(centre, c, rng).tolist(), n % 4 // 3) for n, c in enumerate(cosines)]
+    rows += rows[::7]
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS), 0.93, "label", 1e-7, block_rows=16)
+    assert bag(found) == bag(plain_groups(rows))
+
+
+def test_near_copies_are_counted_without_being_compared(spark):
+    noise = "transform(sequence(1, 32), n -> float(1 + xxhash64(id, n) / 1e20)) AS embedding"
+    with recorded_writes() as writes:
+        found = near_duplicate_vectors(spark.range(20_000).selectExpr("id AS vec_id", noise))
+    assert bag(found.drop("vec_id")) == {(19_999, 0): 20_000}
+    assert [write.rows for write in writes if "MapInArrow verify" in write.plan] == [0]
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     rng, rows = np.random.default_rng(1), []
     for pair, vector in enumerate(rng.normal(size=(1000, 64))):

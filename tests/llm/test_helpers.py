@@ -73,16 +73,26 @@ def test_attaching_notes_keeps_every_row_once(spark, each_plan):
     assert bag(attach(rows, notes, "k")) == bag(expected)
 
 
+def pairs_in(tiles):
+    (batch,) = tiles.toArrow().combine_chunks().to_batches()
+    assert max(Counter(batch["tile"].to_pylist()).values()) < 50
+    nodes = batch["node"].to_numpy()
+    pairs = np.hstack([np.sort(nodes[np.array(rows)], axis=0) for rows in tile_pairs(batch)])
+    return sorted(map(tuple, pairs.T.tolist()))
+
+
 def test_tiles_pair_any_two_members_of_a_bucket_exactly_once(spark):
     buckets = {1: range(100), 2: range(200, 203), 3: [300]}
     members = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
     tiles = into_tiles(shared_buckets(frame(spark, members, "bucket long, node long")), 16)
-    (batch,) = tiles.toArrow().combine_chunks().to_batches()
-    nodes = batch["node"].to_numpy()
-    pairs = np.hstack([np.sort(nodes[np.array(rows)], axis=0) for rows in tile_pairs(batch)])
     expected = [pair for nodes in buckets.values() for pair in itertools.combinations(nodes, 2)]
-    assert sorted(map(tuple, pairs.T.tolist())) == expected
-    assert max(Counter(batch["tile"].to_pylist()).values()) < 50
+    assert pairs_in(tiles) == expected
+
+
+def test_a_large_core_is_paired_only_with_the_rest_of_its_bucket(spark):
+    columns = ("1L bucket", "id node", "id >= 20 in_core", "100 bucket_rows", "80 core_rows")
+    expected = [pair for pair in itertools.combinations(range(100), 2) if pair[0] < 20]
+    assert pairs_in(into_tiles(spark.range(100).selectExpr(*columns), 16)) == expected
 
 
 def test_components_of_a_chain_a_star_and_a_tangle_over_many_tasks(spark):
