@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.llm.grouping import broadcast_if_few, store, store_and_count
+from callsheet.llm.grouping import broadcast_if_few, shuffle_partitions, store, store_and_count
 from callsheet.sources.parquet import read_parquet
 from callsheet.sources.scratch import release
 
@@ -135,5 +135,8 @@ def assign_shards(documents: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Dat
 def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard under a new folder, and return the table they form."""
     placed, shard = assign_shards(documents, max_bytes), ("shard", "overflow")
-    placed.repartition(*shard).write.partitionBy(*shard).parquet(path)
+    # Hashing the shards would give some tasks several and others none. Their prefixes are even.
+    depth, tasks = F.length(F.bin("shard")) - 1, shuffle_partitions(documents)
+    task = F.pmod(F.floor(F.col("shard") / F.pow(2, depth) * tasks) + F.col("overflow"), tasks)
+    placed.repartitionById(tasks, task.cast("int")).write.partitionBy(*shard).parquet(path)
     return read_parquet(documents.sparkSession, path, placed.schema)
