@@ -16,7 +16,7 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 def content_digests(tables: Sequence[DataFrame], by: Column) -> dict:
     """For each of the few values of ``by``, a digest of its rows that ignores their order."""
-    hashes = (rows.select(by, F.xxhash64(F.to_json(F.struct("*")))) for rows in tables)
+    hashes = (rows.select(by, F.xxhash64(nulls_last(*rows.columns))) for rows in tables)
     totals = stack(hashes).toDF("key", "hash").groupBy("key")
     totals = totals.agg(F.sum(F.col("hash").cast("decimal(28)"))).collect()
     return {key: f"{int(total) % 2**64:016x}" for key, total in totals}
