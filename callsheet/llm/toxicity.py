@@ -98,6 +98,23 @@ def _choose_cues(examples: DataFrame, prior: float, most: int) -> np.ndarray:
     return np.array([cue.feature for cue in cues], np.int64).view(np.uint64)
 
 
+def _gather(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' cue strengths and classes, in a fixed order. Zeros do not travel."""
+
+    def present_cues(texts: pa.Array) -> pa.Array:
+        strengths = _cue_strengths(texts, cues)
+        rows, columns = np.nonzero(strengths)
+        offsets = rows.searchsorted(np.arange(len(texts) + 1))
+        return pa.MapArray.from_arrays(offsets, columns, strengths[rows, columns])
+
+    present = map_texts(present_cues, "text", "map<long, float>").alias("cues")
+    rows = sorted(examples.select("doc_id", "is_positive", present).collect())
+    strengths = np.zeros((len(rows), len(cues)), np.float32)
+    for own, row in zip(strengths, rows):
+        own[list(row.cues)] = list(row.cues.values())
+    return strengths, np.array([row.is_positive for row in rows], bool)
+
+
 def train_toxicity(
     documents: DataFrame,
     confirmed: DataFrame,
@@ -109,7 +126,7 @@ def train_toxicity(
     """Learn from the ``documents`` whose ``doc_id`` is ``confirmed`` toxic, against all of them.
 
     ``prior`` is the share of documents believed to be toxic. The examples are samples, by a hash of
-    the id, of at most ``max_confirmed`` and ``max_unlabelled`` ids, and only ``max_cues`` numbers
+    the id, of at most ``max_confirmed`` and ``max_unlabelled`` ids, and up to ``max_cues`` numbers
     of each are collected. An id counts once, by its smallest text, and a null id is no example.
     Without confirmed examples, every text scores near 0.
     """
@@ -124,17 +141,9 @@ def train_toxicity(
         .agg(F.min("text").alias("text"))
     )
     cues = _choose_cues(examples, prior, max_cues)
-
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in _cue_strengths(texts, cues)], pa.binary())
-
-    table = examples.withColumn("text", map_texts(packed, "text", "binary")).toArrow()
+    strengths, is_positive = _gather(examples, cues)
     release(examples)
-    table = table.sort_by([("doc_id", "ascending"), ("is_positive", "ascending")])
-    strengths = np.frombuffer(b"".join(table["text"].to_pylist()), np.float32)
-    is_positive = np.array(table["is_positive"].to_pylist(), bool)
-    fitted = pu_learning.fit(strengths.reshape(len(table), len(cues)), is_positive, prior)
-    return ToxicityModel(cues, *fitted)
+    return ToxicityModel(cues, *pu_learning.fit(strengths, is_positive, prior))
 
 
 def train_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
