@@ -15,13 +15,21 @@ from callsheet.llm.substrings import remove_repeated_passages
 from callsheet.session import ship_package
 from callsheet.sources.scratch import scratch_path
 
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder, with whatever columns it has.
 
-    Every query starts here, so this is also where the executors are given the library.
+def prepare_session(spark: SparkSession) -> None:
+    """Give the executors the library, and small Arrow batches unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, and gains nothing from a large one.
     """
     ship_package(spark)
+    spark.conf.set(_BATCH_BYTES[0], spark.conf.get(*_BATCH_BYTES))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` of a folder, whatever its columns, on a prepared session."""
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
