@@ -12,10 +12,9 @@ from callsheet.llm import bpe
 from callsheet.llm.decontamination import drop_contaminated
 from callsheet.llm.grouping import store
 from callsheet.llm.lines import drop_boilerplate
-from callsheet.llm.queries import default_tokenizer_file, read_table
+from callsheet.llm.queries import default_tokenizer_file, prepare_session, read_table
 from callsheet.llm.simhash import drop_near_duplicates
 from callsheet.llm.toxicity import drop_toxic, train_from_labels
-from callsheet.session import ship_package
 from callsheet.sources.scratch import release
 
 
@@ -34,7 +33,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group. All texts without words are one group."""
-    ship_package(spark)
+    prepare_session(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -45,7 +44,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's BPE ids and their number, with a digest of the text they decode to."""
-    ship_package(spark)
+    prepare_session(spark)
     encoded = bpe.encode(docs, default_tokenizer_file(), decoded=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
