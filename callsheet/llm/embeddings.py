@@ -80,14 +80,14 @@ def _join_cliques(batches: Batches, centres: Broadcast, threshold: float) -> Bat
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several cliques. A bucket's heaviest clique is its core."""
-    spread = {"keys": ["bucket"], "spread_by": ["node"]}
-    standing = F.when(F.col("clique") < 0, -F.col("clique")).otherwise(F.col("node") + 2**32)
-    extremes = {"first": (F.min, standing), "last": (F.max, standing)}
-    mixed = with_group_totals(members, totals=extremes, having=F.expr("first < last"), **spread)
-    mixed = store(mixed.select("bucket", "node", (standing == F.col("first")).alias("in_core")))
+    """The members of buckets with several cliques. The first of those is the bucket's core."""
+    # Cliques around a centre come first, from the most crowded on, and single nodes after them.
+    place = F.when(F.col("clique") < 0, -F.col("clique")).otherwise(F.col("node") + 2**32)
+    extremes = {"first": (F.min, place), "last": (F.max, place)}
+    mixed = with_group_totals(members, ["bucket"], ["node"], extremes, F.expr("first < last"))
+    mixed = store(mixed.select("bucket", "node", (place == F.col("first")).alias("in_core")))
     sizes = {"bucket_rows": (F.sum, F.lit(1)), "core_rows": (F.sum, F.col("in_core").cast("int"))}
-    return with_group_totals(mixed, totals=sizes, **spread)
+    return with_group_totals(mixed, ["bucket"], ["node"], sizes)
 
 
 def _linked_nodes(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFrame:
