@@ -5,10 +5,12 @@ if the boilerplate of all sites together is too much to broadcast.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.functions.binding import evaluate_once
 from callsheet.llm.grouping import can_broadcast, lookup, store, store_and_count
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -36,6 +38,21 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _strides(count: Column) -> Column:
+    """The steps of a binary search among ``count`` values: falling powers of two."""
+    exponents = F.sequence(F.length(F.bin(count)) - 1, F.lit(0))
+    return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+
+
+def _is_among(value: Column, ordered: Column, strides: Column) -> Column:
+    """Binary search, since long pages can share so many lines that scanning is quadratic."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, place + stride) <= value, place + stride).otherwise(place)
+
+    return F.get(ordered, F.aggregate(strides, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _boilerplate_lines(pages: DataFrame, rule: Boilerplate) -> DataFrame:
     """``(site, line)``. A site has at most its mean number of lines over ``max_share`` of them."""
     lines = F.array_remove(F.transform(_lines(), _line_hash), _line_hash(F.lit("")))
@@ -58,14 +75,18 @@ def _with_kept_lines(documents: DataFrame, rule: Boilerplate) -> DataFrame:
     site = F.xxhash64(F.expr(rule.host)).alias("site")
     pages = documents.select(site, "doc_id", "text", F.struct("*").alias("row"))
     lines, count = store_and_count(_boilerplate_lines(pages, rule))
-    by_site = lines.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
+    by_site = lines.groupBy("site").agg(
+        F.sort_array(F.collect_list("line")).alias("boilerplate"),
+        _strides(F.count("*")).alias("strides"),
+    )
     if can_broadcast(lines, count):
         pages = pages.join(F.broadcast(by_site), "site", "left")
     else:
         pages = lookup(pages, by_site, "site", ["doc_id"])
 
     def is_own(line: Column) -> Column:
-        return F.col("boilerplate").isNull() | ~F.array_contains("boilerplate", _line_hash(line))
+        search = partial(_is_among, ordered=F.col("boilerplate"), strides=F.col("strides"))
+        return ~evaluate_once(_line_hash(line), search)
 
     return pages.withColumn("lines", _lines()).select(
         "row", F.array_size("lines").alias("n_lines"), F.filter("lines", is_own).alias("kept")

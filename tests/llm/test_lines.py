@@ -46,3 +46,15 @@ def test_odd_texts_and_other_columns_pass_unchanged(spark):
     cleaned = drop_boilerplate(pages, RULE)
     assert cleaned.dtypes == pages.dtypes
     assert bag(cleaned) == bag(pages)
+
+
+def test_sites_with_any_number_of_boilerplate_lines(spark):
+    sizes = [*range(1, 18), 100_000]
+    rows = [
+        (size, "\n".join(f"menu {n}\nown {page} {n}" for n in range(size)), f"site {size}")
+        for size in sizes
+        for page in range(2)
+    ]
+    report = boilerplate_report(documents(spark, rows), RULE)
+    counts = report.selectExpr("doc_id", "n_removed", "contains(text, 'menu')")
+    assert bag(counts) == bag([(size, size, False) for size in sizes] * 2)
