@@ -97,12 +97,10 @@ def _shared_chunks(texts: DataFrame, vocabulary: Broadcast, chunk_bytes: int) ->
     uses = store(with_group_totals(chunks, ["digest"], ["key"], totals, F.col("users") > 1))
 
     owned = uses.where(F.xxhash64("key") == F.col("owner")).groupBy("key")
-    owners = attach(texts, owned.agg(F.collect_set("digest").alias("owned")), "key")
+    owners = attach(texts, owned.agg(F.collect_set("digest").alias("owned")), "key", "inner")
     encode_owned = partial(_encode_owned, vocabulary=vocabulary, chunk_bytes=chunk_bytes)
     encoded = store(
-        owners.where(F.col("owned").isNotNull())
-        .dropDuplicates(["key"])
-        .mapInArrow(encode_owned, "digest binary, ids binary")
+        owners.dropDuplicates(["key"]).mapInArrow(encode_owned, "digest binary, ids binary")
     )
     return (
         lookup(uses.select("key", "digest").distinct(), encoded, "digest", ["key"], "inner")

@@ -89,15 +89,32 @@ def lookup(
     return sliced.join(answers, [key, "_slice"], how).drop("_slice")
 
 
-def attach(documents: DataFrame, notes: DataFrame, key: str) -> DataFrame:
-    """Left-join texts to notes with unique keys, moving as few texts as possible.
+def sieve(documents: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the documents that may have one of the keys, and those that cannot.
 
-    If the keys of the notes can be broadcast, documents without a note bypass the shuffle.
+    Each key sets one bit in a bitmap of at most ``MAX_BROADCAST_KEYS`` 64-bit words, however many
+    keys there are. The fuller the bitmap, the more documents land in the first part needlessly.
     """
-    notes, count = store_and_count(notes)
-    if not can_broadcast(notes, count):
-        return documents.join(notes, key, "left")
-    noted = F.broadcast(notes.select(F.xxhash64(key).alias("_noted")))
-    is_noted = F.xxhash64(key) == F.col("_noted")
-    joined = documents.join(noted, is_noted, "left_semi").join(notes, key, "left")
-    return joined.unionByName(documents.join(noted, is_noted, "left_anti"), True)
+    words = max(int(keys.sparkSession.conf.get(*MAX_BROADCAST_KEYS)), 1)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
+    bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return documents.join(bitmap, is_set, "left_semi"), documents.join(bitmap, is_set, "left_anti")
+
+
+def attach(documents: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join texts to notes with unique keys, ``left`` or ``inner``, moving few texts without one."""
+    notes = store(notes)
+    likely, others = sieve(documents, notes, key)
+    joined = likely.join(notes, key, how)
+    return joined.unionByName(others, True) if how == "left" else joined
+
+
+def without(documents: DataFrame, keys: DataFrame, count: int, key: str) -> DataFrame:
+    """The documents that have none of ``count`` stored keys. Few of those are shuffled."""
+    if can_broadcast(keys, count):
+        return documents.join(F.broadcast(keys), key, "left_anti")
+    likely, others = sieve(documents, keys, key)
+    return likely.join(keys, key, "left_anti").unionByName(others)

@@ -21,12 +21,13 @@ from callsheet.llm import golay
 from callsheet.llm.batches import Batches, as_bytes, map_texts
 from callsheet.llm.components import LINKS, Pairs, component_roots, spanning_links
 from callsheet.llm.grouping import (
-    broadcast_if_few,
+    attach,
     document_key,
     lookup,
     store,
     store_and_count,
     with_group_totals,
+    without,
 )
 from callsheet.llm.hashing import bits_of, from_bits, mix
 from callsheet.llm.tiles import BLOCK_ROWS, into_tiles, shared_buckets, tile_pairs, whole_tiles
@@ -148,9 +149,9 @@ def drop_near_duplicates(
         .select("key", stays.alias("stays"))
     )
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
-    single = keyed.join(broadcast_if_few(exceptions, count), "key", "left_anti")
+    single = without(keyed, exceptions, count, "key")
     repeated = (
-        keyed.join(broadcast_if_few(exceptions.where("stays"), count), "key", "left_semi")
+        attach(keyed, exceptions.where("stays"), "key", "inner")
         .groupBy("key")
         .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callsheet.llm.batches import text_slices, whole_groups
 from callsheet.llm.components import LINKS, component_roots
-from callsheet.llm.grouping import attach, lookup, with_group_totals
+from callsheet.llm.grouping import MAX_BROADCAST_KEYS, attach, lookup, sieve, with_group_totals
 from callsheet.llm.tiles import into_tiles, shared_buckets, tile_pairs
 from callsheet.llm.words import Words
 from callsheet.session import session_settings
@@ -71,6 +71,15 @@ def test_attaching_notes_keeps_every_row_once(spark, each_plan):
     notes = frame(spark, [(1, 10), (3, 30)], "k bigint, note int")
     expected = [(1, "a", 10), (1, "a", 10), (2, "b", None), (None, "c", None)]
     assert bag(attach(rows, notes, "k")) == bag(expected)
+    assert bag(attach(rows, notes, "k", "inner")) == bag(expected[:2])
+
+
+def test_the_sieve_spares_most_rows_with_far_more_keys_than_can_be_broadcast(spark):
+    rows, keys = spark.range(20_000), spark.range(0, 20_000, 20)
+    with session_settings(spark, {MAX_BROADCAST_KEYS[0]: "100"}):
+        likely, others = ([row.id for row in part.collect()] for part in sieve(rows, keys, "id"))
+    assert sorted(likely + others) == list(range(20_000))
+    assert all(key % 20 for key in others) and len(others) > 15_000
 
 
 def pairs_in(tiles):
