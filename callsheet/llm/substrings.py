@@ -85,8 +85,8 @@ class _Parser:
         for batch in text_slices(batches):
             words = Words(as_bytes(batch["text"]))
             anchors, starts, _ = self._blocks(words)
-            owners = batch["doc_id"].take(words.owners[starts])
-            yield pa.record_batch({"anchor": anchors, "doc_id": owners})
+            owners = batch["key"].take(words.owners[starts])
+            yield pa.record_batch({"anchor": anchors, "key": owners})
 
     def fetch_blocks(self, batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -162,8 +162,9 @@ def _with_first_holder(blocks: DataFrame) -> DataFrame:
     return marked.withColumn("is_copy", F.col("key.doc_id") > F.col("first")).drop("first")
 
 
-def _in_several_documents(rows: DataFrame, doc_id: str, spread_by: list[str]) -> DataFrame:
+def _in_several_documents(rows: DataFrame, spread_by: list[str]) -> DataFrame:
     """The rows whose anchor more than one document has, with that anchor's number of ``blocks``."""
+    doc_id = F.col("key.doc_id")
     totals = {"first": (F.min, doc_id), "last": (F.max, doc_id), "blocks": (F.sum, F.lit(1))}
     several = F.col("first") < F.col("last")
     return with_group_totals(rows, ["anchor"], spread_by, totals, several).drop("first", "last")
@@ -187,18 +188,15 @@ def _single_windows(blocks: DataFrame, window: int) -> DataFrame:
 def _duplicate_spans(texts: DataFrame, parser: _Parser, bucket_blocks: int) -> DataFrame:
     """``(key, start, end)``: word ranges, which may overlap, that an earlier document has."""
     texts = texts.where(F.col("doc_id").isNotNull())
-    anchors = store(texts.drop("key").mapInArrow(parser.list_anchors, "anchor long, doc_id long"))
-    shared = _in_several_documents(anchors, "doc_id", ["doc_id"]).groupBy("doc_id")
-    holders = attach(texts, shared.agg(F.collect_set("anchor").alias("anchors")), "doc_id")
+    anchors = store(texts.mapInArrow(parser.list_anchors, f"anchor long, {_KEY}"))
+    shared = _in_several_documents(anchors, ["key"]).groupBy("key")
+    holders = attach(texts, shared.agg(F.collect_set("anchor").alias("anchors")), "key", "inner")
     release(anchors)
-    fetched = store(
-        holders.where(F.col("anchors").isNotNull()).mapInArrow(
-            parser.fetch_blocks, f"{_KEY}, anchor long, start long, end long, text string"
-        )
-    )
+    schema = f"{_KEY}, anchor long, start long, end long, text string"
+    fetched = store(holders.mapInArrow(parser.fetch_blocks, schema))
     copies = store(_with_first_holder(fetched).where("is_copy").select("key", "start", "end"))
     originals = store(fetched.join(copies, ["key", "start"], "left_anti"))
-    buckets = store(_in_several_documents(originals, "key.doc_id", ["key", "start"]))
+    buckets = store(_in_several_documents(originals, ["key", "start"]))
     release(fetched, originals)
 
     is_crowded = F.col("blocks") > bucket_blocks
