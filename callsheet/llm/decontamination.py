@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.llm.batches import Batches, text_slices, whole_text
-from callsheet.llm.grouping import broadcast_if_few, document_key, store_and_count
+from callsheet.llm.grouping import document_key, store, store_and_count, without
 from callsheet.llm.hashing import KeyTable, bits_of, from_bits
 from callsheet.llm.words import Words
 
@@ -97,7 +97,7 @@ class _Shingles:
 
 
 def _window_sums(values: np.ndarray, count: int) -> np.ndarray:
-    sums = np.append(0, np.cumsum(values))
+    sums = np.insert(np.cumsum(values), 0, 0)
     return sums[count:] - sums[:-count]
 
 
@@ -117,8 +117,11 @@ class _ItemIndex:
         self.lightest = np.full(shingles.counts.max() + 1, np.inf)
         np.minimum.at(self.lightest, shingles.counts, weights)
 
-    def _windows(self, texts: _Shingles) -> Iterator[tuple[int, int, int]]:
-        """(text, item size, first shingle) of each window that could be similar enough."""
+    def _windows(self, texts: _Shingles) -> Iterator[tuple[int, int, int, float]]:
+        """(text, item size, first shingle, highest possible similarity) of the promising windows.
+
+        A text's most promising come first. Of those with the same shingles, only the first counts.
+        """
         hits, entries = self.known.find(texts.hashes)
         hits, sizes = hits[texts.is_whole[hits]], self.known_sizes[entries[texts.is_whole[hits]]]
         codes = texts.words.owners[hits] * len(self.lightest) + sizes
@@ -132,22 +135,33 @@ class _ItemIndex:
             known[hits[group_of_hit == group] - first] = True
             shared = _window_sums(weights * known, min(size, count))
             union = np.maximum(_window_sums(weights, min(size, count)), self.lightest[size])
-            for start in np.flatnonzero(shared / union >= self.rule.min_similarity):
-                yield text, size, first + start
+            bounds = shared / union
+            starts = np.flatnonzero(bounds >= self.rule.min_similarity)
+            contents = _window_sums(texts.hashes[first : first + count], min(size, count))
+            starts = starts[np.unique(contents[starts], return_index=True)[1]]
+            for start in starts[np.lexsort((starts, -bounds[starts]))]:
+                yield text, size, first + start, bounds[start]
 
     def search(self, words: Words) -> dict[tuple, tuple]:
         """By (text, item id), the similarity and first word of the earliest best window."""
         texts, best = _Shingles(words, self.items.width), {}
         item_weights = functools.lru_cache(maxsize=16)(self.items.weighed)
-        for text, size, start in self._windows(texts):
-            window = start, min(size, texts.counts[text])
+
+        def improves(pair: tuple, similarity: float, first_word: int) -> bool:
+            so_far, place = best.get(pair, (self.rule.min_similarity, math.inf))
+            return (similarity, -first_word) > (so_far, -place)
+
+        for text, size, start, bound in self._windows(texts):
+            window, first_word = (start, min(size, texts.counts[text])), start - texts.firsts[text]
             for item in self.prints.within(texts.fingerprint(*window), size, self.rule.radius):
+                pair = text, self.ids[item]
+                if not improves(pair, bound, first_word):
+                    continue
                 ours, theirs = texts.weighed(*window), item_weights(self.items.firsts[item], size)
                 shared = (ours & theirs).total()
                 similarity = shared / (ours.total() + theirs.total() - shared)
-                so_far, _ = best.get((text, self.ids[item]), (0, 0))
-                if similarity >= self.rule.min_similarity and similarity > so_far:
-                    best[text, self.ids[item]] = similarity, start - texts.firsts[text]
+                if improves(pair, similarity, first_word):
+                    best[pair] = similarity, first_word
         return best
 
 
@@ -181,7 +195,9 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataF
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         indexes = documents.sparkSession.sparkContext.broadcast(_indexes(share.toArrow(), rule))
         schema = f"key {key_type}, item_id long, similarity double, first_word long"
-        return texts.mapInArrow(functools.partial(_scan, indexes=indexes), schema)
+        found = store(texts.mapInArrow(functools.partial(_scan, indexes=indexes), schema))
+        indexes.destroy()
+        return found
 
     return functools.reduce(DataFrame.union, map(one_pass, range(passes)))
 
@@ -216,4 +232,4 @@ def drop_contaminated(
     """The rows, with all their columns, that :func:`contamination_report` finds clean."""
     found = store_and_count(_matches(documents, benchmark, rule).select("key").distinct())
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
-    return keyed.join(broadcast_if_few(*found), "key", "left_anti").select("row.*")
+    return without(keyed, *found, "key").select("row.*")

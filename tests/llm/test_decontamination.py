@@ -81,6 +81,13 @@ def test_only_contaminated_rows_go(spark, each_plan):
     assert bag(kept) == bag(documents(spark, clean))
 
 
+def test_a_text_that_repeats_an_item_throughout_matches_at_its_first_place(spark):
+    item = prose("refrain", 20)
+    table = documents(spark, [(1, "two words " + f"{item} " * 20_000)])
+    report = contamination_report(table, frame(spark, [(7, item)], ITEMS))
+    assert bag(report) == bag([(1, True, [(7, 1.0, 2)])])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS)).count() == 1
 
