@@ -86,12 +86,19 @@ def scratch_scope() -> Iterator[list[DataFrame]]:
         release(*tables)
 
 
+@contextmanager
+def keeping_last_table() -> Iterator[None]:
+    """Release the tables that a block or function materializes, but for the last: its result."""
+    with scratch_scope() as tables:
+        yield
+        result = tables.pop()
+    _SCOPE.get([]).append(result)
+
+
 def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One pass of a loop: store ``step(state)``, and release the old state and the step's own."""
-    with scratch_scope() as tables:
+    with keeping_last_table():
         following = materialize(step(state))
-        tables.pop()
-    _SCOPE.get([]).append(following)
     release(state)
     return following
 

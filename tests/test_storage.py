@@ -16,9 +16,15 @@ from callsheet.sources.documents import read_documents, write_documents
 from callsheet.sources.graph_csv import export_graph, read_export
 from callsheet.sources.landing import read_landed_files
 from callsheet.sources.parquet import append
-from callsheet.sources.scratch import materialize, release, scratch_path, scratch_scope
+from callsheet.sources.scratch import (
+    keeping_last_table,
+    materialize,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 from callsheet.sources.versions import MergedTable, VersionedFolder, read_table, replace_table
-from tests.support import bag, frame, graph_of
+from tests.support import bag, frame, graph_of, recorded_writes
 
 PAIRS = "id int, value string"
 
@@ -82,6 +88,15 @@ def test_only_tables_written_as_scratch_are_ever_released(spark, tmp_path):
     assert not file.exists() and (theirs.count(), kept.count()) == (3, 2)
 
 
+def test_a_step_hands_only_its_result_to_the_block_around_it(spark):
+    with recorded_writes() as writes, scratch_scope():
+        with keeping_last_table():
+            result = materialize(materialize(spark.range(3)).where("id > 0"))
+        assert [write.path.exists() for write in writes] == [False, True]
+        assert result.count() == 2
+    assert not any(write.path.exists() for write in writes)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
