@@ -13,7 +13,7 @@ from callsheet.llm.hashing import mix
 from callsheet.sources.scratch import release
 
 LINKS = "node long, root long"
-_LINKS_IN_MEMORY = 2**19
+_LINKS_IN_MEMORY, _PAIRS_PER_MERGE = 2**19, 2**15
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -39,9 +39,13 @@ def _stars(left: np.ndarray, right: np.ndarray) -> Pairs:
 
 def spanning_links(pairs: Iterable[Pairs]) -> dict[str, np.ndarray]:
     """Reduce any number of linked pairs to fewer links than nodes, as the columns of ``LINKS``."""
-    nodes = roots = np.empty(0, np.int64)
+    held, waiting = [np.empty((2, 0), np.int64)], 0
     for left, right in pairs:
-        nodes, roots = _stars(np.append(nodes, left), np.append(roots, right))
+        held.append((left, right))
+        waiting += len(left)
+        if waiting >= _PAIRS_PER_MERGE:
+            held, waiting = [_stars(*np.hstack(held))], 0
+    nodes, roots = _stars(*np.hstack(held)) if waiting else held[0]
     return {"node": nodes, "root": roots}
 
 

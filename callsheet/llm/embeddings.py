@@ -24,7 +24,7 @@ from callsheet.functions.vectors import unit_length
 from callsheet.llm.batches import Batches
 from callsheet.llm.components import LINKS, component_roots
 from callsheet.llm.grouping import lookup, store, store_and_count, with_group_totals
-from callsheet.llm.sign_hashing import SignHashing, as_padded_matrix, in_parts
+from callsheet.llm.sign_hashing import COSINE_SLACK, SignHashing, as_padded_matrix, in_parts
 from callsheet.llm.tiles import BLOCK_ROWS, into_tiles
 from callsheet.operators.vectors.kernels import unit_rows
 from callsheet.sources.scratch import release
@@ -32,8 +32,6 @@ from callsheet.sources.scratch import release
 # Centres are sought in the largest buckets with at least this many nodes. Neither number changes
 # which pairs can be found: a group without a centre is compared in tiles.
 _CROWDED_NODES, _MOST_CENTRES = 32, 1024
-# Keeps rounding from admitting a vector that lies just outside a clique.
-_COSINE_SLACK = 1e-9
 _MEMBERS = "node long, clique long, bucket long"
 
 
@@ -66,7 +64,7 @@ def _centres(nodes: DataFrame, hashing: SignHashing) -> dict[int, np.ndarray]:
 
 def _join_cliques(batches: Batches, centres: Broadcast, threshold: float) -> Batches:
     """Move each node to the first centre that is close enough. Such cliques are negative."""
-    least_cosine = math.cos(math.acos(threshold) / 2) + _COSINE_SLACK
+    least_cosine = math.cos(math.acos(threshold) / 2) + COSINE_SLACK
     for batch in batches:
         directions = unit_rows(as_padded_matrix(batch["vector"]))
         scopes, cliques, first = batch["scope"].to_numpy(), np.array(batch["clique"]), -1

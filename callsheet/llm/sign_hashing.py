@@ -17,6 +17,8 @@ from callsheet.llm.tiles import tile_pairs, whole_tiles
 _TABLE_BITS = 12
 _LEAST_SIGN_BITS = 12
 _NUMBERS_IN_MEMORY = 2**19
+# Far more than two ways of rounding one cosine can differ by.
+COSINE_SLACK = 1e-9
 
 
 def as_padded_matrix(vectors: pa.Array) -> np.ndarray:
@@ -80,10 +82,15 @@ class SignHashing:
                 yield nodes.append_column("bucket", buckets)
 
     def _first_meetings(self, tiles: pa.RecordBatch, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """The pairs of rows, one per line, that share no clique and no earlier table's bucket."""
+        """The likely pairs, one per line, that share no clique and no earlier table's bucket."""
         signatures, tables = self.signatures(matrix), tiles["bucket"].to_numpy() % 2**_TABLE_BITS
         scopes, cliques = tiles["scope"].to_numpy(), tiles["clique"].to_numpy()
-        for left, right in tile_pairs(tiles):
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+        def may_link(own: slice, other: slice) -> np.ndarray:
+            return units[own] @ units[other].T >= self.threshold - COSINE_SLACK
+
+        for left, right in tile_pairs(tiles, may_link):
             open_pairs = (scopes[left] == scopes[right]) & (cliques[left] != cliques[right])
             met = []
             for table, signs in enumerate(signatures):

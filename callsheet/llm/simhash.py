@@ -83,11 +83,14 @@ def _file_under_keys(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Iterator[Pairs]:
     prints = tiles["node"].to_numpy()
-    for rows in tile_pairs(tiles):
+
+    def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+
+    for rows in tile_pairs(tiles, lambda own, other: are_close(prints[own, None], prints[other])):
         left, right = (prints[side] for side in rows)
-        close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-        if close.any():
-            yield left[close], right[close]
+        close = are_close(left, right)
+        yield left[close], right[close]
 
 
 def _verify(batches: Batches, max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ A bucket is dealt into blocks, and a *tile* is one block or two. Any two members
 exactly one tile. Pairs exist only as index arrays inside a task; they never become rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,11 @@ BLOCK_ROWS = 1024
 _TILE = ("bucket", "tile")
 _ROWS_IN_MEMORY = 2**12
 _PAIRS_IN_MEMORY = 2**16
+# From this many pairs on, a tile is worth a matrix operation of its own.
+_SCREENED_PAIRS = 2**12
+
+# For two runs of rows, the matrix that says which pairs of them can match.
+Screen = Callable[[slice, slice], np.ndarray]
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -63,11 +68,28 @@ def _group_ends(batch: pa.RecordBatch, *keys: str) -> np.ndarray:
     return np.repeat(bounds[1:], np.diff(bounds))
 
 
-def tile_pairs(batch: pa.RecordBatch) -> Iterator[Pairs]:
-    """The row numbers to compare: all within a single block, or all across two."""
-    single_block = batch["side"].to_numpy() == 0
-    first = np.where(single_block, np.arange(len(batch)) + 1, _group_ends(batch, *_TILE, "side"))
-    end = _group_ends(batch, *_TILE)
+def _screened(rows: range, partners: range, screen: Screen) -> Iterator[Pairs]:
+    """The pairs of a row and a later partner that pass the screen, a strip of rows at a time."""
+    height = 1 + _PAIRS_IN_MEMORY // len(partners)
+    for top in rows[::height]:
+        strip = slice(top, min(top + height, rows.stop))
+        passed = np.flatnonzero(screen(strip, slice(partners.start, partners.stop)))
+        left, right = top + passed // len(partners), partners.start + passed % len(partners)
+        if (is_later := left < right).any():
+            yield left[is_later], right[is_later]
+
+
+def tile_pairs(batch: pa.RecordBatch, screen: Screen) -> Iterator[Pairs]:
+    """The row numbers to compare: those within a single block, or those across two.
+
+    Small tiles give all their pairs, many tiles at once. Large ones give what passes the screen.
+    """
+    side_end, end = _group_ends(batch, *_TILE, "side"), _group_ends(batch, *_TILE)
+    first = np.where(batch["side"].to_numpy() == 0, np.arange(len(batch)) + 1, side_end)
+    starts = group_starts(batch, _TILE)
+    for start in starts[np.add.reduceat(end - first, starts) >= _SCREENED_PAIRS]:
+        yield from _screened(range(start, side_end[start]), range(first[start], end[start]), screen)
+        first[start : end[start]] = end[start]
     for low, high in runs_of_size(end - first, _PAIRS_IN_MEMORY):
         left, right = expand_ranges(first[low:high], end[low:high])
         yield left + low, right

@@ -67,6 +67,13 @@ def test_a_large_group_of_near_copies_with_a_fringe(spark):
     assert bag(found) == bag(plain_groups(rows))
 
 
+def test_a_large_group_that_is_too_loose_for_a_clique(spark):
+    rng, centre = np.random.default_rng(3), np.eye(32)[0]
+    rows = [(n, turned(centre, rng.uniform(0.94, 0.98), rng).tolist(), 1) for n in range(900)]
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS), miss_rate=1e-9, block_rows=128)
+    assert bag(found) == bag(plain_groups(rows))
+
+
 def test_near_copies_are_counted_without_being_compared(spark):
     noise = "transform(sequence(1, 32), n -> float(1 + xxhash64(id, n) / 1e20)) AS embedding"
     with recorded_writes() as writes:

@@ -82,11 +82,13 @@ def test_the_sieve_spares_most_rows_with_far_more_keys_than_can_be_broadcast(spa
     assert all(key % 20 for key in others) and len(others) > 15_000
 
 
-def pairs_in(tiles):
+def pairs_in(tiles, most_rows=50):
+    """The pairs of nodes to compare, where the screen passes those whose sum is even."""
     (batch,) = tiles.toArrow().combine_chunks().to_batches()
-    assert max(Counter(batch["tile"].to_pylist()).values()) < 50
+    assert max(Counter(batch["tile"].to_pylist()).values()) < most_rows
     nodes = batch["node"].to_numpy()
-    pairs = np.hstack([np.sort(nodes[np.array(rows)], axis=0) for rows in tile_pairs(batch)])
+    listed = tile_pairs(batch, lambda own, other: (nodes[own, None] + nodes[other]) % 2 == 0)
+    pairs = np.hstack([np.sort(nodes[np.array(rows)], axis=0) for rows in listed])
     return sorted(map(tuple, pairs.T.tolist()))
 
 
@@ -98,6 +100,13 @@ def test_tiles_pair_any_two_members_of_a_bucket_exactly_once(spark):
     assert pairs_in(tiles) == expected
 
 
+def test_large_tiles_give_each_pair_that_passes_the_screen_exactly_once(spark):
+    members = spark.range(903).selectExpr("id div 900 AS bucket", "id AS node")
+    expected = [pair for pair in itertools.combinations(range(900), 2) if sum(pair) % 2 == 0]
+    expected += itertools.combinations(range(900, 903), 2)
+    assert pairs_in(into_tiles(shared_buckets(members), 300), most_rows=700) == expected
+
+
 def test_a_large_core_is_paired_only_with_the_rest_of_its_bucket(spark):
     columns = ("1L bucket", "id node", "id >= 20 in_core", "100 bucket_rows", "80 core_rows")
     expected = [pair for pair in itertools.combinations(range(100), 2) if pair[0] < 20]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,15 @@ def test_groups_equal_those_of_all_pairs(spark, distance, block_rows):
     assert bag(found) == bag(plain_groups(rows, distance))
 
 
+def test_a_large_group_of_near_copies_with_a_fringe(spark):
+    story = prose("story", 200)
+    rows = [(n, edited(story, n, 1 + n % 3)) for n in range(3000)]
+    prints = np.unique(np.array([plain_fingerprint(text) for _, text in rows], np.uint64))
+    assert max(Counter(np.hstack([k for _, k in fuzzy_keys(prints.view(np.int64))])).values()) > 100
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert bag(groups) == bag([(doc_id, group) for doc_id, _, group in plain_groups(rows)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark, each_plan):
     first, second, third = (prose(seed, 2000) for seed in range(3))
     stay = [(2, first, "a"), (5, second, "b"), (None, third, "c")]
