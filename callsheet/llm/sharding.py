@@ -92,7 +92,9 @@ def _with_overflow_numbers(rows: DataFrame) -> DataFrame:
     rows = store(rows.withColumn("part", F.spark_partition_id()))
     running = F.sum("count").over(Window.partitionBy("bucket").orderBy("part"))
     parts = rows.groupBy("bucket", "part").count().withColumn("before", running - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("bucket", "part").orderBy("part"))
+    # The rows may differ in other columns, and a repeated task must number them as it did before.
+    by_content = F.xxhash64(F.col("row").cast("string"))
+    place = F.row_number().over(Window.partitionBy("bucket", "part").orderBy(by_content))
     return (
         rows.join(parts, ["bucket", "part"])
         .withColumn("place", F.col("before") + place - 1)

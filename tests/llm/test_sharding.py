@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from callsheet.llm.queries import shard_placement
 from callsheet.llm.sharding import assign_shards, text_bytes, write_shards
-from tests.llm.support import documents, odd_rows, prose, texts_of
-from tests.support import bag, physical_plan
+from tests.llm.support import DOCUMENTS, documents, odd_rows, prose, texts_of
+from tests.support import bag, frame, physical_plan
 
 
 def plain_shards(entries, limit, prefix=""):
@@ -41,6 +41,15 @@ def test_repeated_rows_fill_overflow_shards(spark):
     assert {shard: len(rows) for shard, rows in sizes.items()} == expected
 
 
+def test_overflow_numbers_do_not_depend_on_the_order_within_a_task(spark):
+    rows = [(1, "x" * 40, f"site {n}") for n in range(30)]
+    forwards, backwards = (
+        bag(assign_shards(frame(spark, some, DOCUMENTS).coalesce(1), 100))
+        for some in (rows, rows[::-1])
+    )
+    assert forwards == backwards
+
+
 def test_a_new_document_moves_only_those_of_its_own_shard(spark):
     rows = [(n, prose(n, 30)) for n in range(200)]
     before, after = (
