@@ -22,6 +22,7 @@ from callsheet.llm.batches import Batches, as_bytes, text_slices, whole_text
 from callsheet.llm.grouping import attach, document_key, lookup, store, with_group_totals
 from callsheet.llm.hashing import mix
 from callsheet.llm.tokenizer import ID_BYTES, load_tokenizer
+from callsheet.sources.scratch import keeping_last_table
 
 _BYTE_HASHES = mix(np.arange(1, 257)).astype(np.uint32)
 _HASH_BASE = 0x01000193
@@ -126,7 +127,8 @@ def encode(
     vocabulary = _vocabulary(documents.sparkSession, tokenizer_file)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     texts = texts.select(document_key(), "text")
-    noted = attach(texts, _shared_chunks(texts, vocabulary, chunk_bytes), "key")
+    with keeping_last_table():
+        noted = attach(texts, _shared_chunks(texts, vocabulary, chunk_bytes), "key")
     return noted.select("key.doc_id", "text", "shared").mapInArrow(
         partial(_assemble, vocabulary=vocabulary, chunk_bytes=chunk_bytes, decoded=decoded),
         "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if decoded else ""),

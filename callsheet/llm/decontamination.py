@@ -26,6 +26,7 @@ from callsheet.llm.batches import Batches, text_slices, whole_text
 from callsheet.llm.grouping import document_key, store, store_and_count, without
 from callsheet.llm.hashing import KeyTable, bits_of, from_bits
 from callsheet.llm.words import Words
+from callsheet.sources.scratch import keeping_last_table
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _MATCH = pa.schema(
@@ -226,6 +227,7 @@ def contamination_report(
     )
 
 
+@keeping_last_table()
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
 ) -> DataFrame:

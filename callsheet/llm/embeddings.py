@@ -27,7 +27,7 @@ from callsheet.llm.grouping import lookup, store, store_and_count, with_group_to
 from callsheet.llm.sign_hashing import COSINE_SLACK, SignHashing, as_padded_matrix, in_parts
 from callsheet.llm.tiles import BLOCK_ROWS, into_tiles
 from callsheet.operators.vectors.kernels import unit_rows
-from callsheet.sources.scratch import release
+from callsheet.sources.scratch import keeping_last_table, release
 
 # Centres are sought in the largest buckets with at least this many nodes. Neither number changes
 # which pairs can be found: a group without a centre is compared in tiles.
@@ -110,6 +110,7 @@ def _linked_nodes(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> Da
     )
 
 
+@keeping_last_table()
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -146,7 +147,6 @@ def near_duplicate_vectors(
     )
     hashing = SignHashing.sized_for(count, threshold, miss_rate)
     linked = store(_linked_nodes(nodes.withColumn("clique", F.col("node")), hashing, block_rows))
-    release(nodes)
     named = with_group_totals(linked, ["root"], ["digest"], {"component_id": (F.min, "first_id")})
     return lookup(rows.select("vec_id", "digest"), named, "digest", ["vec_id"]).select(
         "vec_id",

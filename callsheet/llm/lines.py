@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.binding import evaluate_once
 from callsheet.llm.grouping import can_broadcast, lookup, store, store_and_count
+from callsheet.sources.scratch import keeping_last_table
 
 _BLANKS = " \t\r\x0b\x0c"
 
@@ -70,6 +71,7 @@ def _boilerplate_lines(pages: DataFrame, rule: Boilerplate) -> DataFrame:
     )
 
 
+@keeping_last_table()
 def _with_kept_lines(documents: DataFrame, rule: Boilerplate) -> DataFrame:
     """Each document as a ``row``, with its ``n_lines`` and the array of lines ``kept``."""
     site = F.xxhash64(F.expr(rule.host)).alias("site")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callsheet.llm.grouping import broadcast_if_few, shuffle_partitions, store, store_and_count
 from callsheet.sources.parquet import read_parquet
-from callsheet.sources.scratch import release
+from callsheet.sources.scratch import release, scratch_scope
 
 MAX_SHARD_BYTES = 64 * 2**20
 _HASH_BITS = 62
@@ -134,6 +134,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Dat
     return placed.select(row.alias("row")).select("row.*")
 
 
+@scratch_scope()
 def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard under a new folder, and return the table they form."""
     placed, shard = assign_shards(documents, max_bytes), ("shard", "overflow")

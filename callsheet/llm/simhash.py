@@ -31,6 +31,7 @@ from callsheet.llm.grouping import (
 )
 from callsheet.llm.hashing import bits_of, from_bits, mix
 from callsheet.llm.tiles import BLOCK_ROWS, into_tiles, shared_buckets, tile_pairs, whole_tiles
+from callsheet.sources.scratch import keeping_last_table, release
 
 _SHINGLE_SEED = 42
 _SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
@@ -98,6 +99,7 @@ def _verify(batches: Batches, max_distance: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(spanning_links(_close_pairs(tiles, max_distance)))
 
 
+@keeping_last_table()
 def _grouped(
     documents: DataFrame, shingle_words: int, max_distance: int, block_rows: int
 ) -> DataFrame:
@@ -151,6 +153,7 @@ def drop_near_duplicates(
         .where(~stays | (F.col("rows") > 1))
         .select("key", stays.alias("stays"))
     )
+    release(rooted)
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
     single = without(keyed, exceptions, count, "key")
     repeated = (

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from callsheet.llm.batches import Batches, as_bytes, text_slices, whole_groups, whole_text
 from callsheet.llm.grouping import attach, document_key, store, with_group_totals
 from callsheet.llm.words import Words
-from callsheet.sources.scratch import release
+from callsheet.sources.scratch import keeping_last_table, release
 
 _KEY = "key struct<doc_id: long, content: long>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -211,6 +211,7 @@ def _duplicate_spans(texts: DataFrame, parser: _Parser, bucket_blocks: int) -> D
     return copies.union(factors).union(windows.where("is_copy").select(*copies.columns))
 
 
+@keeping_last_table()
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = 50, bucket_blocks: int = 64
 ) -> DataFrame:

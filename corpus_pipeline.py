@@ -15,7 +15,7 @@ from callsheet.llm.lines import drop_boilerplate
 from callsheet.llm.queries import default_tokenizer_file, prepare_session, read_table
 from callsheet.llm.simhash import drop_near_duplicates
 from callsheet.llm.toxicity import drop_toxic, train_from_labels
-from callsheet.sources.scratch import release
+from callsheet.sources.scratch import keeping_last_table, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, consumed = store(stage(spark, docs, sf_dir)), docs
+        with keeping_last_table():
+            docs, consumed = store(stage(spark, docs, sf_dir)), docs
         release(consumed)
     return docs

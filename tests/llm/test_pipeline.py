@@ -9,7 +9,7 @@ from callsheet.llm import bpe, queries, queries_sql
 from callsheet.llm.grouping import store
 from tests.llm.support import DOCUMENTS, odd_rows, prose
 from tests.llm.test_toxicity import comment
-from tests.support import arrow_table, bag
+from tests.support import arrow_table, bag, physical_plan, recorded_writes
 
 SCHEMAS = {
     "documents": f"{DOCUMENTS}, n_chars bigint, key int, row int, score int",
@@ -18,6 +18,18 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 ITEM, STORY = prose("exam", 40), prose("story", 300)
+WITHOUT_PYTHON = [queries.texts_without_boilerplate, queries.shard_placement]
+QUERIES = [
+    *WITHOUT_PYTHON,
+    queries.token_digests,
+    queries.simhash_groups,
+    queries.language_model_scores,
+    queries.repeated_passage_counts,
+    queries.embedding_groups,
+    queries.toxicity_scores,
+    queries.benchmark_contamination,
+    corpus_pipeline.run,
+]
 
 
 def write_corpus(folder, **tables):
@@ -65,20 +77,19 @@ def test_queries_agree_with_their_sql(spark, request, name, folder):
         assert bag(result) == bag(expected.fetchall())
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.token_digests,
-        queries.simhash_groups,
-        queries.texts_without_boilerplate,
-        queries.language_model_scores,
-        queries.repeated_passage_counts,
-        queries.embedding_groups,
-        queries.toxicity_scores,
-        queries.benchmark_contamination,
-        queries.shard_placement,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_no_plan_has_a_product_and_no_working_table_is_left(spark, small_dir, query):
+    with recorded_writes() as writes:
+        result = query(spark, small_dir)
+    plans = "\n".join([physical_plan(result), *(write.plan for write in writes)])
+    unwanted = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+    if query in WITHOUT_PYTHON:
+        unwanted += ["Python", "Arrow", "Pandas", "ExistingRDD"]
+    assert [step for step in unwanted if step in plans] == []
+    left, still_read = [w.path.name for w in writes if w.path.exists()], str(result.inputFiles())
+    assert all(table in still_read for table in left) and result.collect()
