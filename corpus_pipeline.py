@@ -5,6 +5,11 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 null and repeated ids and empty tables are treated as each operator describes.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,10 @@ from callsheet.llm.decontamination import drop_contaminated
 from callsheet.llm.grouping import store
 from callsheet.llm.lines import drop_boilerplate
 from callsheet.llm.queries import default_tokenizer_file, prepare_session, read_table
+from callsheet.llm.resuming import kept_result
 from callsheet.llm.simhash import drop_near_duplicates
 from callsheet.llm.toxicity import drop_toxic, train_from_labels
+from callsheet.session import session_builder
 from callsheet.sources.scratch import keeping_last_table, release
 
 
@@ -56,6 +63,8 @@ STAGES = [
     ("decontamination", remove_contaminated),
     ("bpe_encoding", tokenize),
 ]
+# What a stage reads besides its documents.
+_SIDE_TABLES = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,3 +75,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs, consumed = store(stage(spark, docs, sf_dir)), docs
         release(consumed)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """:func:`run` for long jobs, keeping each stage's result under ``<output>/<stage>``.
+
+    A stage is skipped if it has finished on the same input files before. So a stopped job goes on
+    where it was, and a new benchmark repeats only the last two stages. After changing a stage's
+    code or the vocabulary, take a new ``output``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        inputs = [docs, *(read_table(spark, sf_dir, table) for table in _SIDE_TABLES.get(name, []))]
+        docs = kept_result(f"{output}/{name}", inputs, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """:func:`run_into` from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets a folder for each stage's result")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("callsheet").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    run_into(spark, args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,9 +7,10 @@ import pytest
 import corpus_pipeline
 from callsheet.llm import bpe, queries, queries_sql
 from callsheet.llm.grouping import store
+from callsheet.sources import filesystem
 from tests.llm.support import DOCUMENTS, odd_rows, prose
 from tests.llm.test_toxicity import comment
-from tests.support import arrow_table, bag, physical_plan, recorded_writes
+from tests.support import arrow_table, bag, physical_plan, recorded_writes, stopped_at
 
 SCHEMAS = {
     "documents": f"{DOCUMENTS}, n_chars bigint, key int, row int, score int",
@@ -65,6 +66,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(tables[5])
 
 
+def test_a_stopped_run_goes_on_and_a_new_benchmark_repeats_only_its_stages(spark, tmp_path):
+    rows = [(1, STORY), (2, STORY), (3, f"{prose(3, 80)} {ITEM}")]
+    data_dir, output = write_corpus(tmp_path, documents=rows), tmp_path / "out"
+
+    def finished_runs():
+        stages = (output / name for name, _ in corpus_pipeline.STAGES)
+        return [len(list(stage.glob("*/_PUBLISHED"))) for stage in stages]
+
+    def kept_ids():
+        return bag(corpus_pipeline.run_into(spark, data_dir, str(output)).select("doc_id"))
+
+    with stopped_at(filesystem, "create_marker", lambda _, path: "/decontamination/" in path):
+        corpus_pipeline.main(["--data", data_dir, "--output", str(output)])
+    assert finished_runs() == [1, 1, 1, 0, 0]
+    assert kept_ids() == kept_ids() == bag([(1,), (3,)]) and finished_runs() == [1, 1, 1, 1, 1]
+
+    pq.write_table(arrow_table([(1, ITEM)], SCHEMAS["benchmark"]), tmp_path / "benchmark.parquet")
+    assert kept_ids() == bag([(1,)]) and finished_runs() == [1, 1, 1, 2, 2]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "corpus_dir"])
 @pytest.mark.parametrize("name", ["texts_without_boilerplate", "repeated_passage_counts"])
 def test_queries_agree_with_their_sql(spark, request, name, folder):
