@@ -114,3 +114,11 @@ def test_no_plan_has_a_product_and_no_working_table_is_left(spark, small_dir, qu
     assert [step for step in unwanted if step in plans] == []
     left, still_read = [w.path.name for w in writes if w.path.exists()], str(result.inputFiles())
     assert all(table in still_read for table in left) and result.collect()
+
+
+def test_the_near_duplicate_stage_broadcasts_no_bucket_table(spark, tmp_path):
+    docs = spark.range(50).selectExpr("id AS doc_id", "string(id % 40) AS text")
+    with recorded_writes() as writes:
+        kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    (plan,) = [write.plan for write in writes if "_file_under_keys" in write.plan]
+    assert "BroadcastExchange" not in plan and kept.count() == 40
