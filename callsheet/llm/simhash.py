@@ -31,6 +31,7 @@ from callsheet.llm.grouping import (
 )
 from callsheet.llm.hashing import bits_of, from_bits, mix
 from callsheet.llm.tiles import BLOCK_ROWS, into_tiles, shared_buckets, tile_pairs, whole_tiles
+from callsheet.sizing import fan_out_tasks
 from callsheet.sources.scratch import keeping_last_table, release
 
 _SHINGLE_SEED = 42
@@ -109,7 +110,7 @@ def _grouped(
     node = fingerprint("text", shingle_words).alias("node")
     prints = store(documents.select(document_key(), node))
     # Copies share a fingerprint, so however many there are, they enter the join once.
-    distinct = prints.select("node").distinct()
+    distinct = prints.select("node").repartition(fan_out_tasks(prints), "node").distinct()
     members = distinct.mapInArrow(_file_under_keys, "bucket long, node long")
     tiles = into_tiles(shared_buckets(members), block_rows)
     roots = component_roots(tiles.mapInArrow(partial(_verify, max_distance=max_distance), LINKS))

@@ -13,7 +13,7 @@ from callsheet.llm import golay
 from callsheet.llm.queries import simhash_groups
 from callsheet.llm.simhash import drop_near_duplicates, fuzzy_keys, near_duplicate_groups
 from tests.llm.support import documents, edited, odd_rows, prose, smallest_reachable, texts_of
-from tests.support import bag
+from tests.support import bag, physical_plan, recorded_writes
 
 
 def plain_fingerprint(text):
@@ -92,3 +92,11 @@ def test_a_distance_that_the_keys_cannot_guarantee_is_refused(spark):
 def test_the_query_groups_every_document(spark, small_dir):
     expected = [(n, f"{bits:016x}", group) for n, bits, group in plain_groups(texts_of(small_dir))]
     assert bag(simhash_groups(spark, small_dir)) == bag(expected)
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark):
+    with recorded_writes() as writes:
+        groups = near_duplicate_groups(documents(spark, [(n, prose(n % 8, 30)) for n in range(12)]))
+    plans = [physical_plan(groups), *(write.plan for write in writes)]
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    assert bag(groups.drop("fingerprint")) == bag([(n, n % 8) for n in range(12)])
