@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from callsheet.operators.recommend import random_walk
 from callsheet.operators.recommend.alternatives import alternatives
 from callsheet.operators.recommend.ego import ego_network
 from callsheet.operators.recommend.endpoints import ALTERNATIVES, answer_log, unanswered_requests
@@ -19,7 +20,7 @@ from callsheet.sources import schemas
 from callsheet.sources.catalog import Catalog
 from tests import brute_force
 from tests.odd_catalogue import tangled_casts
-from tests.support import bag, cast_graph, frame, graph_of, read_rows
+from tests.support import bag, cast_graph, frame, graph_of, read_rows, recorded_writes
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +147,12 @@ def test_a_hub_is_scored_accurately_by_a_walk_of_its_own(spark, hot_keys):
     rows = by_random_walk(cast_graph(spark, casts), targets, tolerance=0.003).collect()
     assert (0, 1, 1000) in [row[:3] for row in rows]
     assert_walks_within(rows, {0, 500}, casts, tolerance=0.003)
+
+
+def test_a_walk_over_several_blocks_stores_no_row_per_person_reached(spark, monkeypatch):
+    monkeypatch.setattr(random_walk, "BLOCK_ROLES", 100)
+    casts = {movie: {movie, (movie + 1) % 60, (movie * 7 + 3) % 60} for movie in range(60)}
+    with recorded_writes() as writes:
+        rows = by_random_walk(cast_graph(spark, casts), spark.range(60).toDF("target_id")).collect()
+    assert_walks_within(rows, set(range(60)), casts, tolerance=0.0003)
+    assert max(write.rows for write in writes) == len(rows) == 300
