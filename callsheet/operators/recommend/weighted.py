@@ -11,6 +11,7 @@ from callsheet.functions.credits import ACTED_IN, CAST_WEIGHT, CREW_WEIGHT
 from callsheet.functions.vectors import similarity, unit_length
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.recommend import linked_movies
+from callsheet.operators.recommend.blocked_scores import blocked_scores
 from callsheet.operators.recommend.ranking import RECOMMENDATIONS, best_candidates, with_facts
 from callsheet.operators.recommend.shared_scores import find_links
 from callsheet.operators.skew import salted_join
@@ -63,9 +64,13 @@ def by_graph_and_vectors(
     has_vector = vectors.select(F.col("id").alias("person_id"))
     targets = targets.join(has_vector.toDF("target_id"), "target_id", "left_semi")
     casts = linked_movies.appearances(graph.with_persons(has_vector, "left_semi"))
-    links = find_links(graph, *materialize_and_count(linked_movies.each_on_their_own(targets)))
+    queries = linked_movies.each_on_their_own(targets)
     merit = Merit(vectors.select("id", unit_length(F.col("embedding"))), _times_similarity)
-    scores = links.tally(links.movies, casts).contenders(limit, merit)
+    if graph.hot_movies:
+        links = find_links(graph, *materialize_and_count(queries))
+        scores = links.tally(links.movies, casts).contenders(limit, merit)
+    else:
+        scores = blocked_scores(graph, queries, casts, limit, merit)
     scores = materialize(scores.toDF("target_id", "candidate_id", "graph_score"))
 
     def weighed(pairs: DataFrame) -> DataFrame:
