@@ -39,11 +39,16 @@ def by_collaborators(
         found = find_links(graph, queries, count, meets=F.col("in_cast"), links=credit)
         return found.tally(found.movies, casts)
 
-    by_anyone, by_crew = run_together(
-        links.sparkSession, partial(linked_by, True), partial(linked_by, F.col("in_crew"))
-    )
-    tally = by_anyone.plus(by_crew, times=round(CREW_WEIGHT / CAST_WEIGHT) - 1)
-    scored = tally.contenders(limit).toDF("target_id", "candidate_id", "score")
+    crew_points = round(CREW_WEIGHT / CAST_WEIGHT)
+    if graph.hot_movies:
+        by_anyone, by_crew = run_together(
+            links.sparkSession, partial(linked_by, True), partial(linked_by, F.col("in_crew"))
+        )
+        scores = by_anyone.plus(by_crew, times=crew_points - 1).contenders(limit)
+    else:
+        points = F.when(F.col("in_crew"), crew_points).otherwise(1)
+        scores = blocked_scores(graph, queries, casts, limit, meets=F.col("in_cast"), points=points)
+    scored = scores.toDF("target_id", "candidate_id", "score")
     return best_candidates(scored.withColumn("score", F.col("score") * CAST_WEIGHT), "score", limit)
 
 
