@@ -2,12 +2,18 @@
 
 from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.operators.blocks import Batches, run_starts
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.graph.co_stars import CoStarNetwork
 from callsheet.operators.skew import salted_join
+from callsheet.session import ship_package
 from callsheet.sources.scratch import advance, materialize
 
 
@@ -53,12 +59,60 @@ def _relabel(network: CoStarNetwork, labels: DataFrame) -> DataFrame:
     return _winner(votes, "person_id")
 
 
+def _count_ballots(batches: Batches) -> Batches:
+    """Votes per person and label. A person whose ballots are all in one batch keeps the winner."""
+    for batch in batches:
+        voters, persons = pd.factorize(batch["person_id"].to_numpy())
+        choices, labels = pd.factorize(batch["labels"].flatten().to_numpy())
+        pairs = voters[pc.list_parent_indices(batch["labels"]).to_numpy()] * len(labels) + choices
+        pairs.sort()
+        runs = run_starts(pairs)
+        owners, labels = pairs[runs] // len(labels), labels[pairs[runs] % len(labels)]
+        votes, starts = np.diff(runs, append=len(pairs)), run_starts(owners)
+        leads = votes == np.maximum.reduceat(votes, starts)[owners]
+        winners = np.minimum.reduceat(np.where(leads, labels, labels.max()), starts)
+        is_split = np.zeros(len(persons), bool)
+        is_split[[0, -1]] = is_split[voters[np.array(batch["_is_hot"])]] = True
+        kept = is_split[owners] | (labels == winners[owners])
+        columns = [persons[owners[kept]], labels[kept], votes[kept]]
+        yield pa.record_batch(columns, ["person_id", "label", "votes"])
+
+
+def _relabel_by_ballots(graph: CastGraph, labels: DataFrame) -> DataFrame:
+    """:func:`_relabel` where no cast is huge: each role gets its co-stars' labels as one list."""
+    roles = graph.with_persons(labels).edges.repartition("movie_id").groupBy("movie_id")
+    casts = roles.agg(F.collect_list(F.struct("person_id", "label")).alias("members"))
+    place = F.col("pos")
+    others = F.concat(F.slice("all", 1, place), F.slice("all", place + 2, F.size("all")))
+    ballots = (
+        casts.where(F.isnotnull("movie_id") & (F.size("members") > 1))
+        .select("movie_id", F.col("members.label").alias("all"), "members.person_id")
+        .select("movie_id", "all", F.posexplode("person_id"))
+        .select("movie_id", F.col("col").alias("person_id"), others.alias("labels"))
+        .union(labels.select(F.lit(None), "person_id", F.array("label")))
+    )
+    counts = (
+        graph.hot_persons.dealt(ballots, "person_id", ["movie_id"])
+        .drop("movie_id")
+        .repartition("person_id", "_slice")
+        .sortWithinPartitions("person_id")
+        .mapInArrow(_count_ballots, labels.withColumn("votes", F.lit(0).cast("bigint")).schema)
+    )
+    totals = counts.repartition("person_id").groupBy("person_id", "label")
+    return _winner(totals.agg(F.sum("votes").alias("votes")), "person_id")
+
+
 def communities(graph: CastGraph, iterations: int = 10) -> DataFrame:
     """Each person's ``community_id`` and ``community_size``, starting from their own id."""
-    network = CoStarNetwork.of(graph)
-    labels = graph.edges.select("person_id").distinct().withColumn("label", F.col("person_id"))
+    if graph.hot_movies:
+        relabel = partial(_relabel, CoStarNetwork.of(graph))
+    else:
+        ship_package(graph.edges.sparkSession)
+        relabel = partial(_relabel_by_ballots, graph.bare())
+    persons = graph.bare().edges.dropna().select("person_id").distinct()
+    labels = persons.withColumn("label", F.col("person_id"))
     for _ in range(iterations):
-        labels = advance(labels, partial(_relabel, network))
+        labels = advance(labels, relabel)
     members = labels.withColumnRenamed("label", "community_id")
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return salted_join(members, sizes, "community_id", ["person_id"]).select(

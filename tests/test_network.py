@@ -1,6 +1,7 @@
 """The iterative and approximate graph algorithms against their brute-force versions."""
 
 import itertools
+from collections import Counter
 
 import pytest
 
@@ -10,6 +11,7 @@ from callsheet.operators.graph.core import core_membership
 from callsheet.operators.graph.interchangeable import interchangeable_actors
 from callsheet.operators.graph.separation import degrees_of_separation
 from callsheet.queries import network, vectors
+from callsheet.session import session_settings
 from tests import brute_force
 from tests.odd_catalogue import tangled_casts
 from tests.support import bag, cast_graph, read_rows, recorded_writes
@@ -109,3 +111,20 @@ def test_similar_networks_are_found_as_arrays_and_by_counting(spark, hot_keys, m
     ]
     found = interchangeable_actors(cast_graph(spark, casts), 0.2, max_array_network)
     assert bag(found) == bag(expected)
+
+
+def test_ballots_give_the_plain_vote_when_hubs_and_batches_split_them(spark, hot_keys):
+    casts = {movie: {-(movie % 2), 1 + movie % 17, 20 + movie * 3 % 31} for movie in range(40)}
+    casts[40] = {99}
+    labels = {person: person for cast in casts.values() for person in cast}
+    for _ in range(3):
+        votes = {person: Counter([label]) for person, label in labels.items()}
+        for cast in casts.values():
+            for person, other in itertools.permutations(cast, 2):
+                votes[person][labels[other]] += 1
+        labels = {person: max(sorted(own), key=own.get) for person, own in votes.items()}
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
+    with session_settings(spark, small_batches), recorded_writes() as writes:
+        found = communities(cast_graph(spark, casts), iterations=3)
+    assert bag(found.drop("community_size")) == bag(labels.items())
+    assert all(write.plan.count("Join") == 1 for write in writes)
