@@ -15,7 +15,7 @@ def ego_network(graph: Graph, names: Names | None = None, max_titles: int = 10)
     holds a name once per role played alongside. A movie without a second actor is left out.
 
     The titles are chosen before any cast is listed, so a long career costs no more pairs than a
-    short one. The only thing collected is ``co_actors`` itself, which is one value of the result.
+    short one. A cast travels as one list, a huge one as several, and never as a row per pair.
     """
     persons = graph.persons.select(F.col("id").alias("person_id"), "name")
     titles = graph.movies.select(F.col("id").alias("movie_id"), F.col("title").alias("movie_title"))
@@ -24,9 +24,20 @@ def ego_network(graph: Graph, names: Names | None = None, max_titles: int = 10)
     roles = named.bare().ensembles().with_movies(titles).roles_of(targets)
     by_title = Window.partitionBy("actor_name").orderBy(F.asc_nulls_last("movie_title"))
     chosen = roles.withColumn("position", F.dense_rank().over(by_title))
+    hot = named.hot_movies
+    casts = (
+        hot.dealt(named.edges, "movie_id", ["person_id"])
+        .groupBy("movie_id", *(["_slice"] if hot else []))
+        .agg(F.collect_list(F.struct("person_id", "name")).alias("cast"))
+        .drop("_slice")
+    )
+    others = F.filter("cast", lambda member: member["person_id"] != F.col("target_id"))
     return (
-        named.cast_of(chosen.where(F.col("position") <= max_titles), per="actor_name")
-        .where(F.col("person_id") != F.col("target_id"))
+        hot.join(chosen.where(F.col("position") <= max_titles), casts, "movie_id", ["target_id"])
+        .select("actor_name", "position", "movie_title", others["name"].alias("names"))
+        .where(F.size("names") > 0)
+        # By name alone, so that nesting a name's titles takes no further shuffle.
+        .repartition(hot.tasks, "actor_name")
         .groupBy("actor_name", "position", "movie_title")
-        .agg(F.sort_array(F.collect_list("name")).alias("co_actors"))
+        .agg(F.sort_array(F.array_compact(F.flatten(F.collect_list("names")))).alias("co_actors"))
     )

@@ -7,7 +7,12 @@ import pytest
 from callsheet.operators.recommend import random_walk
 from callsheet.operators.recommend.alternatives import alternatives
 from callsheet.operators.recommend.ego import ego_network
-from callsheet.operators.recommend.endpoints import ALTERNATIVES, answer_log, unanswered_requests
+from callsheet.operators.recommend.endpoints import (
+    ALTERNATIVES,
+    EGO_GRAPH,
+    answer_log,
+    unanswered_requests,
+)
 from callsheet.operators.recommend.random_walk import by_random_walk
 from callsheet.operators.recommend.spelling import name_corrections
 from callsheet.operators.skew import HOT_KEY_ROWS
@@ -20,7 +25,15 @@ from callsheet.sources import schemas
 from callsheet.sources.catalog import Catalog
 from tests import brute_force
 from tests.odd_catalogue import tangled_casts
-from tests.support import bag, cast_graph, frame, graph_of, read_rows, recorded_writes
+from tests.support import (
+    bag,
+    cast_graph,
+    frame,
+    graph_of,
+    physical_plan,
+    read_rows,
+    recorded_writes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +169,8 @@ def test_a_walk_over_several_blocks_stores_no_row_per_person_reached(spark, monk
         rows = by_random_walk(cast_graph(spark, casts), spark.range(60).toDF("target_id")).collect()
     assert_walks_within(rows, set(range(60)), casts, tolerance=0.0003)
     assert max(write.rows for write in writes) == len(rows) == 300
+
+
+def test_co_star_lists_are_nested_where_they_are_made(graph):
+    last_stage = physical_plan(EGO_GRAPH.responses(graph)).partition("Exchange")[0]
+    assert last_stage.count("partial_collect_list") == 2
