@@ -124,3 +124,12 @@ def test_a_stored_index_is_reproducible_and_can_be_searched(spark, small_dir, tm
     assert bag(index.members) == bag(train_index(vectors).members)
     rows = actors.nearby_persons(persons, persons.selectExpr("id AS target_id"), index=index)
     assert_mostly_nearest(rows.collect(), directions(small_dir), 6, with_self=True)
+
+
+def test_matches_do_not_grow_with_the_cells_that_a_target_visits(spark):
+    points = np.random.default_rng(2).normal(size=(900, 32))
+    table = frame(spark, list(enumerate(points.tolist())), VECTORS)
+    targets = table.where("id < 100").selectExpr("*", "10 + id % 3 AS wanted")
+    matches = search.approximate_matches(targets, search.search_index(table), 10)
+    counts = dict(matches.groupBy("target_id").count().collect())
+    assert len(counts) == 100 and all(10 + n % 3 <= count <= 48 for n, count in counts.items())
