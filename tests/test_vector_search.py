@@ -12,7 +12,7 @@ from callsheet.queries import vectors as queries
 from callsheet.sources.catalog import Catalog
 from callsheet.sources.index_store import load_index, save_index
 from tests import brute_force
-from tests.support import bag, frame, read_rows
+from tests.support import arrow_table, bag, frame, read_rows
 
 VECTORS = "id bigint, embedding array<float>"
 
@@ -133,3 +133,9 @@ def test_matches_do_not_grow_with_the_cells_that_a_target_visits(spark):
     matches = search.approximate_matches(targets, search.search_index(table), 10)
     counts = dict(matches.groupBy("target_id").count().collect())
     assert len(counts) == 100 and all(10 + n % 3 <= count <= 48 for n, count in counts.items())
+
+
+def test_neighbours_below_the_floor_are_left_out_and_ties_with_it_stay():
+    candidates = arrow_table([(1, [1, 0]), (2, [0, 1]), (3, [0, -2]), (4, [-1, 1])], VECTORS)
+    targets = arrow_table([(9, [1, 0], 4, 0.5)], f"{VECTORS}, wanted int, floor double")
+    assert search.nearest(targets, candidates).candidate_id.tolist() == [1, 2, 3]
