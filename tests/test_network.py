@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from callsheet.operators.graph.co_stars import CoStarNetwork
 from callsheet.operators.graph.communities import communities
 from callsheet.operators.graph.components import connected_components
 from callsheet.operators.graph.core import core_membership
@@ -14,7 +15,7 @@ from callsheet.queries import network, vectors
 from callsheet.session import session_settings
 from tests import brute_force
 from tests.odd_catalogue import tangled_casts
-from tests.support import bag, cast_graph, read_rows, recorded_writes
+from tests.support import bag, cast_graph, physical_plan, read_rows, recorded_writes
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -128,3 +129,10 @@ def test_ballots_give_the_plain_vote_when_hubs_and_batches_split_them(spark, hot
         found = communities(cast_graph(spark, casts), iterations=3)
     assert bag(found.drop("community_size")) == bag(labels.items())
     assert all(write.plan.count("Join") == 1 for write in writes)
+
+
+def test_second_degree_paths_become_rows_only_after_the_last_shuffle(spark):
+    graph = cast_graph(spark, {1: [0, 1, 2], 2: [1, 2, 3], 3: [3, 4]})
+    found = CoStarNetwork.of(graph).second_degree(spark.range(1).toDF("target_id"))
+    assert "Generate inline" in physical_plan(found).partition("Exchange")[0]
+    assert bag(found) == bag([(0, 1, 1, 1, 1, 2), (0, 2, 1, 1, 1, 1), (0, 3, 2, 0, 2, 1)])
