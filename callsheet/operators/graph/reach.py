@@ -1,17 +1,52 @@
 """How many people lie within a few co-star steps, by passing sketches along the edges.
 
-This is HyperANF (Boldi, Rosa and Vigna, 2011) on the bipartite graph: a step costs one sketch per
-edge, however large the neighbourhoods grow.
+This is HyperANF (Boldi, Rosa and Vigna, 2011) on the bipartite graph. A HyperLogLog sketch travels
+once to each block of nodes that needs it, however large the neighbourhoods grow.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.functions.hashing import hash_ids
 from callsheet.operators.graph.cast_graph import CastGraph
 from callsheet.operators.graph.co_stars import CoStarNetwork
+from callsheet.operators.graph.relay import Rule, relay
 
-# 2,048 registers: about 1 kB per sketch and a standard error of 2.3%.
+# 2,048 registers: under 1 kB per compressed sketch and a standard error of 2.3%.
 SKETCH_PRECISION = 11
+_SLICE_REGISTERS = 256
+_TALLIES = "person_id bigint, filled bigint, weight double"
+_WEIGHTS = np.append(0, 0.5 ** np.arange(1, 256))
+
+
+def _own_sketches(persons: np.ndarray, first: int, width: int, registers: int) -> np.ndarray:
+    """``width`` registers, from the ``first`` on, of sketches that each hold one person."""
+    hashes = hash_ids(persons)
+    places = (hashes % registers).astype(np.int64) - first
+    rows = np.flatnonzero((places >= 0) & (places < width))
+    sketches = np.zeros((len(persons), width), np.uint8)
+    # The position of the first set bit among the upper 40.
+    sketches[rows, places[rows]] = 41 - np.frexp(hashes[rows] >> 24)[1]
+    return sketches
+
+
+def _tallies(persons: np.ndarray, _: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+    """The two sums over the registers that an estimate needs."""
+    columns = [persons, np.count_nonzero(sketches, axis=1), _WEIGHTS[sketches].sum(axis=1)]
+    return pa.record_batch(columns, ["person_id", "filled", "weight"])
+
+
+def _estimate(precision: int) -> Column:
+    """Ertl's estimator (2017), which needs no bias correction for small or middling sets."""
+    registers = 2**precision
+    empty = 1 - F.col("filled") / registers
+    series = sum((empty ** 2.0**k * 2.0 ** (k - 1) for k in range(1, precision + 6)), empty)
+    size = registers**2 / (2 * math.log(2)) / (registers * series + F.col("weight"))
+    return F.round(size).cast("bigint")
 
 
 def network_reach(graph: CastGraph, steps: int = 3, precision: int = SKETCH_PRECISION) -> DataFrame:
@@ -23,17 +58,18 @@ def network_reach(graph: CastGraph, steps: int = 3, precision: int = SKETCH_PREC
         .join(CoStarNetwork.of(graph).sizes(), "person_id", "left")
         .select("person_id", F.zeroifnull("co_star_count").alias("reach_1"))
     )
-    merged = F.hll_union_agg("sketch").alias("sketch")
-    around_movie = graph.edges.groupBy("movie_id").agg(
-        F.hll_sketch_agg("person_id", precision).alias("sketch")
-    )
-    around_person = graph.cast_of(around_movie).groupBy("person_id").agg(merged)
-    for step in range(2, steps + 1):
-        around_movie = graph.movies_of(around_person).groupBy("movie_id").agg(merged)
-        around_person = graph.cast_of(around_movie).groupBy("person_id").agg(merged)
-        others = F.hll_sketch_estimate("sketch") - 1
+    registers = 2**precision
+    width = min(registers, _SLICE_REGISTERS)
+
+    def start(persons: np.ndarray, part: int) -> np.ndarray:
+        return _own_sketches(persons, part * width, width, registers)
+
+    rule = Rule(start, np.maximum, slices=registers // width)
+    for step, slices in enumerate(relay(graph, rule, steps, _tallies, _TALLIES)[1:], start=2):
+        totals = slices.groupBy("person_id").sum("filled", "weight").toDF(*slices.columns)
+        others = totals.select("person_id", (_estimate(precision) - 1).alias("others"))
         reach = (
-            reach.join(around_person.select("person_id", others.alias("others")), "person_id")
+            reach.join(others, "person_id")
             .withColumn(f"reach_{step}", F.greatest("others", f"reach_{step - 1}"))
             .drop("others")
         )

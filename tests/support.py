@@ -84,6 +84,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(rows):
+    """The uncompressed size of all that was shuffled when the DataFrame was collected."""
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+    return total
+
+
 @contextmanager
 def recorded_writes():
     """List the ``plan``, ``path`` and number of ``rows`` of each Parquet write in a block."""
