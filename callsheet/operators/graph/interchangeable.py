@@ -3,6 +3,9 @@
 Two similar networks must share one of their rarest members (prefix and position filtering; Xiao,
 Wang, Lin and Yu, 2008). Only those members produce candidates, so having a hub in common does not.
 Networks too large to compare as arrays are compared by counting their common co-stars instead.
+
+Persons of one cast have many members in common. They are given the same ``place``, a task in which
+their meetings are added up before the shuffle, and to which a network travels once for them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +18,13 @@ from callsheet.operators.skew import HotKeys
 from callsheet.sources.scratch import materialize, materialize_and_count, release
 
 MAX_ARRAY_NETWORK = 2048
+_MEMBERS_PER_TASK = 2**21
+# A cast is dealt over several places once its persons' networks have more pairs than this.
+_PAIRS_PER_PLACE = 2**17
 # Keeps floating-point error from tightening a bound that falls on a whole number.
 _SLACK = 1e-9
 
-_PAIR = ["small_id", "small_size", "large_id", "large_size"]
+_PAIR = ["small_id", "small_size", "large_id", "large_size", "large_place"]
 
 
 def _comparable(threshold: float) -> Column:
@@ -28,47 +34,97 @@ def _comparable(threshold: float) -> Column:
     return ordered & (small >= threshold * large - _SLACK)
 
 
-def _networks(graph: CastGraph, sizes: DataFrame, max_size: int) -> DataFrame:
-    """``(person_id, size, members)`` for networks up to a size, the rarest member first."""
-    roles = graph.with_persons(sizes.where(F.col("size") <= max_size)).edges
-    members = graph.with_persons(sizes.withColumnRenamed("size", "member_size"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("member_size", "member")))["member"]
+def _networks(graph: CastGraph, sizes: DataFrame, max_size: int, places: int) -> DataFrame:
+    """``(person_id, size, members, hubs, place)`` for networks up to a size, the rarest first.
+
+    The last ``hubs`` members have networks above that size. The place goes by the largest cast.
+    """
+    hot, size = graph.hot_movies, F.col("size")
+    edges = graph.with_persons(sizes).edges
+    listed = F.collect_list(F.struct("size", "person_id"))
+    hubs = F.collect_list(F.when(size > max_size, F.col("person_id"))).alias("hubs")
+    casts = (
+        hot.dealt(edges, "movie_id", ["person_id"])
+        .groupBy("movie_id", "_slice")
+        .agg(listed["size"].alias("sizes"), listed["person_id"].alias("ids"), hubs)
+        .drop("_slice")
+    )
+    own = F.collect_list(F.struct("sizes", "ids", "hubs"))
+    largest = F.max_by("movie_id", F.struct(F.size("ids"), "movie_id")).alias("largest")
+    rarest_first = F.array_distinct(F.sort_array(F.arrays_zip("sizes", "ids"))["ids"])
+    share = F.pmod(F.hash("person_id"), 1 + F.floor(size * size / _PAIRS_PER_PLACE))
     return (
-        members.cast_of(roles, "member")
-        .where(F.col("member") != F.col("person_id"))
-        .drop("movie_id")
-        .distinct()
+        hot.join(edges.where(size.between(1, max_size)), casts, "movie_id", ["person_id"])
+        .repartition(places, "person_id")
         .groupBy("person_id", "size")
-        .agg(rarest_first.alias("members"))
+        .agg(largest, *(F.flatten(own[name]).alias(name) for name in ("sizes", "ids", "hubs")))
+        .select(
+            "person_id",
+            "size",
+            F.array_remove(rarest_first, F.col("person_id")).alias("members"),
+            F.size(F.array_distinct("hubs")).alias("hubs"),
+            F.pmod(F.hash("largest", share), F.lit(places)).alias("place"),
+        )
     )
 
 
-def _rarest(networks: DataFrame, side: str, min_shared_part: float) -> DataFrame:
-    """The members of each network of which a match cannot miss all, with how many follow each."""
-    length = F.col("size") - F.ceil(min_shared_part * F.col("size") - _SLACK) + 1
+def _is_rare(side: str, min_shared_part: float) -> Column:
+    """Whether a member is among a network's rarest, of which a match cannot miss all."""
+    return F.col(f"{side}_rest") + 1 >= min_shared_part * F.col(f"{side}_size") - _SLACK
+
+
+def _meetings(graph: CastGraph, networks: DataFrame, threshold: float, places: int) -> DataFrame:
+    """A row per comparable pair and common rare member, with the ``rest`` that follows in each."""
+
+    def side(name: str) -> list[Column]:
+        return [F.col(name)[f].alias(f"{name}_{f}") for f in ("id", "size", "place", "rest")]
+
+    length = F.col("size") - F.ceil(threshold * F.col("size") - _SLACK) + 1
     members = F.posexplode(F.slice("members", 1, length.cast("int"))).alias("position", "member")
-    return networks.select("person_id", "size", members).select(
-        F.col("person_id").alias(f"{side}_id"),
-        F.col("size").alias(f"{side}_size"),
-        "member",
-        (F.col("size") - F.col("position") - 1).alias(f"{side}_rest"),
+    rest = F.col("size") - F.col("position") - 1
+    owner = F.struct(F.col("person_id").alias("id"), "size", "place", rest.alias("rest"))
+    rarest = networks.select("*", members).withColumn("owner", owner)
+
+    # A member is in as many networks as it has co-stars, so only the lists of hubs are unbounded.
+    hubs = rarest.where(rest < F.col("hubs")).select("member", "owner")
+    large, small = (hubs.toDF("member", name) for name in ("large", "small"))
+    at_hubs = graph.hot_persons.join(large, small, "member", ["large"], fans_out=True)
+    at_others = (
+        rarest.where(rest >= F.col("hubs"))
+        .repartition(places, "member")
+        .groupBy("member")
+        .agg(F.collect_list("owner").alias("owners"))
+        .join(networks.select(F.col("person_id").alias("member"), "place"), "member")
+        .repartitionById(places, "place")
+        .withColumn("small", F.explode("owners"))
+        .withColumn("large", F.explode("owners"))
     )
+    pairs = stack(rows.select(*side("small"), *side("large")) for rows in (at_others, at_hubs))
+    return pairs.where(_is_rare("small", 2 * threshold / (1 + threshold)) & _comparable(threshold))
 
 
-def _array_overlaps(graph: CastGraph, networks: DataFrame, threshold: float) -> DataFrame:
-    small = _rarest(networks, "small", 2 * threshold / (1 + threshold))
-    large = _rarest(networks, "large", threshold)
+def _array_overlaps(
+    graph: CastGraph, networks: DataFrame, threshold: float, places: int
+) -> DataFrame:
     needed = (F.col("small_size") + F.col("large_size")) * threshold / (1 + threshold) - _SLACK
     shared = F.array_size(F.array_intersect("small_members", "large_members")).cast("bigint")
-    members = networks.drop("size")
+    members = networks.select("person_id", "size", "members", "place")
+    small = members.drop("place").toDF("small_id", "small_size", "small_members")
+    large = members.toDF("large_id", "large_size", "large_members", "large_place")
+    # A hash join, because sorting the other side would copy a network for each pair.
+    large = large.repartitionById(places, "large_place").hint("shuffle_hash")
     return (
-        graph.hot_persons.join(large, small, "member", ["large_id"], fans_out=True)
-        .where(_comparable(threshold))
+        _meetings(graph, networks, threshold, places)
         .groupBy(_PAIR)
         .agg((F.count("*") + F.min(F.least("small_rest", "large_rest"))).alias("at_most"))
         .where(F.col("at_most") >= needed)
-        .join(members.toDF("small_id", "small_members"), "small_id")
-        .join(members.toDF("large_id", "large_members"), "large_id")
+        .repartition(places, "small_id")
+        .groupBy("small_id", "large_place")
+        .agg(F.collect_list("large_id").alias("large_ids"))
+        .join(small, "small_id")
+        .repartitionById(places, "large_place")
+        .withColumn("large_id", F.explode("large_ids"))
+        .join(large, ["large_place", "large_id"])
         .select(
             F.least("small_id", "large_id").alias("person_a"),
             F.greatest("small_id", "large_id").alias("person_b"),
@@ -171,8 +227,10 @@ def interchangeable_actors(
     sizes, oversized = materialize_and_count(
         network.sizes().toDF("person_id", "size"), where=F.col("size") > max_array_network
     )
-    networks = materialize(_networks(graph, sizes, max_array_network))
-    overlaps = _array_overlaps(graph, networks, threshold)
+    listed = sizes.where(F.col("size") <= max_array_network).agg(F.sum("size")).first()[0] or 0
+    places = max(graph.hot_persons.tasks, listed // _MEMBERS_PER_TASK)
+    networks = materialize(_networks(graph, sizes, max_array_network, places))
+    overlaps = _array_overlaps(graph, networks, threshold, places)
     if oversized:
         overlaps = overlaps.union(_counted_overlaps(network, sizes, threshold, max_array_network))
     jaccard = F.col("shared_co_stars") / (F.col("both_sizes") - F.col("shared_co_stars"))
