@@ -12,7 +12,7 @@ from callsheet.queries import vectors as queries
 from callsheet.sources.catalog import Catalog
 from callsheet.sources.index_store import load_index, save_index
 from tests import brute_force
-from tests.support import arrow_table, bag, frame, read_rows
+from tests.support import arrow_table, bag, frame, read_rows, recorded_writes
 
 VECTORS = "id bigint, embedding array<float>"
 
@@ -139,3 +139,11 @@ def test_neighbours_below_the_floor_are_left_out_and_ties_with_it_stay():
     candidates = arrow_table([(1, [1, 0]), (2, [0, 1]), (3, [0, -2]), (4, [-1, 1])], VECTORS)
     targets = arrow_table([(9, [1, 0], 4, 0.5)], f"{VECTORS}, wanted int, floor double")
     assert search.nearest(targets, candidates).candidate_id.tolist() == [1, 2, 3]
+
+
+def test_the_first_look_stores_only_the_wanted_matches_and_only_once(spark):
+    points = np.random.default_rng(4).normal(size=(900, 32))
+    with recorded_writes() as writes:
+        found = actors.neighbour_graph(frame(spark, list(enumerate(points.tolist())), VECTORS))
+    assert [write.rows for write in writes if write.rows > 900] == [6 * 900]
+    assert found.count() == 5 * 900
